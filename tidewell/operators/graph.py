@@ -119,24 +119,32 @@ def bfs_layers(route_pairs: DataFrame, sources: DataFrame, targets: DataFrame, m
 
     Returns ``(dist, L)`` where ``dist`` holds (id, d) for d <= L and ``L`` is the fewest
     hops from any source to any target, or None when no target lies within ``max_hops``.
+    Each level is one pinned frontier and one small action (its size and whether it
+    touches a target); ``dist`` is the union of the pinned frontiers.
     """
-    frontier = _pin(sources.select("id").distinct().withColumn("d", F.lit(0)))
+    flagged = targets.select("id").distinct().withColumn("_t", F.lit(True))
+
+    def level(ids: DataFrame, hop: int) -> tuple[DataFrame, int, bool]:
+        pinned = _pin(ids.join(flagged, "id", "left").select(
+            "id", F.lit(hop).alias("d"), F.coalesce("_t", F.lit(False)).alias("_t")))
+        size, hit = pinned.agg(F.count(F.lit(1)), F.max(F.col("_t").cast("int"))).first()
+        return pinned, size, bool(hit)
+
+    frontier, size, hit = level(sources.select("id").distinct(), 0)
     dist = frontier
-    targets = targets.select("id").distinct()
     for hop in range(0, max_hops + 1):
-        if not frontier.join(targets, "id", "left_semi").isEmpty():
-            return dist, hop
-        if hop == max_hops:
+        if hit:
+            return dist.select("id", "d"), hop
+        if hop == max_hops or size == 0:
             break
         nxt = (frontier.join(route_pairs, frontier["id"] == route_pairs["src"])
                .select(F.col("dst").alias("id")).distinct()
-               .join(dist.select("id"), "id", "left_anti")
-               .withColumn("d", F.lit(hop + 1)))
-        frontier = _pin(nxt)
-        if frontier.isEmpty():
+               .join(dist.select("id"), "id", "left_anti"))
+        frontier, size, hit = level(nxt, hop + 1)
+        if size == 0:
             break
-        dist = _pin(dist.unionByName(frontier))
-    return dist, None
+        dist = dist.unionByName(frontier)
+    return dist.select("id", "d"), None
 
 
 def shortest_paths_between(route_pairs: DataFrame, sources: DataFrame, targets: DataFrame,
@@ -169,7 +177,8 @@ def shortest_paths_between(route_pairs: DataFrame, sources: DataFrame, targets:
     return paths.select("path")
 
 
-def hops_to_landmarks(route_pairs: DataFrame, landmarks: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hops_to_landmarks(route_pairs: DataFrame, landmarks: DataFrame, max_rounds: int = 10_000,
+                      repin_every: int = 8) -> DataFrame:
     """(id, landmark, distance): fewest hops from each vertex to each landmark along edge
     direction; unreachable pairs are absent. A multi-source search over reversed edges."""
     frontier = _pin(landmarks.select(F.col("id"), F.col("id").alias("landmark")).distinct()
@@ -183,7 +192,9 @@ def hops_to_landmarks(route_pairs: DataFrame, landmarks: DataFrame, max_rounds:
         frontier = _pin(nxt)
         if frontier.isEmpty():
             return seen
-        seen = _pin(seen.unionByName(frontier))
+        seen = seen.unionByName(frontier)
+        if rounds % repin_every == 0:
+            seen = _pin(seen)
     raise RoundLimitExceeded(f"landmark search did not finish in {max_rounds} rounds")
 
 
@@ -217,9 +228,10 @@ def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     an isolated vertex is its own component."""
     pairs = _pin(_undirected_pairs(g.edges))
     for _ in range(max_rounds):
-        nxt = _pin(_small_star(_pin(_large_star(pairs))))
-        same = (nxt.count() == pairs.count()
-                and nxt.join(pairs, ["hi", "lo"], "left_anti").isEmpty())
+        nxt = _pin(_small_star(_large_star(pairs)))
+        same = (nxt.withColumn("_n", F.lit(True))
+                .join(pairs.withColumn("_o", F.lit(True)), ["hi", "lo"], "full_outer")
+                .where(F.col("_n").isNull() | F.col("_o").isNull()).isEmpty())
         pairs = nxt
         if same:
             # Converged to stars: every non-centre vertex points at its centre, the minimum.
@@ -239,10 +251,11 @@ def _transition(g: Graph) -> DataFrame:
 
 
 def _pagerank_round(ranks: DataFrame, weights: DataFrame, reset: float) -> DataFrame:
+    """One round; the previous rank is kept as ``prev`` so the change needs no second join."""
     flow = (ranks.join(weights, ranks["id"] == weights["src"])
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-    return ranks.select("id").join(flow, "id", "left").select(
-        "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+    return ranks.select("id", F.col("rank").alias("prev")).join(flow, "id", "left").select(
+        "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("rank"), "prev")
 
 
 def _scaled(ranks: DataFrame) -> DataFrame:
@@ -261,7 +274,7 @@ def pagerank(g: Graph, reset: float = 0.15, rounds: int = 10) -> DataFrame:
     weights = _pin(_transition(g))
     ranks = _pin(g.vertices.select("id").withColumn("rank", F.lit(1.0)))
     for _ in range(rounds):
-        ranks = _pin(_pagerank_round(ranks, weights, reset))
+        ranks = _pin(_pagerank_round(ranks, weights, reset).drop("prev"))
     return _scaled(ranks)
 
 
@@ -277,9 +290,8 @@ def pagerank_until(g: Graph, reset: float = 0.15, tol: float = 0.01, max_rounds:
     factor = (1.0 - reset) / reset
     for _ in range(max_rounds):
         nxt = _pin(_pagerank_round(ranks, weights, reset))
-        change = (nxt.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("c")).first().c)
-        ranks = nxt
+        change = nxt.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("c")).first().c
+        ranks = nxt.drop("prev")
         if change is None or change * factor < tol:
             return _scaled(ranks)
     raise RoundLimitExceeded(f"PageRank did not converge in {max_rounds} rounds")

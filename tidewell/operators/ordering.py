@@ -29,19 +29,18 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "r
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order).
 
-    The sorted, numbered rows are checkpointed to reliable storage so that the
-    per-partition counts and the rows they number always come from one run.
+    The per-partition counts and the numbered rows read one range exchange, which
+    Spark materialises once and reuses for both, so they always agree; adaptive
+    execution may merge neighbouring ranges, which keeps them in order. If exchange
+    reuse is switched off, the numbered rows are checkpointed instead.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _as_columns(order)
-    numbered = (
-        df.repartitionByRange(parts, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_tw_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    numbered = ranged.sortWithinPartitions(*cols).withColumn("_tw_mid", F.monotonically_increasing_id())
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        checkpoint_root(spark)
+        numbered = numbered.checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col("_tw_mid"), _LOCAL_BITS)
     local = F.col("_tw_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     before = Window.orderBy("_tw_part").rowsBetween(Window.unboundedPreceding, -1)
