@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.operators.ordering import newest_n_per_key, newest_per_key
+from tidewell.operators.ordering import newest_per_key
 
 CELL = ["row_key", "family", "qualifier"]
 
@@ -61,9 +61,17 @@ def retained_versions(puts: DataFrame, limits: Mapping[str, int], default: int =
     if requested is not None:
         bound = min(bound, requested)
         limit = F.least(limit, F.lit(requested))
-    versions = resolve_versions(puts)
-    ranked = newest_n_per_key(versions, CELL, [F.col("ts").desc()], limit, bound, "version")
-    return ranked.select(*CELL, "ts", "version", "value")
+    # One window per cell, newest stamp first and the latest put first within a stamp:
+    # dense_rank numbers the versions, and a put is the version's value when the row
+    # before it has another stamp. The constant bound lets Spark keep only the newest
+    # ``bound`` stamps of each cell per task before the shuffle.
+    w = Window.partitionBy(*CELL).orderBy(F.col("ts").desc(), F.col("put_seq").desc())
+    ranked = puts.select(*CELL, "ts", "put_seq", "value",
+                         F.dense_rank().over(Window.partitionBy(*CELL).orderBy(F.col("ts").desc())).alias("version"))
+    ranked = ranked.where(F.col("version") <= F.lit(bound))
+    first_put = F.coalesce(F.lag("ts").over(w) != F.col("ts"), F.lit(True))
+    kept = ranked.where(F.col("version") <= limit).withColumn("_first", first_put).where("_first")
+    return kept.select(*CELL, "ts", F.col("version").cast("int").alias("version"), "value")
 
 
 def select_columns(puts: DataFrame, families: Iterable[str] = (), columns: Iterable[tuple[str, str]] = ()) -> DataFrame:

@@ -37,17 +37,28 @@ def as_array(vector: str) -> Column:
 def hashed_numeric_entries(df: DataFrame, key: str, columns: Sequence[str], width: int = HASHED_WIDTH) -> DataFrame:
     """(key, bucket, value): non-zero entries of the hashed feature vector of numeric columns.
 
-    A numeric column's bucket depends only on its name, so buckets are computed once
-    per column and every row is unpivoted, summed per bucket and filtered in Spark.
-    Null or NaN inputs contribute nothing.
+    A numeric column's bucket depends only on its name, so the buckets are worked out
+    once from the schema; each row then yields its entries in one projection, adding
+    columns that share a bucket, with no shuffle. Null or NaN inputs contribute nothing.
     """
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(feature_bucket(c, width)).alias("bucket"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("e")
-    cells = df.select(F.col(key), entries).select(key, "e.bucket", "e.value").where(
-        F.col("value").isNotNull() & ~F.isnan("value"))
-    summed = cells.groupBy(key, "bucket").agg(F.sum("value").alias("value"))
-    return summed.where(F.col("value") != 0).select(key, F.col("bucket").cast("int").alias("bucket"), "value")
+    by_bucket: dict[int, list[str]] = {}
+    for c in columns:
+        by_bucket.setdefault(feature_bucket(c, width), []).append(c)
+
+    def valid(c: str) -> Column:
+        return F.col(c).isNotNull() & ~F.isnan(F.col(c))
+
+    entries = []
+    for bucket, cols in sorted(by_bucket.items()):
+        present = F.lit(False)
+        total = F.lit(0.0)
+        for c in cols:
+            present = present | valid(c)
+            total = total + F.when(valid(c), F.col(c).cast("double")).otherwise(F.lit(0.0))
+        entries.append(F.struct(F.lit(bucket).alias("bucket"), F.when(present, total).alias("value")))
+    cells = df.select(F.col(key), F.explode(F.array(*entries)).alias("e")).select(key, "e.bucket", "e.value")
+    return cells.where(F.col("value").isNotNull() & (F.col("value") != 0)).select(
+        key, F.col("bucket").cast("int").alias("bucket"), "value")
 
 
 def tokenize(df: DataFrame, text: str = "text", output: str = "tokens") -> DataFrame:
@@ -77,14 +88,13 @@ def tf_idf(docs: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
     """(key, term, tf, idf, tfidf) with idf = ln((N + 1) / (df + 1)) over exact terms.
 
     Term frequencies and document frequencies are both grouped aggregations, so a term
-    found in every document is combined map-side; N is a one-row aggregate.
+    found in every document is combined map-side; N is a scalar subquery.
     """
     terms = docs.select(key, F.explode(tokens).alias("term"))
     tf = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
-    idf = df_.join(F.broadcast(n_docs), how="inner", on=F.lit(True)).select(
-        "term", F.log((F.col("_n") + 1) / (F.col("df") + 1)).alias("idf"))
+    n_docs = docs.agg(F.count(F.lit(1))).scalar()
+    idf = df_.select("term", F.log((n_docs + 1) / (F.col("df") + 1)).alias("idf"))
     return tf.join(idf, "term").select(key, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

@@ -259,10 +259,9 @@ def _pagerank_round(ranks: DataFrame, weights: DataFrame, reset: float) -> DataF
 
 
 def _scaled(ranks: DataFrame) -> DataFrame:
-    """Scale ranks so they sum to the number of vertices (two scalars reach the driver)."""
-    total, n = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
-    factor = (n / total) if total else 0.0
-    return ranks.select("id", (F.col("rank") * F.lit(factor)).alias("pagerank"))
+    """Scale ranks so they sum to the number of vertices (the factor is a scalar subquery)."""
+    factor = ranks.agg(F.count(F.lit(1)) / F.sum("rank")).scalar()
+    return ranks.select("id", (F.col("rank") * factor).alias("pagerank"))
 
 
 def pagerank(g: Graph, reset: float = 0.15, rounds: int = 10) -> DataFrame:

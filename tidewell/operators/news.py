@@ -72,12 +72,13 @@ def top_with_other(counts: DataFrame, k: int = 10, other: str = "Other") -> Data
     row at position k + 1 summing the rest."""
     top = top_k(counts, [F.col("count").desc(), F.col("entity").asc()], k, "position").select(
         "position", "entity", "count")
-    totals = counts.agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("total"))
-    top_sum = top.agg(F.sum("count").alias("top_total"))
-    rest = (totals.join(top_sum, how="inner", on=F.lit(True))
+    # The rest is every count minus the top counts: one aggregate over both, no join.
+    tagged = counts.select(F.col("count").alias("_all"), F.lit(0).alias("_top")).unionByName(
+        top.select(F.lit(0).cast("bigint").alias("_all"), F.col("count").alias("_top")))
+    rest = (tagged.agg(F.count(F.when(F.col("_top") == 0, 1)).alias("n"),
+                       (F.sum("_all") - F.sum("_top")).alias("c"))
             .where(F.col("n") > k)
-            .select(F.lit(k + 1).alias("position"), F.lit(other).alias("entity"),
-                    (F.col("total") - F.coalesce(F.col("top_total"), F.lit(0))).cast("bigint").alias("count")))
+            .select(F.lit(k + 1).alias("position"), F.lit(other).alias("entity"), F.col("c").cast("bigint").alias("count")))
     return top.unionByName(rest)
 
 

@@ -41,8 +41,9 @@ def rated_items_by_count(ratings: DataFrame, movies: DataFrame, most_first: bool
     """Every rated movie ranked by number of ratings (ties by movie id), with its title."""
     counts = valid_ratings(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("num_ratings"))
     order = [F.col("num_ratings").desc() if most_first else F.col("num_ratings").asc(), F.col("movie_id").asc()]
-    ranked = global_position(counts, order, "rank")
-    return attach_titles(ranked, movies).select("rank", "movie_id", "title", "num_ratings")
+    # Titles join while the counts are still partitioned by movie_id; numbering comes last.
+    titled = attach_titles(counts, movies)
+    return global_position(titled, order, "rank").select("rank", "movie_id", "title", "num_ratings")
 
 
 def rated_items_by_mean(ratings: DataFrame, best_first: bool = True) -> DataFrame:

@@ -12,7 +12,8 @@ BEDBUG = "bedbug"
 
 
 def _bedbug_reviews() -> object:
-    return D.any_element("reviews", lambda r: D.contains_ignore_case(r["comments"], BEDBUG))
+    # Addressing the comments array (not whole review structs) lets the scan read only that field.
+    return D.any_element("reviews.comments", lambda c: D.contains_ignore_case(c, BEDBUG))
 
 
 def doc_find_equal(spark: SparkSession, base: str) -> DataFrame:
