@@ -64,10 +64,9 @@ def hashed_numeric_entries(df: DataFrame, key: str, columns: Sequence[str], widt
 def tokenize(df: DataFrame, text: str = "text", output: str = "tokens") -> DataFrame:
     """Lower-case and split on each white-space character (trailing empties dropped);
     null text gives null tokens."""
-    present = df.where(F.col(text).isNotNull())
-    tokens = Tokenizer(inputCol=text, outputCol=output).transform(present)
-    missing = df.where(F.col(text).isNull()).withColumn(output, F.lit(None).cast("array<string>"))
-    return tokens.unionByName(missing)
+    filled = df.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+    tokens = Tokenizer(inputCol="_text", outputCol="_tokens").transform(filled)
+    return tokens.withColumn(output, F.when(F.col(text).isNotNull(), F.col("_tokens"))).drop("_text", "_tokens")
 
 
 def remove_stop_words(df: DataFrame, tokens: str = "tokens", output: str = "filtered") -> DataFrame:

@@ -50,11 +50,12 @@ def text_classifier(train: DataFrame, text: str, label: str, buckets: int = 20,
 
 def classification_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Accuracy, label-share-weighted precision, recall and F1 (0 where undefined)."""
-    support = predictions.groupBy(F.col(label).cast("double").alias("c")).agg(
-        F.count(F.lit(1)).alias("support"),
-        F.sum(F.when(F.col(label) == F.col(prediction), 1).otherwise(0)).alias("tp"))
-    predicted = predictions.groupBy(F.col(prediction).cast("double").alias("c")).agg(
-        F.count(F.lit(1)).alias("predicted"))
+    # One pass builds the confusion table (classes x classes rows); both marginals read it.
+    confusion = predictions.groupBy(F.col(label).cast("double").alias("t"), F.col(prediction).cast("double").alias("q")).agg(
+        F.count(F.lit(1)).alias("n"))
+    support = confusion.groupBy(F.col("t").alias("c")).agg(
+        F.sum("n").alias("support"), F.sum(F.when(F.col("t") == F.col("q"), F.col("n")).otherwise(0)).alias("tp"))
+    predicted = confusion.groupBy(F.col("q").alias("c")).agg(F.sum("n").alias("predicted"))
     per_class = support.join(predicted, "c", "left").select(
         "support", "tp",
         F.when(F.coalesce("predicted", F.lit(0)) > 0, F.col("tp") / F.col("predicted")).otherwise(0.0).alias("p"),
@@ -77,14 +78,18 @@ def linear_regression(train: DataFrame, inputs: Sequence[str], label: str, max_i
     return lr.fit(assemble(train, inputs))
 
 
-def regression_quality(predictions: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
-    """rows, RMSE and R² (around this set's own mean) from predictions, exactly."""
-    stats = predictions.agg(
+def regression_quality(predictions: DataFrame, label: str, prediction: str = "prediction",
+                       by: str | None = None) -> DataFrame:
+    """rows, RMSE and R² (around each set's own mean) from predictions, exactly; one row
+    per value of ``by`` when given."""
+    grouped = predictions.groupBy(by) if by else predictions.groupBy()
+    stats = grouped.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum((F.col(label) - F.col(prediction)) ** 2).alias("sse"),
         F.sum(F.col(label)).alias("s"), F.sum(F.col(label) ** 2).alias("ss"))
     sst = F.col("ss") - F.col("s") * F.col("s") / F.col("rows")
-    return stats.select("rows", F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"),
+    keys = [by] if by else []
+    return stats.select(*keys, "rows", F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"),
                         (F.lit(1.0) - F.col("sse") / sst).alias("r2"))
 
 

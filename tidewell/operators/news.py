@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.news import (MESSAGE_FIELDS, decode_messages, field_or_default, is_object,
                                      message_text, phrase_mentions)
-from tidewell.operators.ordering import top_k
+from tidewell.operators.ordering import global_position
 
 DEFAULTS = {"headline": "No headline", "summary": "No summary", "source": "Unknown"}
 
 
 def lowest_offset_per_id(messages: DataFrame, order: str = "msg_offset") -> DataFrame:
-    """Keep the lowest-``order`` message of each non-null id and every message without an id."""
+    """Keep the lowest-``order`` message of each non-null id and every message without an id.
+
+    One grouped pass: copies of an id share the group (id, null); a message without an
+    id is its own group (null, offset). Copies are combined map-side before the shuffle.
+    """
     rest = [c for c in messages.columns if c not in ("id", order)]
-    first = (messages.where(F.col("id").isNotNull()).groupBy("id")
-             .agg(F.min(F.struct(order, *rest)).alias("_m"))
-             .select(F.col(f"_m.{order}").alias(order), "id", *[F.col(f"_m.{c}").alias(c) for c in rest]))
-    return first.unionByName(messages.where(F.col("id").isNull()).select(order, "id", *rest))
+    own = F.when(F.col("id").isNull(), F.col(order)).alias("_own")
+    return (messages.groupBy(F.col("id"), own)
+            .agg(F.min(F.struct(order, *rest)).alias("_m"))
+            .select(F.col(f"_m.{order}").alias(order), "id", *[F.col(f"_m.{c}").alias(c) for c in rest]))
 
 
 def published_messages(feed: DataFrame) -> DataFrame:
@@ -69,17 +73,16 @@ def entity_counts(mention_rows: DataFrame) -> DataFrame:
 
 def top_with_other(counts: DataFrame, k: int = 10, other: str = "Other") -> DataFrame:
     """The k most mentioned entities (ties by entity) and, when more exist, one ``other``
-    row at position k + 1 summing the rest."""
-    top = top_k(counts, [F.col("count").desc(), F.col("entity").asc()], k, "position").select(
-        "position", "entity", "count")
-    # The rest is every count minus the top counts: one aggregate over both, no join.
-    tagged = counts.select(F.col("count").alias("_all"), F.lit(0).alias("_top")).unionByName(
-        top.select(F.lit(0).cast("bigint").alias("_all"), F.col("count").alias("_top")))
-    rest = (tagged.agg(F.count(F.when(F.col("_top") == 0, 1)).alias("n"),
-                       (F.sum("_all") - F.sum("_top")).alias("c"))
-            .where(F.col("n") > k)
-            .select(F.lit(k + 1).alias("position"), F.lit(other).alias("entity"), F.col("c").cast("bigint").alias("count")))
-    return top.unionByName(rest)
+    row at position k + 1 summing the rest.
+
+    Every entity is numbered once in the global order; rows past k fold into one group.
+    """
+    numbered = global_position(counts, [F.col("count").desc(), F.col("entity").asc()], "_pos")
+    beyond = F.col("_pos") > k
+    folded = numbered.select(F.when(beyond, F.lit(k + 1)).otherwise(F.col("_pos")).alias("position"),
+                             F.when(beyond, F.lit(other)).otherwise(F.col("entity")).alias("entity"), "count")
+    return folded.groupBy("position", "entity").agg(F.sum("count").cast("bigint").alias("count")).select(
+        F.col("position").cast("int").alias("position"), "entity", "count")
 
 
 def approx_distinct_entities(mention_rows: DataFrame, rsd: float = 0.01) -> DataFrame:

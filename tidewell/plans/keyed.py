@@ -26,9 +26,10 @@ resolved AS (
 _FIRST_WRITE_SQL = "first_write AS (SELECT * FROM keyed_writes ORDER BY write_id LIMIT 1)"
 
 
-def _resolved(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+def _resolved(spark: SparkSession, base: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The write log and its resolution, carrying only ``columns`` of the winning writes."""
     (writes,) = tables(spark, base, "keyed_writes")
-    return writes, K.resolve(writes, RACES, VALUES)
+    return writes, K.resolve(writes, RACES, columns or VALUES)
 
 
 def _first_write(writes: DataFrame):
@@ -49,7 +50,7 @@ def keyed_lookup(spark: SparkSession, base: str, year: int | None = None, race:
                  rank: int | None = None) -> DataFrame:
     """cyclist_name and points of the current row with the given key (default: the key of
     the earliest write)."""
-    writes, resolved = _resolved(spark, base)
+    writes, resolved = _resolved(spark, base, ["cyclist_name", "points"])
     if year is None or race is None or rank is None:
         first = _first_write(writes)
         year, race, rank = first.race_year, first.race_name, first.rank
@@ -64,7 +65,7 @@ KEYED_LOOKUP_SQL = ("WITH " + _RESOLVED_SQL.format(where="") + ", " + _FIRST_WRI
 
 def keyed_clustered_scan(spark: SparkSession, base: str) -> DataFrame:
     """All current rows with their place in rank order within each race partition."""
-    _, resolved = _resolved(spark, base)
+    _, resolved = _resolved(spark, base, ["cyclist_name", "points"])
     laid_out = K.clustered_layout(resolved, RACES)
     return K.with_position(laid_out, RACES).select(
         "race_year", "race_name", "rank", "position", "cyclist_name", "points")
@@ -80,7 +81,7 @@ def keyed_partition_read(spark: SparkSession, base: str, year: int | None = None
                          race: str | None = None) -> DataFrame:
     """The current rows of one race partition in rank order (default: the partition of the
     earliest write)."""
-    writes, resolved = _resolved(spark, base)
+    writes, resolved = _resolved(spark, base, ["cyclist_name", "points"])
     if year is None or race is None:
         first = _first_write(writes)
         year, race = first.race_year, first.race_name
@@ -96,7 +97,7 @@ KEYED_PARTITION_READ_SQL = ("WITH " + _RESOLVED_SQL.format(where="") + ", " + _F
 
 def keyed_per_partition_limit(spark: SparkSession, base: str) -> DataFrame:
     """The first two current rows of every race partition by rank."""
-    _, resolved = _resolved(spark, base)
+    _, resolved = _resolved(spark, base, ["cyclist_name", "points"])
     return K.per_partition_limit(resolved, RACES, ROWS_PER_PARTITION).select(
         "race_year", "race_name", "rank", "position", "cyclist_name", "points")
 
@@ -111,7 +112,7 @@ KEYED_PER_PARTITION_LIMIT_SQL = ("WITH " + _RESOLVED_SQL.format(where="") +
 def keyed_filter_any_column(spark: SparkSession, base: str, cyclist_id: str | None = None) -> DataFrame:
     """Current rows whose cyclist_id equals the given id (default: the earliest write's),
     filtered after resolving."""
-    writes, resolved = _resolved(spark, base)
+    writes, resolved = _resolved(spark, base, ["cyclist_id", "cyclist_name", "points"])
     if cyclist_id is None:
         cyclist_id = _first_write(writes).cyclist_id
     return resolved.where(F.col("cyclist_id") == cyclist_id).select(
@@ -125,7 +126,7 @@ KEYED_FILTER_ANY_COLUMN_SQL = ("WITH " + _RESOLVED_SQL.format(where="") + ", " +
 
 def keyed_secondary_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Current winners: rank-1 rows of every race partition (the rank filter reaches the scan)."""
-    _, resolved = _resolved(spark, base)
+    _, resolved = _resolved(spark, base, ["cyclist_id", "cyclist_name", "points"])
     return resolved.where(F.col("rank") == 1).select(
         "race_year", "race_name", "cyclist_id", "cyclist_name", "points")
 

@@ -184,9 +184,8 @@ def regression_summary(spark: SparkSession, base: str) -> DataFrame:
     model = M.linear_regression(train, CAR_FEATURES, CAR_TARGET)
     scored = model.transform(X.assemble(rows, CAR_FEATURES))
     iterations = int(model.summary.totalIterations)
-    parts = [M.regression_quality(scored.where(F.col("split") == s), CAR_TARGET).select(
-        F.lit(s).alias("set"), "rows", "rmse", "r2", F.lit(iterations).alias("iterations")) for s in ("train", "test")]
-    return parts[0].unionByName(parts[1])
+    quality = M.regression_quality(scored, CAR_TARGET, by="split")
+    return quality.select(F.col("split").alias("set"), "rows", "rmse", "r2", F.lit(iterations).alias("iterations"))
 
 
 def kmeans_assign(spark: SparkSession, base: str) -> DataFrame:
