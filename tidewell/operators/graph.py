@@ -264,20 +264,24 @@ def _scaled(ranks: DataFrame) -> DataFrame:
     return ranks.select("id", (F.col("rank") * factor).alias("pagerank"))
 
 
-def pagerank(g: Graph, reset: float = 0.15, rounds: int = 10) -> DataFrame:
+def pagerank(g: Graph, reset: float = 0.15, rounds: int = 10, rounds_per_pin: int = 2) -> DataFrame:
     """(id, pagerank) after a fixed number of rounds starting from 1, scaled to sum to |V|.
 
     Each round: r(v) = reset + (1 - reset) * Σ r(u) · share(u→v); vertices without
-    out-edges pass nothing on.
+    out-edges pass nothing on. ``rounds_per_pin`` rounds run in one job before the
+    ranks are checkpointed.
     """
     weights = _pin(_transition(g))
     ranks = _pin(g.vertices.select("id").withColumn("rank", F.lit(1.0)))
-    for _ in range(rounds):
-        ranks = _pin(_pagerank_round(ranks, weights, reset).drop("prev"))
+    for done in range(1, rounds + 1):
+        ranks = _pagerank_round(ranks, weights, reset).drop("prev")
+        if done % rounds_per_pin == 0 or done == rounds:
+            ranks = _pin(ranks)
     return _scaled(ranks)
 
 
-def pagerank_until(g: Graph, reset: float = 0.15, tol: float = 0.01, max_rounds: int = 1000) -> DataFrame:
+def pagerank_until(g: Graph, reset: float = 0.15, tol: float = 0.01, max_rounds: int = 1000,
+                   rounds_per_pin: int = 4) -> DataFrame:
     """(id, pagerank) iterated until the remaining error is below ``tol`` (relative), scaled to |V|.
 
     The round map contracts by (1 - reset), so the distance to the fixed point is at
@@ -287,8 +291,11 @@ def pagerank_until(g: Graph, reset: float = 0.15, tol: float = 0.01, max_rounds:
     weights = _pin(_transition(g))
     ranks = _pin(g.vertices.select("id").withColumn("rank", F.lit(reset)))
     factor = (1.0 - reset) / reset
-    for _ in range(max_rounds):
-        nxt = _pin(_pagerank_round(ranks, weights, reset))
+    for _ in range(0, max_rounds, rounds_per_pin):
+        step = ranks
+        for _ in range(rounds_per_pin - 1):
+            step = _pagerank_round(step, weights, reset).drop("prev")
+        nxt = _pin(_pagerank_round(step, weights, reset))
         change = nxt.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("c")).first().c
         ranks = nxt.drop("prev")
         if change is None or change * factor < tol:

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import HashingTF, IDF, Tokenizer, FeatureHasher
+from pyspark.ml.feature import IDF, FeatureHasher, HashingTF, Tokenizer, VectorSlicer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.features import assemble
+from tidewell.functions.hashing import feature_bucket
+from tidewell.operators.features import HASHED_WIDTH, assemble
 
 
 def positive_probability(prediction: str = "probability") -> Column:
@@ -27,10 +28,18 @@ def positive_probability(prediction: str = "probability") -> Column:
 
 
 def hashed_logistic(train: DataFrame, inputs: Sequence[str], label: str, max_iter: int = 10,
-                    reg: float = 0.3, elastic_net: float = 0.8) -> PipelineModel:
-    """Feature hashing of numeric columns followed by elastic-net logistic regression."""
+                    reg: float = 0.3, elastic_net: float = 0.8, width: int = HASHED_WIDTH) -> PipelineModel:
+    """Feature hashing of numeric columns followed by elastic-net logistic regression.
+
+    A numeric column always lands in the bucket of its name, so only those buckets can be
+    non-zero. The model is fitted on that slice of the hashed vector: coefficients of
+    buckets that are zero in every row are zero either way, so the fit is the same as
+    on the full width, without carrying a 262,144-wide gradient through every iteration.
+    """
+    occupied = sorted({feature_bucket(c, width) for c in inputs})
     return Pipeline(stages=[
-        FeatureHasher(inputCols=list(inputs), outputCol="features"),
+        FeatureHasher(inputCols=list(inputs), outputCol="hashed", numFeatures=width),
+        VectorSlicer(inputCol="hashed", outputCol="features", indices=occupied),
         LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg,
                            elasticNetParam=elastic_net),
     ]).fit(train)
