@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.ordering import newest_n_per_key, newest_per_key
+from tidewell.operators.ordering import global_position, newest_n_per_key, newest_per_key
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,25 @@ def resolve(writes: DataFrame, spec: KeySpec, columns: Sequence[str]) -> DataFra
 
 
 def with_position(rows: DataFrame, spec: KeySpec, name: str = "position") -> DataFrame:
-    """1-based place of each row in clustering order within its partition."""
-    w = Window.partitionBy(*spec.partition).orderBy(*spec.clustering_order())
-    return rows.withColumn(name, F.row_number().over(w).cast("int"))
+    """1-based place of each row in clustering order within its partition.
+
+    Rows are numbered once in (partition key, clustering key) order with the distributed
+    numbering, and each partition's first number is subtracted, so even a partition
+    holding a large share of the table is split across tasks instead of sorted in one.
+    """
+    order = [*[F.col(c).asc() for c in spec.partition], *spec.clustering_order()]
+    numbered = global_position(rows, order, "_g")
+    starts = numbered.groupBy(*spec.partition).agg(F.min("_g").alias("_start"))
+    return (numbered.join(starts, list(spec.partition))
+            .withColumn(name, (F.col("_g") - F.col("_start") + 1).cast("int")).drop("_g", "_start"))
 
 
 def clustered_layout(rows: DataFrame, spec: KeySpec) -> DataFrame:
-    """Physical layout of a keyed table: partitions hashed together, rows sorted by clustering key."""
-    return rows.repartition(*spec.partition).sortWithinPartitions(*spec.partition, *spec.clustering_order())
+    """Physical layout of a keyed table for writing: ranges of (partition key, clustering key),
+    each sorted, so a partition's rows are stored in clustering order and a very large
+    partition spans several files rather than one."""
+    order = [*[F.col(c).asc() for c in spec.partition], *spec.clustering_order()]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def per_partition_limit(rows: DataFrame, spec: KeySpec, n: int, name: str = "position") -> DataFrame:

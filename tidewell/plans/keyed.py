@@ -66,8 +66,7 @@ KEYED_LOOKUP_SQL = ("WITH " + _RESOLVED_SQL.format(where="") + ", " + _FIRST_WRI
 def keyed_clustered_scan(spark: SparkSession, base: str) -> DataFrame:
     """All current rows with their place in rank order within each race partition."""
     _, resolved = _resolved(spark, base, ["cyclist_name", "points"])
-    laid_out = K.clustered_layout(resolved, RACES)
-    return K.with_position(laid_out, RACES).select(
+    return K.with_position(resolved, RACES).select(
         "race_year", "race_name", "rank", "position", "cyclist_name", "points")
 
 

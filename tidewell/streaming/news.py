@@ -23,21 +23,21 @@ from tidewell.functions.news import decode_messages, field_or_default, is_object
 from tidewell.operators.news import DEFAULTS
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the lowest-offset message of an id the first time the id is seen."""
-    frames = list(batches)
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.nsmallest(1, "msg_offset")
-
-
 def first_copy_per_id(messages: DataFrame) -> DataFrame:
     """Streaming de-duplication on ``id`` keeping the lowest ``msg_offset`` of the first
     micro-batch that carries it; null ids are all kept."""
+
+    # Defined here so it travels to Python workers with its code, whatever their path.
+    def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        if state.exists or not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        state.update((True,))
+        yield rows.nsmallest(1, "msg_offset")
+
     with_id = messages.where(F.col("id").isNotNull()).groupBy("id").applyInPandasWithState(
-        _first_copy, messages.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+        first_copy, messages.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     return with_id.unionByName(messages.where(F.col("id").isNull()))
 
 
