@@ -95,6 +95,15 @@ def scan_prefix(puts: DataFrame, prefix: str) -> DataFrame:
     return puts.where(F.col("row_key").startswith(prefix))
 
 
+def get_rows(puts: DataFrame, row_keys: DataFrame | list[str]) -> DataFrame:
+    """Current cells of the given rows (a list of keys or a DataFrame with ``row_key``)."""
+    if isinstance(row_keys, list):
+        chosen = puts.where(F.col("row_key").isin(row_keys))
+    else:
+        chosen = puts.join(row_keys.select("row_key").distinct(), "row_key", "left_semi")
+    return latest_cells(chosen)
+
+
 def wide_rows(puts: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Current cells as one wide row per row key, one column ``family_qualifier`` per listed cell."""
     latest = latest_cells(puts)
