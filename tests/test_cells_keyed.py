@@ -22,6 +22,7 @@ CASES = [
     (PC.cells_select_columns, PC.CELLS_SELECT_COLUMNS_SQL),
     (PC.cells_scan_range, PC.CELLS_SCAN_RANGE_SQL),
     (PC.cells_count_rows, PC.CELLS_COUNT_ROWS_SQL),
+    (PC.cells_scan_prefix, PC.CELLS_SCAN_PREFIX_SQL),
     (PK.keyed_upsert, PK.KEYED_UPSERT_SQL),
     (PK.keyed_lookup, PK.KEYED_LOOKUP_SQL),
     (PK.keyed_clustered_scan, PK.KEYED_CLUSTERED_SCAN_SQL),

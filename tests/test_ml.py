@@ -168,3 +168,13 @@ def test_recommendation_laws(spark, sf001):
     assert items.movie_id.nunique() == 3
     for _, g in items.groupby("movie_id"):
         assert (np.diff(g.sort_values("position").score.to_numpy()) <= 1e-6).all()
+
+
+def test_text_classifier_without_stop_words(spark, sf001):
+    from tidewell.operators import models as M
+    reviews = P._reviews(spark, sf001).where(F.col("text").isNotNull())
+    model = M.text_classifier(reviews, "text", "label", drop_stop_words=True)
+    stages = [type(s).__name__ for s in model.stages]
+    assert "StopWordsRemover" in stages
+    scored = model.transform(reviews).select("prediction").collect()
+    assert len(scored) == reviews.count()

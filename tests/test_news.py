@@ -114,3 +114,15 @@ def test_entity_history_and_recogniser_stream(spark, sf001):
     assert set(hist.columns) == {"entity", "count", "timestamp", "batch_id"}
     counts = P.news_entity_counts_stream(spark, sf001)
     assert counts.where(F.col("count") <= 0).count() == 0 and counts.count() > 0
+
+
+def test_history_batch_replay_leaves_one_copy(spark):
+    out = tempfile.mkdtemp(prefix="history-")
+    counts = spark.createDataFrame([("Acme Corp", 3), ("Zed", 1)], "entity string, count long")
+    write = S._per_batch(f"{out}/h")
+    write(counts, 4)
+    write(counts, 4)  # the same micro-batch replayed after a failure
+    write(counts.where("entity = 'Zed'").withColumn("count", F.lit(2).cast("long")), 5)
+    history = spark.read.parquet(f"{out}/h")
+    assert history.count() == 3
+    assert {(r.entity, r["count"]) for r in S.latest_counts(history).collect()} == {("Acme Corp", 3), ("Zed", 2)}

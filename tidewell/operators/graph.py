@@ -122,7 +122,7 @@ def bfs_layers(route_pairs: DataFrame, sources: DataFrame, targets: DataFrame, m
     Each level is one pinned frontier and one small action (its size and whether it
     touches a target); ``dist`` is the union of the pinned frontiers.
     """
-    flagged = targets.select("id").distinct().withColumn("_t", F.lit(True))
+    flagged = _pin(targets.select("id").distinct().withColumn("_t", F.lit(True)))
 
     def level(ids: DataFrame, hop: int) -> tuple[DataFrame, int, bool]:
         pinned = _pin(ids.join(flagged, "id", "left").select(
@@ -155,6 +155,9 @@ def shortest_paths_between(route_pairs: DataFrame, sources: DataFrame, targets:
     Paths are grown only along edges of the shortest-path layers that still lead to a
     target, so no work is spent on dead ends and the cost follows the output size.
     """
+    # The route table and target set are read every level: materialise them once.
+    route_pairs = _pin(route_pairs)
+    targets = _pin(targets.select("id").distinct())
     dist, length = bfs_layers(route_pairs, sources, targets, max_hops)
     spark = route_pairs.sparkSession
     if length is None:
@@ -184,7 +187,7 @@ def hops_to_landmarks(route_pairs: DataFrame, landmarks: DataFrame, max_rounds:
     frontier = _pin(landmarks.select(F.col("id"), F.col("id").alias("landmark")).distinct()
                     .withColumn("distance", F.lit(0)))
     seen = frontier
-    reverse = route_pairs.select(F.col("dst").alias("id"), F.col("src").alias("prev"))
+    reverse = _pin(route_pairs.select(F.col("dst").alias("id"), F.col("src").alias("prev")))
     for rounds in range(1, max_rounds + 1):
         nxt = (frontier.join(reverse, "id").select(F.col("prev").alias("id"), "landmark").distinct()
                .join(seen.select("id", "landmark"), ["id", "landmark"], "left_anti")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, FeatureHasher, HashingTF, Tokenizer, VectorSlicer
+from pyspark.ml.feature import IDF, FeatureHasher, HashingTF, StopWordsRemover, Tokenizer, VectorSlicer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -46,11 +46,15 @@ def hashed_logistic(train: DataFrame, inputs: Sequence[str], label: str, max_ite
 
 
 def text_classifier(train: DataFrame, text: str, label: str, buckets: int = 20, max_iter: int = 1000,
-                    reg: float = 0.3, elastic_net: float = 0.8) -> PipelineModel:
-    """Tokens, hashed term counts, IDF and logistic regression, every stage fitted on ``train``."""
+                    reg: float = 0.3, elastic_net: float = 0.8, drop_stop_words: bool = False) -> PipelineModel:
+    """Tokens (optionally without English stop words), hashed term counts, IDF and logistic
+    regression, every stage fitted on ``train``."""
+    terms = "filtered" if drop_stop_words else "tokens"
+    cleaning = [StopWordsRemover(inputCol="tokens", outputCol="filtered")] if drop_stop_words else []
     return Pipeline(stages=[
         Tokenizer(inputCol=text, outputCol="tokens"),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets),
+        *cleaning,
+        HashingTF(inputCol=terms, outputCol="tf", numFeatures=buckets),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg,
                            elasticNetParam=elastic_net),

@@ -63,8 +63,11 @@ def fit_als(ratings: DataFrame, rank: int = 5, max_iter: int = 5, reg: float = 0
     items = None if fits(bounds[2], bounds[3]) else _id_table(ratings, item, "_i")
     fact = Factorisation(users=users, items=items)
     encoded = fact.encode(ratings, user, item)
+    # One factor block per core of the cluster: enough parallelism, few tiny blocks.
+    blocks = max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="_u", itemCol="_i",
-              ratingCol=rating, coldStartStrategy="drop", nonnegative=False)
+              ratingCol=rating, coldStartStrategy="drop", nonnegative=False,
+              numUserBlocks=blocks, numItemBlocks=blocks)
     fact.model = als.fit(encoded.select("_u", "_i", rating))
     return fact
 

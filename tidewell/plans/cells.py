@@ -117,6 +117,15 @@ def cells_scan_range(spark: SparkSession, base: str) -> DataFrame:
 CELLS_SCAN_RANGE_SQL = _LATEST_SQL.format(where="WHERE row_key >= 't'")
 
 
+def cells_scan_prefix(spark: SparkSession, base: str) -> DataFrame:
+    """Newest cells of rows whose key starts with 't' (a prefix, unlike the start-key range)."""
+    (puts,) = tables(spark, base, "cell_puts")
+    return C.latest_cells(C.scan_prefix(puts, START_ROW))
+
+
+CELLS_SCAN_PREFIX_SQL = _LATEST_SQL.format(where="WHERE starts_with(row_key, 't')")
+
+
 def cells_count_rows(spark: SparkSession, base: str) -> DataFrame:
     """Number of distinct row keys."""
     (puts,) = tables(spark, base, "cell_puts")
