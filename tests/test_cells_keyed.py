@@ -24,6 +24,7 @@ CASES = [
     (PC.cells_count_rows, PC.CELLS_COUNT_ROWS_SQL),
     (PC.cells_scan_prefix, PC.CELLS_SCAN_PREFIX_SQL),
     (PK.keyed_upsert, PK.KEYED_UPSERT_SQL),
+    (PK.keyed_clustered_layout, PK.KEYED_CLUSTERED_LAYOUT_SQL),
     (PK.keyed_lookup, PK.KEYED_LOOKUP_SQL),
     (PK.keyed_clustered_scan, PK.KEYED_CLUSTERED_SCAN_SQL),
     (PK.keyed_partition_read, PK.KEYED_PARTITION_READ_SQL),
@@ -113,3 +114,14 @@ def test_ttl_expiry_is_exact_and_resolves_first(spark):
 def test_secondary_lookup_filter_reaches_scan(spark, sf001):
     plan = PK.keyed_secondary_lookup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(rank,1)" in plan
+
+
+def test_clustered_layout_files_are_sorted(spark, sf001):
+    stored = PK.keyed_clustered_layout(spark, sf001)
+    per_file = stored.select(F.input_file_name().alias("f"), "race_year", "race_name", "rank").collect()
+    files = {}
+    for r in per_file:
+        files.setdefault(r.f, []).append((r.race_year, r.race_name.encode(), r["rank"]))
+    assert len(files) >= 1
+    for rows in files.values():
+        assert rows == sorted(rows)

@@ -46,6 +46,16 @@ def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
 KEYED_UPSERT_SQL = "WITH " + _RESOLVED_SQL.format(where="") + "SELECT * FROM resolved"
 
 
+def keyed_clustered_layout(spark: SparkSession, base: str) -> DataFrame:
+    """The resolved table stored in clustering layout: ranges of (race_year, race_name, rank),
+    each file sorted, so a partition reads back in rank order. Returns the stored rows."""
+    _, resolved = _resolved(spark, base)
+    return stored(spark, base, "keyed_clustered_layout", K.clustered_layout(resolved, RACES))
+
+
+KEYED_CLUSTERED_LAYOUT_SQL = KEYED_UPSERT_SQL
+
+
 def keyed_lookup(spark: SparkSession, base: str, year: int | None = None, race: str | None = None,
                  rank: int | None = None) -> DataFrame:
     """cyclist_name and points of the current row with the given key (default: the key of
