@@ -92,7 +92,7 @@ def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     so a restart resumes without counting a file twice. Returns the final table.
     """
     run = run_folder(spark, "stream_word_count")
-    lines = read_table_stream(spark, base, "plot_summaries", max_files_per_trigger=1)
+    lines = read_table_stream(spark, base, "plot_summaries")
     output = f"{run}/counts"
     run_complete(token_counts(lines), output, f"{run}/checkpoint")
     return spark.read.parquet(output)
