@@ -25,20 +25,27 @@ from tidewell.operators.news import DEFAULTS
 
 def first_copy_per_id(messages: DataFrame) -> DataFrame:
     """Streaming de-duplication on ``id`` keeping the lowest ``msg_offset`` of the first
-    micro-batch that carries it; null ids are all kept."""
+    micro-batch that carries it; messages without an id (the null group) all pass."""
 
     # Defined here so it travels to Python workers with its code, whatever their path.
     def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if state.exists or not frames:
+        if key[0] is None or pd.isna(key[0]):
+            yield from batches
             return
-        rows = pd.concat(frames, ignore_index=True)
-        state.update((True,))
-        yield rows.nsmallest(1, "msg_offset")
-
-    with_id = messages.where(F.col("id").isNotNull()).groupBy("id").applyInPandasWithState(
+        if state.exists:
+            return
+        best = None
+        for rows in batches:
+            if len(rows):
+                pick = rows.iloc[[int(rows["msg_offset"].to_numpy().argmin())]]
+                if best is None or pick["msg_offset"].iat[0] < best["msg_offset"].iat[0]:
+                    best = pick
+        if best is not None:
+            state.update((True,))
+            yield best
+
+    return messages.groupBy("id").applyInPandasWithState(
         first_copy, messages.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return with_id.unionByName(messages.where(F.col("id").isNull()))
 
 
 def running_entity_counts(feed: DataFrame, extractor: Callable[[Column], Column] = phrase_mentions) -> DataFrame:
