@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import cells as C
 from tidewell.operators.combine import reduce_by_key
 from tidewell.sources import files
-from tidewell.sources.sinks import append_table, read_stored, store_table
+from tidewell.sources.sinks import append_table, fresh_folder, read_stored, store_named, write_table
 
 
 def _write_text(lines):
@@ -47,13 +47,20 @@ def test_positional_tsv_and_lines(spark):
 def test_store_and_append(spark):
     folder = tempfile.mkdtemp(prefix="store-")
     first = spark.createDataFrame([("A123", 500)], "cust_id string, amount long")
-    store_table(first, f"{folder}/orders")
+    write_table(first, f"{folder}/orders")
     append_table(spark.createDataFrame([("B212", 200, "A")], "cust_id string, amount long, status string"),
                  f"{folder}/orders")
     rows = read_stored(spark, f"{folder}/orders").orderBy("cust_id").collect()
     assert [(r.cust_id, r.amount, r.status) for r in rows] == [("A123", 500, None), ("B212", 200, "A")]
-    again = store_table(first, f"{folder}/orders")
-    assert again.count() == 1
+
+
+def test_named_table_is_replaced_without_deleting_files(spark):
+    folder = tempfile.mkdtemp(prefix="named-")
+    store_named(spark.createDataFrame([(1,)], "x int"), "orders_by_customer", folder)
+    store_named(spark.createDataFrame([(2,), (3,)], "x int"), "orders_by_customer", folder)
+    assert sorted(r.x for r in spark.table("orders_by_customer").collect()) == [2, 3]
+    assert len([d for d in os.listdir(folder) if d.startswith("run-")]) == 2
+    assert fresh_folder(folder) != fresh_folder(folder)
 
 
 def test_reduce_by_key_native_and_custom(spark):

@@ -73,4 +73,4 @@ def test_approx_median_rank_error(spark, sf001):
 def test_stored_table_is_replaced(spark, sf001, odd):
     first = P.best_rated_titles(spark, odd).count()
     again = P.best_rated_titles(spark, odd).count()
-    assert first == again
+    assert first == again == spark.table("best_rated_titles").count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewell.plans import words as P
 from tidewell.sources.tables import SCHEMAS
-from tidewell.streaming.runner import run_complete
+from tidewell.streaming.runner import latest_batch, run_complete
 from tidewell.streaming.word_count import token_counts
 from conftest import assert_same, data_dir
 
@@ -52,7 +52,7 @@ def test_stream_restart_counts_once(spark, sf001):
     # a third run with no new files changes nothing
     run_complete(token_counts(spark.readStream.schema(SCHEMAS["plot_summaries"]).parquet(src)),
                  f"{out}/t", f"{out}/cp")
-    got = spark.read.parquet(f"{out}/t")
+    got = latest_batch(spark, f"{out}/t")
     expected = token_counts(summaries)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     total = summaries.select(F.sum(F.size(F.split("summary", " ", -1)))).first()[0]

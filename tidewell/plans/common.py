@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.session import ensure_utc, output_root
-from tidewell.sources.sinks import store_table
+from tidewell.sources.sinks import fresh_folder, store_named
 from tidewell.sources.tables import read_table
 
 
@@ -23,5 +23,11 @@ def result_path(spark: SparkSession, base: str, name: str) -> str:
 
 
 def stored(spark: SparkSession, base: str, name: str, df: DataFrame) -> DataFrame:
-    """Store ``df`` as the named result table for ``base`` and return the stored rows."""
-    return store_table(df, result_path(spark, base, name))
+    """Store ``df`` in a fresh folder, make it the catalog table ``name`` (replacing an
+    earlier one by name only) and return the stored rows."""
+    return store_named(df, name, result_path(spark, base, name))
+
+
+def fresh_result_folder(spark: SparkSession, base: str, name: str) -> str:
+    """A new folder for one run's output of job ``name`` (never an existing one)."""
+    return fresh_folder(result_path(spark, base, name))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators import graph as G
 from tidewell.operators.ordering import global_position, top_k
-from tidewell.plans.common import result_path, tables
-from tidewell.sources.sinks import store_table
+from tidewell.plans.common import stored, tables
 
 # Job parameters: a hub origin, target states, carriers and landmark airports.
 ORIGIN_CODE = "BIV"
@@ -52,8 +51,8 @@ routes AS (SELECT DISTINCT origin_airport_id AS src, dest_airport_id AS dst FROM
 def graph_build(spark: SparkSession, base: str) -> DataFrame:
     """Build the airport graph, store its edge and vertex tables, return the vertices."""
     g = _graph(spark, base)
-    store_table(g.edges, result_path(spark, base, "graph_build/edges"))
-    return store_table(g.vertices, result_path(spark, base, "graph_build/vertices"))
+    stored(spark, base, "graph_edges", g.edges)
+    return stored(spark, base, "graph_vertices", g.vertices)
 
 
 GRAPH_BUILD_SQL = "WITH " + _VERTICES_SQL + " SELECT id, cs.code AS code, cs.state AS state FROM vertices"

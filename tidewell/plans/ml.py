@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import features as X
 from tidewell.operators import models as M
 from tidewell.operators import recommend as R
-from tidewell.plans.common import result_path, tables
+from tidewell.plans.common import fresh_result_folder, tables
 
 SEED = 42
 # The car measurements used as features, in vector order, and the regression target.
@@ -138,7 +138,7 @@ def text_classifier(spark: SparkSession, base: str) -> DataFrame:
     rows = _split(_reviews(spark, base).where(F.col("text").isNotNull()), ["review_id"], 0.3)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     model = M.text_classifier(train, "text", "label")
-    model.write().overwrite().save(result_path(spark, base, "text_classifier/model"))
+    model.write().save(fresh_result_folder(spark, base, "text_classifier_model"))
     scored = model.transform(test)
     return scored.select("review_id", "label", F.col("prediction").cast("int").alias("prediction"),
                          M.positive_probability().alias("probability"))

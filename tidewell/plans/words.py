@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators import words as W
-from tidewell.plans.common import result_path, tables
+from tidewell.plans.common import fresh_result_folder, tables
 from tidewell.session import run_folder
 from tidewell.sources.sinks import read_text_pairs, write_text_lines
 from tidewell.sources.tables import read_table_stream
-from tidewell.streaming.runner import run_complete
+from tidewell.streaming.runner import latest_batch, run_complete
 from tidewell.streaming.word_count import token_counts
 
 LONG_WORD_MIN = 6  # "longer than five characters"
@@ -21,7 +21,7 @@ def long_word_counts(spark: SparkSession, base: str) -> DataFrame:
     pairs are saved as tab-separated text part files and ranked from what was saved."""
     (summaries,) = tables(spark, base, "plot_summaries")
     counts = W.long_word_counts(summaries, min_length=LONG_WORD_MIN, lowercase=True)
-    path = result_path(spark, base, "long_word_counts")
+    path = fresh_result_folder(spark, base, "long_word_counts")
     write_text_lines(counts.select("word", "count"), path, sep="\t")
     saved = read_text_pairs(spark, path, sep="\t").withColumnRenamed("key", "word")
     return W.rank_word_counts(saved)
@@ -95,7 +95,7 @@ def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table_stream(spark, base, "plot_summaries")
     output = f"{run}/counts"
     run_complete(token_counts(lines), output, f"{run}/checkpoint")
-    return spark.read.parquet(output)
+    return latest_batch(spark, output)
 
 
 STREAM_WORD_COUNT_SQL = """
