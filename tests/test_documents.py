@@ -10,6 +10,9 @@ from tidewell.plans import documents as P
 from conftest import assert_same, data_dir
 
 CASES = [
+    (P.doc_count, P.DOC_COUNT_SQL),
+    (P.doc_find_one, P.DOC_FIND_ONE_SQL),
+    (P.doc_find_house, P.DOC_FIND_HOUSE_SQL),
     (P.doc_find_equal, P.DOC_FIND_EQUAL_SQL),
     (P.doc_find_nested, P.DOC_FIND_NESTED_SQL),
     (P.doc_find_range, P.DOC_FIND_RANGE_SQL),

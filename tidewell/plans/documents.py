@@ -16,6 +16,33 @@ def _bedbug_reviews() -> object:
     return D.any_element("reviews.comments", lambda c: D.contains_ignore_case(c, BEDBUG))
 
 
+def doc_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of listings."""
+    (listings,) = tables(spark, base, "listings")
+    return listings.agg(F.count(F.lit(1)).alias("count"))
+
+
+DOC_COUNT_SQL = "SELECT count(*) AS count FROM listings"
+
+
+def doc_find_one(spark: SparkSession, base: str) -> DataFrame:
+    """The first listing, all fields, taking listings in _id order."""
+    (listings,) = tables(spark, base, "listings")
+    return listings.orderBy("_id").limit(1)
+
+
+DOC_FIND_ONE_SQL = "SELECT * FROM listings ORDER BY _id LIMIT 1"
+
+
+def doc_find_house(spark: SparkSession, base: str) -> DataFrame:
+    """Listings whose property type is House."""
+    (listings,) = tables(spark, base, "listings")
+    return D.find_equal(listings, {"property_type": "House"})
+
+
+DOC_FIND_HOUSE_SQL = "SELECT _id FROM listings WHERE property_type = 'House'"
+
+
 def doc_find_equal(spark: SparkSession, base: str) -> DataFrame:
     """Listings whose property type is House and bed type is Real Bed."""
     (listings,) = tables(spark, base, "listings")
