@@ -23,6 +23,7 @@ CASES = [
     (PC.cells_scan_range, PC.CELLS_SCAN_RANGE_SQL),
     (PC.cells_count_rows, PC.CELLS_COUNT_ROWS_SQL),
     (PC.cells_scan_prefix, PC.CELLS_SCAN_PREFIX_SQL),
+    (PC.cells_get_row, PC.CELLS_GET_ROW_SQL),
     (PK.keyed_upsert, PK.KEYED_UPSERT_SQL),
     (PK.keyed_clustered_layout, PK.KEYED_CLUSTERED_LAYOUT_SQL),
     (PK.keyed_lookup, PK.KEYED_LOOKUP_SQL),

@@ -75,6 +75,18 @@ def cells_read_versions(spark: SparkSession, base: str) -> DataFrame:
 CELLS_READ_VERSIONS_SQL = _VERSIONS_SQL.format(cap="least(keep, 4)")
 
 
+def cells_get_row(spark: SparkSession, base: str, row_key: str | None = None) -> DataFrame:
+    """Current cells of one row (default: the row of the earliest put)."""
+    (puts,) = tables(spark, base, "cell_puts")
+    if row_key is None:
+        row_key = puts.orderBy("put_seq").select("row_key").first().row_key
+    return C.get_rows(puts, [row_key])
+
+
+CELLS_GET_ROW_SQL = _LATEST_SQL.format(
+    where="WHERE row_key = (SELECT row_key FROM cell_puts ORDER BY put_seq LIMIT 1)")
+
+
 def cells_get_row_wide(spark: SparkSession, base: str) -> DataFrame:
     """Current cells of every row as one wide row, one column per known family:qualifier."""
     (puts,) = tables(spark, base, "cell_puts")
