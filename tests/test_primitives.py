@@ -98,3 +98,16 @@ def test_console_sink_prints_each_batch(spark):
     progress = query.lastProgress
     query.stop()
     assert "Console" in progress["sink"]["description"] and progress["numInputRows"] == 1
+
+
+def test_film_metadata_maps(spark):
+    # Made-up metadata lines in the corpus layout; ids and names are invented.
+    path = _write_text([
+        '101\t/m/0aaa1\tHarbor Lights\t1999-05-01\t1200000\t98.0\t{"/m/02h40lc": "English Language"}'
+        '\t{"/m/09c7w0": "United States of America"}\t{"/m/07s9rl0": "Drama", "/m/01z4y": "Comedy"}',
+        '102\t/m/0bbb2\tQuiet Field\t\t\t\t{}\t{}\t{"/m/07s9rl0": "Drama"}',
+    ])
+    rows = {r.movie_id: r for r in files.film_metadata_scan(spark, path).collect()}
+    assert rows[101].genres == {"/m/07s9rl0": "Drama", "/m/01z4y": "Comedy"}
+    assert rows[101].runtime == 98.0 and rows[101].revenue == 1200000
+    assert rows[102].languages == {} and rows[102].revenue is None

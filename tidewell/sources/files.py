@@ -38,6 +38,24 @@ def delimited_scan_named(spark: SparkSession, path: str, columns: Sequence[tuple
     return spark.read.option("header", False).option("sep", sep).schema(schema).csv(path)
 
 
+# Film metadata corpus: tab-separated, no header, in this column order; the last three
+# columns hold JSON objects mapping identifiers to names.
+FILM_METADATA_COLUMNS = [
+    ("movie_id", "bigint"), ("freebase_id", "string"), ("name", "string"), ("release_date", "string"),
+    ("revenue", "bigint"), ("runtime", "double"), ("languages", "string"), ("countries", "string"),
+    ("genres", "string"),
+]
+ID_NAME_MAP = "map<string,string>"
+
+
+def film_metadata_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Film metadata TSV with its id-to-name columns parsed into maps (empty objects give
+    empty maps; unreadable ones give null)."""
+    raw = delimited_scan_named(spark, path, FILM_METADATA_COLUMNS, sep="\t")
+    maps = {c: F.from_json(F.col(c), ID_NAME_MAP).alias(c) for c in ("languages", "countries", "genres")}
+    return raw.select(*[maps.get(name, F.col(name)) for name, _ in FILM_METADATA_COLUMNS])
+
+
 def line_fields(lines: DataFrame, header: str, fields: Mapping[str, tuple[int, str]],
                 width: int | None = None, sep: str = ",") -> DataFrame:
     """Parse CSV text lines: drop lines equal to ``header`` and pick typed fields by position.
