@@ -138,3 +138,11 @@ def test_pagerank_fixed_top_ten(spark, sf001):
     assert [g.id for g in got] == [ids[i] for i in order]
     for g, i in zip(got, order):
         assert g.pagerank == pytest.approx(r[i], rel=1e-9)
+
+
+def test_build_stores_edge_and_vertex_tables(spark, sf001):
+    vertices = P.graph_build(spark, sf001)
+    edges = spark.table("graph_edges")
+    assert edges.columns == ["flight_id", "src", "dst", "carrier"]
+    assert edges.count() == spark.read.parquet(f"{sf001}/flights.parquet").count()
+    assert spark.table("graph_vertices").count() == vertices.count()

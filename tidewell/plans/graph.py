@@ -51,7 +51,7 @@ routes AS (SELECT DISTINCT origin_airport_id AS src, dest_airport_id AS dst FROM
 def graph_build(spark: SparkSession, base: str) -> DataFrame:
     """Build the airport graph, store its edge and vertex tables, return the vertices."""
     g = _graph(spark, base)
-    stored(spark, base, "graph_edges", g.edges)
+    stored(spark, base, "graph_edges", g.edges.select("flight_id", "src", "dst", "carrier"))
     return stored(spark, base, "graph_vertices", g.vertices)
 
 
