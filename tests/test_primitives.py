@@ -111,3 +111,12 @@ def test_film_metadata_maps(spark):
     assert rows[101].genres == {"/m/07s9rl0": "Drama", "/m/01z4y": "Comedy"}
     assert rows[101].runtime == 98.0 and rows[101].revenue == 1200000
     assert rows[102].languages == {} and rows[102].revenue is None
+
+
+def test_command_line_runner_finds_jobs(spark, capsys):
+    from tidewell import run
+    jobs = run.available_jobs()
+    assert {"best_rated_titles", "graph_components", "news_fetch_stats", "tf_idf"} <= set(jobs)
+    assert not {"tables", "stored", "airport_graph"} & set(jobs)
+    run.main(["--list"])
+    assert "cells_scan_latest" in capsys.readouterr().out
