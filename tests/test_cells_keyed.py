@@ -126,3 +126,34 @@ def test_clustered_layout_files_are_sorted(spark, sf001):
     assert len(files) >= 1
     for rows in files.values():
         assert rows == sorted(rows)
+
+
+def test_hot_partition_positions_match_brute_force(spark):
+    """One race partition holds a third of all writes; positions and limits stay exact."""
+    import pandas as pd
+
+    rows = []
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    wid = 0
+    for race in range(30):
+        ranks = 3000 if race == 0 else 100
+        for rank in range(1, ranks + 1):
+            for copy in range(2 if rank % 7 == 0 else 1):
+                wid += 1
+                rows.append((wid, 2024, f"race-{race}", rank, f"c{rank % 50}", f"name-{wid}", wid % 11,
+                             t0 + dt.timedelta(seconds=wid), None))
+    writes = spark.createDataFrame(rows, "write_id long, race_year int, race_name string, rank int, "
+                                         "cyclist_id string, cyclist_name string, points int, "
+                                         "written_at timestamp, ttl_seconds long").repartition(16)
+    spec = K.KeySpec(("race_year", "race_name"), ("rank",))
+    resolved = K.resolve(writes, spec, ["cyclist_name", "points"])
+    got = K.with_position(resolved, spec).toPandas()
+    expected = pd.DataFrame(rows, columns=["write_id", "race_year", "race_name", "rank", "cyclist_id", "cyclist_name",
+                                           "points", "written_at", "ttl_seconds"])
+    expected = expected.sort_values("write_id").groupby(["race_year", "race_name", "rank"]).tail(1)
+    expected["position"] = expected.groupby(["race_year", "race_name"])["rank"].rank(method="first").astype(int)
+    merged = got.merge(expected, on=["race_year", "race_name", "rank"], suffixes=("", "_x"))
+    assert len(got) == len(expected) == len(merged)
+    assert (merged.position == merged.position_x).all() and (merged.cyclist_name == merged.cyclist_name_x).all()
+    limited = K.per_partition_limit(resolved, spec, 2)
+    assert limited.count() == 60 and limited.where("position > 2").count() == 0
