@@ -109,9 +109,11 @@ def _dense_pagerank(base, reset=0.15):
     return ids, r * n / r.sum()
 
 
-def test_pagerank_tolerance_near_fixed_point(spark, sf001):
-    ids, exact = _dense_pagerank(sf001)
-    got = {r.id: r.pagerank for r in P.graph_pagerank_tolerance(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_pagerank_tolerance_near_fixed_point(spark, folder):
+    base = data_dir(folder)
+    ids, exact = _dense_pagerank(base)
+    got = {r.id: r.pagerank for r in P.graph_pagerank_tolerance(spark, base).collect()}
     assert len(got) == len(ids)
     assert sum(got.values()) == pytest.approx(len(ids), rel=1e-6)
     for v, x in zip(ids, exact):

@@ -292,7 +292,9 @@ def pagerank_until(g: Graph, reset: float = 0.15, tol: float = 0.01, max_rounds:
     measured relative to each vertex's rank, is under ``tol``.
     """
     weights = _pin(_transition(g))
-    ranks = _pin(g.vertices.select("id").withColumn("rank", F.lit(reset)))
+    # Start at 1, the mean of the ranks at the fixed point: far fewer rounds than starting at
+    # ``reset``, and the answer is the same fixed point.
+    ranks = _pin(g.vertices.select("id").withColumn("rank", F.lit(1.0)))
     factor = (1.0 - reset) / reset
     for _ in range(0, max_rounds, rounds_per_pin):
         step = ranks
