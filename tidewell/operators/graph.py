@@ -171,12 +171,14 @@ def shortest_paths_between(route_pairs: DataFrame, sources: DataFrame, targets:
         nxt = alive[i + 1].withColumnRenamed("id", "dst")
         step = route_pairs.join(nxt, "dst", "left_semi").select(F.col("src").alias("id")).distinct()
         alive[i] = _pin(layer.join(step, "id", "left_semi"))
+    # Each hop reads the previous one once and there are at most ``max_hops`` hops, so the
+    # growing paths need no checkpoint; the pinned layers keep every join small.
     paths = alive[0].select(F.array(F.col("id")).alias("path"), F.col("id").alias("tip"))
     for i in range(1, length + 1):
         nxt = alive[i].withColumnRenamed("id", "dst")
         hop = route_pairs.join(nxt, "dst", "left_semi")
-        paths = _pin(paths.join(hop, paths["tip"] == hop["src"]).select(
-            F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("tip")))
+        paths = paths.join(hop, paths["tip"] == hop["src"]).select(
+            F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("tip"))
     return paths.select("path")
 
 
