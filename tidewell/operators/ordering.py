@@ -30,13 +30,16 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "r
     """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order).
 
     The per-partition counts and the numbered rows read one range exchange, which
-    Spark materialises once and reuses for both, so they always agree; adaptive
-    execution may merge neighbouring ranges, which keeps them in order. If exchange
-    reuse is switched off, the numbered rows are checkpointed instead.
+    Spark materialises once and reuses for both, so they always agree. The exchange
+    has an explicit partition count (``num_partitions``, else the session's shuffle
+    partitions), which adaptive execution never merges, so partition numbers mean the
+    same range in both reads. If exchange reuse is switched off, the numbered rows are
+    checkpointed instead.
     """
     spark = df.sparkSession
     cols = _as_columns(order)
-    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *cols)
     numbered = ranged.sortWithinPartitions(*cols).withColumn("_tw_mid", F.monotonically_increasing_id())
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         checkpoint_root(spark)
