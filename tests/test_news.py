@@ -126,3 +126,12 @@ def test_history_batch_replay_leaves_one_copy(spark):
     history = spark.read.parquet(f"{out}/h")
     assert history.count() == 3
     assert {(r.entity, r["count"]) for r in S.latest_counts(history).collect()} == {("Acme Corp", 3), ("Zed", 2)}
+
+
+def test_published_json_keeps_nulls(spark):
+    # Invented message for the test.
+    feed = _feed(spark, [json.dumps({"id": 9, "headline": None, "datetime": 5})])
+    row = N.message_json(N.published_messages(feed)).first()
+    assert row.key == "9"
+    assert json.loads(row.value) == {"id": 9, "datetime": 5, "headline": None, "summary": "No summary",
+                                     "source": "Unknown"}

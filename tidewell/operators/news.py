@@ -47,10 +47,14 @@ def quarantined_messages(feed: DataFrame) -> DataFrame:
     return decoded.where(~is_object()).select("msg_offset", F.col("json").alias("value"))
 
 
+def message_value() -> Column:
+    """A published message as its JSON value: the five fields, nulls kept as JSON null."""
+    return F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
+
+
 def message_json(messages: DataFrame) -> DataFrame:
-    """Encode published messages as JSON values keyed by id (nulls kept as JSON null)."""
-    body = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
-    return messages.select("msg_offset", F.col("id").cast("string").alias("key"), body.alias("value"))
+    """Encode published messages as (msg_offset, key = id, value = JSON) for a message bus."""
+    return messages.select("msg_offset", F.col("id").cast("string").alias("key"), message_value().alias("value"))
 
 
 def kept_texts(feed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewell.functions.news import decode_messages, field_or_default, is_object, message_text, phrase_mentions
-from tidewell.operators.news import DEFAULTS
+from tidewell.operators.news import DEFAULTS, message_value
 
 
 def first_copy_per_id(messages: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def publish_stream(feed: DataFrame) -> DataFrame:
         "msg_offset", "id", "datetime",
         *[field_or_default(f, DEFAULTS[f]).alias(f) for f in ("headline", "summary", "source")])
     published = first_copy_per_id(shaped).withColumn("kind", F.lit("published")).withColumn(
-        "value", F.to_json(F.struct("id", "datetime", "headline", "summary", "source"), {"ignoreNullFields": "false"}))
+        "value", message_value())
     quarantine = decoded.where(~is_object()).select(
         "msg_offset", F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("bigint").alias("datetime"),
         F.lit(None).cast("string").alias("headline"), F.lit(None).cast("string").alias("summary"),
