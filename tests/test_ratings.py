@@ -74,3 +74,13 @@ def test_stored_table_is_replaced(spark, sf001, odd):
     first = P.best_rated_titles(spark, odd).count()
     again = P.best_rated_titles(spark, odd).count()
     assert first == again == spark.table("best_rated_titles").count()
+
+
+def test_global_position_after_shuffled_input(spark):
+    """Input arriving from a round-robin shuffle (row order varies between evaluations)."""
+    from tidewell.operators.ordering import global_position
+    df = (spark.range(0, 20000).repartition(13)
+          .groupBy((F.col("id") % 4000).alias("k")).agg(F.count(F.lit(1)).alias("n")))
+    out = global_position(df, [F.col("n").desc(), F.col("k")], "pos").toPandas()
+    assert sorted(out.pos) == list(range(1, 4001))
+    assert list(out.sort_values("pos").k) == sorted(out.k)

@@ -29,21 +29,18 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "r
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order).
 
-    The per-partition counts and the numbered rows read one range exchange, which
-    Spark materialises once and reuses for both, so they always agree. The exchange
-    has an explicit partition count (``num_partitions``, else the session's shuffle
-    partitions), which adaptive execution never merges, so partition numbers mean the
-    same range in both reads. If exchange reuse is switched off, the numbered rows are
-    checkpointed instead.
+    The range-partitioned, sorted and numbered rows are checkpointed to reliable storage
+    before the per-partition counts are taken. Range bounds come from a sample of the
+    input, and input order after a shuffle varies between evaluations, so without one
+    materialised copy the counts and the rows could disagree about partition contents.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     cols = _as_columns(order)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *cols)
-    numbered = ranged.sortWithinPartitions(*cols).withColumn("_tw_mid", F.monotonically_increasing_id())
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        checkpoint_root(spark)
-        numbered = numbered.checkpoint(eager=True)
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    numbered = (ranged.sortWithinPartitions(*cols)
+                .withColumn("_tw_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     part = F.shiftrightunsigned(F.col("_tw_mid"), _LOCAL_BITS)
     local = F.col("_tw_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     before = Window.orderBy("_tw_part").rowsBetween(Window.unboundedPreceding, -1)
