@@ -39,7 +39,7 @@ def test_only_review_comments_are_read(spark, base):
 
 
 def test_counting_reads_two_columns(spark, base):
-    plan = _plan(ratings.most_rated_items(spark, base))
+    plan = _plan(ratings.item_avg_rating(spark, base))
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
 
 
