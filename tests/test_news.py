@@ -13,7 +13,7 @@ from tidewell.functions.news import phrase_mentions
 from tidewell.functions.recognizer import text_array_udf
 from tidewell.operators import news as N
 from tidewell.plans import news as P
-from tidewell.sources.tables import SCHEMAS
+from tidewell.sources.tables import SCHEMAS, read_table_stream
 from tidewell.streaming import news as S
 from conftest import assert_same, data_dir, duck
 
@@ -135,3 +135,12 @@ def test_published_json_keeps_nulls(spark):
     assert row.key == "9"
     assert json.loads(row.value) == {"id": 9, "datetime": 5, "headline": None, "summary": "No summary",
                                      "source": "Unknown"}
+
+
+def test_bounded_state_matches_exact_on_in_order_feed(spark, sf001):
+    out = tempfile.mkdtemp(prefix="bounded-")
+    feed = read_table_stream(spark, sf001, "news_feed")
+    S.run_entity_counts(feed, f"{out}/h", f"{out}/cp", copies_delay="30 days")
+    got = S.latest_counts(spark.read.parquet(f"{out}/h"))
+    expected = N.entity_counts(N.mentions(N.kept_texts(spark.read.parquet(os.path.join(sf001, "news_feed.parquet")))))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -48,10 +48,31 @@ def first_copy_per_id(messages: DataFrame) -> DataFrame:
         first_copy, messages.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
-def running_entity_counts(feed: DataFrame, extractor: Callable[[Column], Column] = phrase_mentions) -> DataFrame:
-    """Running mentions per entity over de-duplicated messages of a (streaming) feed."""
-    decoded = decode_messages(feed).select("msg_offset", "id", "headline", "summary")
-    kept = first_copy_per_id(decoded)
+def copies_within(messages: DataFrame, delay: str, time_col: str = "fetched_at") -> DataFrame:
+    """Bounded-state de-duplication: an id's copies are dropped while they arrive within
+    ``delay`` of its first copy (by ``time_col``), after which its state is released.
+
+    State no longer grows with the whole history, at two costs: which copy of an id is kept
+    within one micro-batch is not fixed, and a copy arriving later than ``delay`` counts
+    again. Messages without an id all pass.
+    """
+    timed = messages.withWatermark(time_col, delay)
+    with_id = timed.where(F.col("id").isNotNull()).dropDuplicatesWithinWatermark(["id"])
+    return with_id.unionByName(timed.where(F.col("id").isNull()))
+
+
+def running_entity_counts(feed: DataFrame, extractor: Callable[[Column], Column] = phrase_mentions,
+                          copies_delay: str | None = None) -> DataFrame:
+    """Running mentions per entity over de-duplicated messages of a (streaming) feed.
+
+    By default de-duplication is exact (lowest offset, every id remembered); with
+    ``copies_delay`` it uses bounded state (see ``copies_within``)."""
+    if copies_delay is None:
+        decoded = decode_messages(feed).select("msg_offset", "id", "headline", "summary")
+        kept = first_copy_per_id(decoded)
+    else:
+        decoded = decode_messages(feed).select("msg_offset", "fetched_at", "id", "headline", "summary")
+        kept = copies_within(decoded, copies_delay)
     text = message_text(F.col("headline"), F.col("summary"))
     return (kept.select(F.explode(extractor(text)).alias("entity"))
             .groupBy("entity").agg(F.count(F.lit(1)).alias("count")))
@@ -70,10 +91,11 @@ def _per_batch(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_entity_counts(feed: DataFrame, history_path: str, checkpoint: str,
-                      extractor: Callable[[Column], Column] = phrase_mentions, once: bool = True) -> StreamingQuery:
+                      extractor: Callable[[Column], Column] = phrase_mentions, once: bool = True,
+                      copies_delay: str | None = None) -> StreamingQuery:
     """Start the running entity count; each micro-batch's updated counts are appended to
     ``history_path`` as time-series entries (entity, count, timestamp, value)."""
-    query = (running_entity_counts(feed, extractor).writeStream.outputMode("update")
+    query = (running_entity_counts(feed, extractor, copies_delay).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(_per_batch(history_path)))
     if once:
         query = query.trigger(availableNow=True)
