@@ -144,3 +144,18 @@ def test_bounded_state_matches_exact_on_in_order_feed(spark, sf001):
     got = S.latest_counts(spark.read.parquet(f"{out}/h"))
     expected = N.entity_counts(N.mentions(N.kept_texts(spark.read.parquet(os.path.join(sf001, "news_feed.parquet")))))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_with_python_extractor_matches_batch(spark, sf001):
+    """A user extractor (here: words of six or more letters) runs per Arrow batch in the stream."""
+    def make():
+        return lambda text: [w for w in text.split(" ") if len(w) >= 6 and w.isalpha()]
+
+    extractor = text_array_udf(make)
+    out = tempfile.mkdtemp(prefix="extractor-")
+    S.run_entity_counts(read_table_stream(spark, sf001, "news_feed"), f"{out}/h", f"{out}/cp", extractor)
+    got = S.latest_counts(spark.read.parquet(f"{out}/h"))
+    feed = spark.read.parquet(os.path.join(sf001, "news_feed.parquet"))
+    expected = N.entity_counts(N.mentions(N.kept_texts(feed), extractor))
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
