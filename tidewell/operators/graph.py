@@ -55,8 +55,10 @@ def trip_graph(trips: DataFrame, src_id: str, dst_id: str, src_attrs: dict[str,
     them at either end; a vertex takes the smallest attribute tuple seen on either side.
     """
     names = list(src_attrs)
-    ends = trips.select(F.col(src_id).alias("id"), *[F.col(src_attrs[n]).alias(n) for n in names]).unionByName(
-        trips.select(F.col(dst_id).alias("id"), *[F.col(dst_attrs[n]).alias(n) for n in names]))
+    # Both ends of every trip in one pass over the trips.
+    origin = F.struct(F.col(src_id).alias("id"), *[F.col(src_attrs[n]).alias(n) for n in names])
+    destination = F.struct(F.col(dst_id).alias("id"), *[F.col(dst_attrs[n]).alias(n) for n in names])
+    ends = trips.select(F.explode(F.array(origin, destination)).alias("_e")).select("_e.*")
     vertices = ends.groupBy("id").agg(F.min(F.struct(*names)).alias("_a")).select(
         "id", *[F.col(f"_a.{n}").alias(n) for n in names])
     edges = trips.select(*edge_cols, F.col(src_id).alias("src"), F.col(dst_id).alias("dst"))
@@ -84,7 +86,8 @@ def out_degrees(g: Graph) -> DataFrame:
 def filter_vertices(g: Graph, cond: Column) -> Graph:
     """Keep matching vertices and only the edges between two kept vertices."""
     kept = g.vertices.where(cond)
-    ids = kept.select("id")
+    # The kept ids (one row per vertex) are materialised once for both endpoint checks.
+    ids = _pin(kept.select("id"))
     edges = (g.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
              .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
     return Graph(kept, edges)
@@ -97,7 +100,7 @@ def filter_edges(g: Graph, cond: Column) -> Graph:
 
 def drop_isolated(g: Graph) -> Graph:
     """Remove vertices with no edge in either direction."""
-    ends = g.edges.select(F.col("src").alias("id")).union(g.edges.select(F.col("dst").alias("id")))
+    ends = g.edges.select(F.explode(F.array("src", "dst")).alias("id"))
     return Graph(g.vertices.join(ends, "id", "left_semi"), g.edges)
 
 
