@@ -319,7 +319,7 @@ def triangle_counts(g: Graph) -> DataFrame:
     """(id, triangles) for every vertex: triangles through it, ignoring direction, parallel
     edges and loops; vertices in none get 0."""
     pairs = _pin(_undirected_pairs(g.edges).select(F.col("lo").alias("a"), F.col("hi").alias("b")))
-    degree = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).groupBy("id").agg(
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
         F.count(F.lit(1)).alias("deg"))
     da = degree.select(F.col("id").alias("a"), F.col("deg").alias("da"))
     db = degree.select(F.col("id").alias("b"), F.col("deg").alias("db"))
