@@ -57,8 +57,9 @@ def copies_of(docs: DataFrame, text: str = "text", source: str = "source", weigh
     (words of its source in all, and to take) and ``copies`` (how often the mix takes the row)."""
     key = F.coalesce(F.concat(F.lit("s"), F.col(f"doc.{source}")), F.lit(""))
     size = F.coalesce(F.regexp_count(F.col(f"doc.{text}"), F.lit(WORD)), F.lit(0)).cast("long")
+    plain = [f"doc.`{f.name}`" for f in docs.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
     rows = (docs.select(F.struct("*").alias("doc"))
-            .select("doc", size.alias("size"), key.alias("key"), F.xxhash64("doc").alias("code"))
+            .select("doc", size.alias("size"), key.alias("key"), F.xxhash64(*plain).alias("code"))
             .withColumn("band", F.floor(F.log2(F.col("size") + 1) * 4).cast("int"))
             .withColumn("slice", F.pmod(F.col("code"), F.lit(SLICES)).cast("int")))
     block = ["key", "band", "slice"]
