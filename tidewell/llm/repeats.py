@@ -32,7 +32,7 @@ from tidewell.llm.words import Texts, as_long, byte_codes, chunks, prefix_hashes
 LENGTH = 400
 GRAM = 64
 BEFORE = LENGTH - GRAM  # bytes before a chosen place that can belong to a string with it
-SORTED_AT_ONCE = 8192
+SORTED_AT_ONCE = 2048
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -103,23 +103,24 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, most: int) -> np.ndarray
     return order
 
 
-def repeated_ranges(around: np.ndarray) -> np.ndarray:
-    """For each row (``BEFORE`` + ``LENGTH`` bytes around a chosen place, 0 where the text has ended):
-    bytes from ``BEFORE`` before the place at which repeated strings start first and last, or -1."""
+def repeated_ranges(around: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where the repeated strings around each chosen place start first and last, or -1.
+
+    A row of ``around`` holds the bytes from ``BEFORE`` before the place on; those from ``first`` to
+    ``end`` belong to the text, the others fill up."""
     n, width = around.shape
     data = around.ravel()
     base = np.arange(n) * width
     order = sort_suffixes(data, base + BEFORE, LENGTH)
     sums = prefix_hashes(byte_codes(data))
-    ended = np.concatenate([np.zeros((n, 1), np.int64), np.cumsum(around == 0, axis=1)], axis=1)
     found = np.full((n, 2), -1)
     for start in range(BEFORE, -1, -1):
         if start < BEFORE:
             order = order[np.argsort(around[order, start], kind="stable")]
         at = base[order] + start
         codes = range_hashes(sums, at, at + LENGTH)
-        same = np.flatnonzero((codes[1:] == codes[:-1]) & (ended[order[1:], start + LENGTH] == ended[order[1:], start])
-                              & (ended[order[:-1], start + LENGTH] == ended[order[:-1], start]))
+        whole = (first[order] <= start) & (start + LENGTH <= end[order])
+        same = np.flatnonzero((codes[1:] == codes[:-1]) & whole[1:] & whole[:-1])
         a, b = order[same], order[same + 1]
         new = (found[a, 1] < 0) | (found[b, 1] < 0) | (start == 0) | (found[a, 0] > start + 1) | (found[b, 0] > start + 1)
         checked = np.flatnonzero(new)
@@ -133,16 +134,18 @@ def repeated_ranges(around: np.ndarray) -> np.ndarray:
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around every chosen place of a text."""
     for batch in chunks(batches):
-        keys, places, grams, parts = [], [], [], []
+        keys, places, grams, parts, sizes = [], [], [], [], []
         for key, text, chosen in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "chosen"))):
-            padded = bytes(BEFORE) + text.encode() + bytes(LENGTH)
+            body = text.encode()
+            padded = bytes(BEFORE) + body + bytes(LENGTH)
             for c in chosen:
                 keys.append(key)
                 places.append(c["place"])
                 grams.append(c["gram"])
+                sizes.append(len(body))
                 parts.append(padded[c["place"]:c["place"] + BEFORE + LENGTH])
         yield pa.record_batch([pa.array(keys, pa.binary()), pa.array(places, pa.int64()), pa.array(grams, pa.int64()),
-                               pa.array(parts, pa.binary())], ["key", "place", "gram", "around"])
+                               pa.array(sizes, pa.int64()), pa.array(parts, pa.binary())], ["key", "place", "gram", "size", "around"])
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +154,10 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(len(table), -1)
-        found = repeated_ranges(around)
+        place = table.column("place").to_numpy() - BEFORE
+        found = repeated_ranges(around, -place, table.column("size").to_numpy() - place)
         ok = found[:, 0] >= 0
-        place = table.column("place").to_numpy()[ok] - BEFORE
+        place = place[ok]
         keys = table.column("key").combine_chunks().filter(pa.array(ok))
         return pa.record_batch([keys, pa.array(place + found[ok, 0]), pa.array(place + found[ok, 1] + LENGTH)], ["key", "start", "end"])
 
@@ -203,7 +207,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Data
                .agg(F.collect_list(F.struct("place", "gram")).alias("chosen")))
     texts = keep(keyed.where(F.octet_length("text") >= LENGTH).groupBy("key").agg(F.first("text").alias("text")).join(by_text, "key"),
                  "texts-with-repeats")
-    around = texts.mapInArrow(_surroundings, "key binary, place long, gram long, around binary")
+    around = texts.mapInArrow(_surroundings, "key binary, place long, gram long, size long, around binary")
     spans = (around.repartition("gram").sortWithinPartitions("gram").mapInArrow(_find_repeats, "key binary, start long, end long")
              .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     changed = texts.select("key", "text").join(spans, "key").mapInArrow(_cut_texts, "key binary, kept binary, n_spans long")
