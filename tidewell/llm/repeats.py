@@ -2,9 +2,10 @@
 
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts anywhere else, in the
 same text or another. Sorting every suffix of a corpus would move it many times over, so only
-some suffixes are sorted: in each stretch of ``LENGTH`` bytes, the one that starts with the
-``GRAM`` bytes of smallest hash. Equal stretches have their chosen suffix at the same place,
-so every repeat has one. Suffixes whose first ``GRAM`` bytes occur once are dropped.
+some are sorted. Each stretch of ``LENGTH`` bytes has a mark, its ``MARK`` bytes of smallest hash,
+which equal stretches have at the same place. Suffixes start at the mark and ``BEFORE`` bytes
+earlier, so that every stretch holds the first ``GRAM`` bytes of one of them. Suffixes whose
+first ``GRAM`` bytes occur once are dropped: short common lines lead to none.
 
 The rest are sorted by merging. Two suffixes are compared by halving the length for which their
 prefix hashes agree, then by the next byte. Equal strings are neighbours in the result. The
@@ -30,8 +31,9 @@ from tidewell.llm.store import keep
 from tidewell.llm.words import Texts, as_long, byte_codes, chunks, prefix_hashes, range_hashes
 
 LENGTH = 400
-GRAM = 64
-BEFORE = LENGTH - GRAM  # bytes before a chosen place that can belong to a string with it
+MARK = 64
+BEFORE = (LENGTH - MARK) // 2  # bytes before a chosen place that can belong to a string with it
+GRAM = LENGTH - BEFORE
 SORTED_AT_ONCE = 2048
 
 
@@ -50,13 +52,16 @@ def chosen_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     """Where the suffixes to sort start, and the hashes of their first ``GRAM`` bytes."""
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    starts = np.arange(len(data) - GRAM + 1)
-    hashes = range_hashes(prefix_hashes(byte_codes(data)), starts, starts + GRAM)
-    places = _sliding_min(hashes & np.uint64(0xFFFFFFFF << 32) | starts.astype(np.uint64), BEFORE + 1) & np.uint64(0xFFFFFFFF)
+    starts, sums = np.arange(len(data) - MARK + 1), prefix_hashes(byte_codes(data))
+    hashes = range_hashes(sums, starts, starts + MARK) & np.uint64(0xFFFFFFFF << 32)
+    places = _sliding_min(hashes | starts.astype(np.uint64), LENGTH - MARK + 1) & np.uint64(0xFFFFFFFF)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     whole = text[:len(places)] == text[LENGTH - 1:]
-    places = np.unique(places[whole].astype(np.int64))
-    return places, hashes[places]
+    marks = np.unique(places[whole].astype(np.int64))
+    places = np.unique(np.concatenate([marks, marks - BEFORE]))
+    places = places[(places >= 0) & (places + GRAM <= len(data))]
+    places = places[text[places] == text[places + GRAM - 1]]
+    return places, range_hashes(sums, places, places + GRAM)
 
 
 def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
