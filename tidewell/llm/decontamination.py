@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.store import keep
-from tidewell.llm.words import Texts, as_long, chunks, lists, prefix_hashes, range_hashes, windows
+from tidewell.llm.words import Texts, as_long, chunks, filter_bits, lists, may_hold, prefix_hashes, range_hashes, windows
 
 SEED = 5
 COVERAGE = 0.5
-BITS = 1 << 24
 _EDGE = b".,;:!?\"'()[]{}"
 
 
@@ -54,17 +53,6 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("item").take(pa.array(of)), pa.array(as_long(hashes))], ["item", "seed"])
 
 
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BITS.bit_length() + 1)).astype(np.int64)
-
-
-def _seed_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(BITS, bool)
-    for batch in batches:
-        bits[_bit(batch.column("seed").to_numpy().view(np.uint64))] = True
-    yield pa.record_batch([pa.array([np.packbits(bits).tobytes()])], ["bits"])
-
-
 def _matches(item: np.ndarray, text: np.ndarray, used: list[np.ndarray], sums: list[np.ndarray], size: int) -> list[tuple]:
     """Starts of equal unmarked runs of ``size`` words: (in the item, all in the text)."""
     starts, codes = [], []
@@ -138,18 +126,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text"))
     kind = items.schema["item"].dataType.simpleString()
     seeds = keep(items.mapInArrow(_seeds, f"item {kind}, seed long").distinct(), "benchmark-seeds")
-    parts = seeds.select("seed").coalesce(8).mapInArrow(_seed_bits, "bits binary").collect()
-    bits = np.zeros(BITS // 8, np.uint8)
-    for part in parts:
-        bits |= np.frombuffer(part["bits"], np.uint8)
-    sent = docs.sparkSession.sparkContext.broadcast(bits)
+    sent = docs.sparkSession.sparkContext.broadcast(filter_bits(seeds.select("seed")))
 
     def with_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             texts = Texts(batch.column("text"), lower=True)
             hashes, begins = windows(_word_codes(texts), texts.first, SEED)
-            bit = _bit(hashes)
-            known = np.flatnonzero(sent.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+            known = np.flatnonzero(may_hold(sent.value, hashes))
             begins = np.searchsorted(known, begins)
             rows = pa.record_batch([batch.column("row"), batch.column("text"), lists(as_long(hashes[known]), begins)],
                                    ["row", "text", "seeds"])

@@ -9,8 +9,8 @@ shingles are frequent. A pair is compared only if it shares as many prefix shing
 smaller L of the two asks for.
 
 The result is the component of every document, not all pairs. Groups with thousands of near
-copies therefore never become pairs: in the first rounds each document is compared only with
-the document that leads most of its shared shingles. The exact join follows, for the pairs
+copies therefore never become pairs: at first each document is compared only with ``LEADERS``
+others, those that lead most of its shared shingles. The exact join follows, for the pairs
 whose documents are still in different components.
 
 Letters A-Z are lower-cased. A text of fewer than five words is one shingle. Missing texts
@@ -25,17 +25,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.store import keep
-from tidewell.llm.words import Texts, as_long, chunks, lists, windows
+from tidewell.llm.words import Texts, as_long, chunks, filter_bits, lists, may_hold, windows
 from tidewell.operators.graph import Graph, connected_components
 
 SHINGLE = 5
 SIMILARITY = 75  # per cent
 MAX_SHARED = 8  # largest L
-LEADER_ROUNDS = 2
+LEADERS = 2
 CELLS = 1 << 20  # counters of the frequency estimate: 4 MB, whatever the corpus
 CELL_BLOCKS = 16
 
@@ -123,10 +123,26 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array([100 * c >= SIMILARITY * (n - c) for c, n in common]))
 
 
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts in these pairs, and few others: a bit map of fixed size spares moving the rest."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id"))
+    sent = texts.sparkSession.sparkContext.broadcast(filter_bits(ids))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = may_hold(sent.value, batch.column("hash").to_numpy().view(np.uint64))
+            yield batch.select(["id", "text"]).filter(pa.array(known))
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.withColumn("hash", F.xxhash64("id")).mapInArrow(choose, f"id {kind}, text string")
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose texts (id, text) are similar enough, by their whole shingle sets."""
     kind = texts.schema["id"].dataType.simpleString()
-    both = (pairs.select("a", "b").distinct()
+    pairs = keep(pairs.select("a", "b").distinct(), "pairs")
+    texts = _texts_of(pairs, texts)
+    both = (pairs
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_compare, f"a {kind}, b {kind}")
@@ -161,30 +177,32 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     sets = keep(_index(texts), "shingle-prefixes")
     # Equal sets link without a comparison; one of each goes on.
     same = sets.where("id is not null and code is not null").groupBy("code").agg(F.min("id").alias("component"))
-    links = [sets.join(same, "code").select(F.col("id").alias("a"), F.col("component").alias("b"))]
-    rows = sets.where("id is not null").select("id", "n_shingles", "shared", F.explode("prefix").alias("shingle"))
-    common = rows.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    copies = sets.join(same, "code").select(F.col("id").alias("a"), F.col("component").alias("b"))
     firsts = same.select(F.col("component").alias("id")).distinct()
-    index = keep(rows.join(common.select("shingle"), "shingle").join(firsts, "id", "left_semi"), "shared-shingles")
-    needed = keep(texts.join(index.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    components = index.select("id").distinct().withColumn("component", F.col("id"))
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = index.join(components, "id")
-        pairs = _leader_pairs(placed, turn) if turn < LEADER_ROUNDS else _exact_pairs(placed)
-        links.append(keep(linked(pairs, needed), "links"))
-        edges = links[1]
-        for more in links[2:]:
-            edges = edges.union(more)
-        if turn == LEADER_ROUNDS:
-            edges = edges.union(links[0])
-        vertices = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
-        found = connected_components(Graph(vertices, edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
-        components = (index.select("id").distinct().join(found, "id", "left")
-                      .select("id", F.coalesce("component", "id").alias("component")) if turn < LEADER_ROUNDS else found)
+    of_shingle = Window.partitionBy("shingle")
+    common = (sets.where("id is not null").select("id", F.explode("prefix").alias("shingle"))
+              .withColumn("low", F.min("id").over(of_shingle)).withColumn("high", F.max("id").over(of_shingle))
+              .where("low != high").select("id", "shingle"))
+    traits = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("shared").alias("shared"))
+    index = keep(common.join(firsts, "id", "left_semi").join(traits, "id"), "shared-shingles")
+    alone = index.withColumn("component", F.col("id"))
+    led = _leader_pairs(alone, 0)
+    for turn in range(1, LEADERS):
+        led = led.union(_leader_pairs(alone, turn))
+    links = keep(linked(led, texts), "links")
+    placed = index.join(_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    more = linked(_exact_pairs(placed), texts)
+    components = _components(keep(links.union(more).union(copies), "links"))
     return (sets.join(components, "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(id, component) of the ids in links (a, b)."""
+    vertices = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return connected_components(Graph(vertices, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+
+
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
     Of rows that repeat an id one stays; rows without an id all stay."""

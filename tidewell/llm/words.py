@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 20
 
@@ -125,6 +126,34 @@ def window_starts(first: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.repeat(first[:-1] - begins[:-1], np.diff(begins)) + np.arange(begins[-1])
 
 
+FILTER_BITS = 1 << 24
+
+
+def filter_bit(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes can be among those that ``bits`` was made of; the others are not."""
+    bit = filter_bit(hashes)
+    return (bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bits = np.zeros(FILTER_BITS, bool)
+    for batch in batches:
+        bits[filter_bit(batch.column(0).to_numpy().view(np.uint64))] = True
+    yield pa.record_batch([pa.array([np.packbits(bits).tobytes()])], ["bits"])
+
+
+def filter_bits(hashes: DataFrame) -> np.ndarray:
+    """A bit map (2 MB, however many rows) of a column of long hashes."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part in hashes.coalesce(8).mapInArrow(_set_bits, "bits binary").collect():
+        bits |= np.frombuffer(part["bits"], np.uint8)
+    return bits
+
+
 def as_long(h: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's signed long."""
     return h.view(np.int64)
