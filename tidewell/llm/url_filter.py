@@ -76,7 +76,8 @@ def best_cutoff(differences: DataFrame) -> float | None:
     if not allowed.sum() or not blocked.sum():
         return None
     right = np.cumsum(blocked) / blocked.sum() + 1 - np.cumsum(allowed) / allowed.sum()
-    return (counts[int(np.argmax(right))]["step"] + 1) / STEPS
+    best = int(np.argmax(right))  # the cutoff stands halfway to the next URL
+    return (counts[best]["step"] + 1 + counts[min(best + 1, len(counts) - 1)]["step"]) / 2 / STEPS
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
