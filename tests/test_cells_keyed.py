@@ -11,7 +11,7 @@ from tidewell.operators import cells as C
 from tidewell.operators import keyed as K
 from tidewell.plans import cells as PC
 from tidewell.plans import keyed as PK
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 CASES = [
     (PC.cells_put, PC.CELLS_PUT_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators import documents as D
 from tidewell.plans import documents as P
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 CASES = [
     (P.doc_count, P.DOC_COUNT_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators import graph as G
 from tidewell.plans import graph as P
-from conftest import assert_same, data_dir, duck
+from comparison import assert_same, data_dir, duck
 
 CASES = [
     (P.graph_build, P.GRAPH_BUILD_SQL),

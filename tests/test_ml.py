@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.hashing import feature_bucket
 from tidewell.operators import features as X
 from tidewell.plans import ml as P
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 CASES = [
     (P.assemble_features, P.ASSEMBLE_FEATURES_SQL),

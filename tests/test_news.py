@@ -15,7 +15,7 @@ from tidewell.operators import news as N
 from tidewell.plans import news as P
 from tidewell.sources.tables import SCHEMAS, read_table_stream
 from tidewell.streaming import news as S
-from conftest import assert_same, data_dir, duck
+from comparison import assert_same, data_dir, duck
 
 CASES = [
     (P.news_producer_publish, P.NEWS_PRODUCER_PUBLISH_SQL),

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tidewell.plans import cells, documents, graph, keyed, news, ratings, words
-from conftest import data_dir
+from comparison import data_dir
 
 
 def _plan(df) -> str:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.plans import ratings as P
-from conftest import assert_same, data_dir, duck
+from comparison import assert_same, data_dir, duck
 
 CASES = [
     (P.best_rated_titles, P.BEST_RATED_TITLES_SQL),

@@ -12,7 +12,7 @@ from tidewell.plans import words as P
 from tidewell.sources.tables import SCHEMAS
 from tidewell.streaming.runner import latest_batch, run_complete
 from tidewell.streaming.word_count import token_counts
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 
 CASES = [
     (P.long_word_counts, P.LONG_WORD_COUNTS_SQL),
