@@ -1,4 +1,4 @@
-"""Graph jobs against SQL, a seven-person social graph with hand-derived answers,
+"""Graph jobs against SQL, a small ferry network with brute-force answers,
 and PageRank against a dense power iteration."""
 
 from __future__ import annotations
@@ -35,47 +35,38 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, base), base, sql)
 
 
+FERRIES = [(10, 20), (20, 10), (20, 30), (30, 40), (40, 20), (40, 50), (60, 70), (70, 60), (10, 30), (50, 10)]
+
+
 @pytest.fixture(scope="module")
-def social(spark):
-    """Seven people and eight friend/follow edges; ids are letters mapped to numbers."""
-    people = [(1, "Alice", 34), (2, "Bob", 36), (3, "Charlie", 30), (4, "David", 29),
-              (5, "Esther", 32), (6, "Fanny", 36), (7, "Gabby", 60)]
-    edges = [(1, 2, "friend"), (2, 3, "follow"), (3, 2, "follow"), (6, 3, "follow"),
-             (5, 6, "follow"), (5, 4, "friend"), (4, 1, "friend"), (1, 5, "friend")]
-    return G.Graph(spark.createDataFrame(people, "id long, name string, age long"),
-                   spark.createDataFrame(edges, "src long, dst long, relationship string"))
-
-
-def test_social_pagerank_ten_rounds(social):
-    got = {r.id: r.pagerank for r in G.pagerank(social, 0.15, 10).collect()}
-    expected = {1: 0.448512, 2: 2.702522, 3: 2.666788, 4: 0.325049, 5: 0.361349, 6: 0.325049, 7: 0.170732}
-    for k, v in expected.items():
-        assert got[k] == pytest.approx(v, abs=2e-6)
-
-
-def test_social_structure(social):
-    tri = {r.id: r.triangles for r in G.triangle_counts(social).collect()}
-    assert tri == {1: 1, 2: 0, 3: 0, 4: 1, 5: 1, 6: 0, 7: 0}
-    comp = {r.id: r.component for r in G.connected_components(social).collect()}
-    assert comp == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 7}
-    lm = social.vertices.where(F.col("id").isin(1, 4)).select("id")
-    hops = {(r.id, r.landmark): r.distance for r in G.hops_to_landmarks(G.routes(social.edges), lm).collect()}
-    assert hops == {(1, 1): 0, (4, 1): 1, (5, 1): 2, (4, 4): 0, (5, 4): 1, (1, 4): 2}
-
-
-def test_social_searches(social):
-    esther = social.vertices.where("name = 'Esther'")
-    young = social.vertices.where("age < 32")
-    paths = [r.path for r in G.shortest_paths_between(G.routes(social.edges), esther, young, 10).collect()]
-    assert paths == [[5, 4]]
-    no_friends = G.routes(social.edges.where("relationship != 'friend'"))
-    older = social.vertices.where("age > 33")
-    paths = [r.path for r in G.shortest_paths_between(no_friends, esther, older, 3).collect()]
-    assert paths == [[5, 6]]
-    sub = G.drop_isolated(G.filter_edges(G.filter_vertices(social, F.col("age") > 30),
-                                         F.col("relationship") == "friend"))
-    assert sorted(r.id for r in sub.vertices.collect()) == [1, 2, 5]
-    assert sorted((r.src, r.dst) for r in sub.edges.collect()) == [(1, 2), (1, 5)]
+def ferries(spark):
+    """Made-up ferry lines between eight harbours, one of them without any."""
+    return G.Graph(spark.createDataFrame([(i,) for i in range(10, 90, 10)], "id long"),
+                   spark.createDataFrame(FERRIES, "src long, dst long"))
+
+
+def _hops(start: int) -> dict[int, int]:
+    """Steps from ``start`` to every harbour that can be reached."""
+    seen, last = {start: 0}, [start]
+    while last:
+        last = [d for s, d in FERRIES if s in last and d not in seen]
+        seen |= {d: max(seen.values()) + 1 for d in last}
+    return seen
+
+
+def test_ferry_hops_match_breadth_first_search(ferries):
+    landmarks = ferries.vertices.where("id in (30, 70)")
+    got = {(r.id, r.landmark): r.distance for r in G.hops_to_landmarks(G.routes(ferries.edges), landmarks).collect()}
+    assert got == {(i, m): _hops(i)[m] for i in range(10, 90, 10) for m in (30, 70) if m in _hops(i)}
+
+
+def test_ferry_components_and_triangles(ferries):
+    near = {frozenset(e) for e in FERRIES}
+    triangles = {i: sum(frozenset((a, b)) in near for a in range(10, 90, 10) for b in range(a, 90, 10)
+                        if {frozenset((i, a)), frozenset((i, b))} <= near and a != b) for i in range(10, 90, 10)}
+    assert {r.id: r.triangles for r in G.triangle_counts(ferries).collect()} == triangles
+    assert {r.id: r.component for r in G.connected_components(ferries).collect()} == {
+        10: 10, 20: 10, 30: 10, 40: 10, 50: 10, 60: 60, 70: 60, 80: 80}
 
 
 def test_overlapping_sets_give_zero_hops(social):

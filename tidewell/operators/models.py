@@ -46,7 +46,7 @@ def hashed_logistic(train: DataFrame, inputs: Sequence[str], label: str, max_ite
 
 
 def text_classifier(train: DataFrame, text: str, label: str, buckets: int = 20, max_iter: int = 1000,
-                    reg: float = 0.3, elastic_net: float = 0.8, drop_stop_words: bool = False) -> PipelineModel:
+                    reg: float = 0.3, elastic_net: float = 0.0, drop_stop_words: bool = False) -> PipelineModel:
     """Tokens (optionally without English stop words), hashed term counts, IDF and logistic
     regression, every stage fitted on ``train``."""
     terms = "filtered" if drop_stop_words else "tokens"
@@ -142,5 +142,5 @@ def silhouette(rows: DataFrame, inputs: Sequence[str], cluster: str) -> DataFram
         nearest_other = F.least(nearest_other, other)
     a = own_sum / (own_n - 1)
     b = nearest_other
-    s = F.when(own_n <= 1, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    s = F.when((own_n <= 1) | (F.greatest(a, b) == 0), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
     return rows.agg(F.avg(s).alias("silhouette"))
