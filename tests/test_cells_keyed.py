@@ -44,36 +44,23 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, base), base, sql)
 
 
-def _customer_log(spark):
-    """A small customer table written statement by statement; put order gives the stamps."""
-    puts = [("jsmith", "addr", "city", "nashville"), ("jsmith", "addr", "state", "TN"),
-            ("jsmith", "order", "numb", "1235"), ("njones", "addr", "city", "miami"),
-            ("njones", "addr", "state", "FL"), ("njones", "order", "numb", "5555"),
-            ("tsimmons", "addr", "city", "dallas"), ("tsimmons", "addr", "state", "TX"),
-            ("jsmith", "order", "numb", "1236"), ("jsmith", "order", "numb", "1237"),
-            ("jsmith", "order", "numb", "1238"), ("njones", "addr", "state", "TX"),
-            ("amiller", "addr", "state", "TX"), ("jsmith", "addr", "city", "denver"),
-            ("jsmith", "addr", "state", "CO"), ("jsmith", "order", "numb", "6666"),
-            ("uwalker", "addr", "city", "austin")]
+def test_parcel_versions(spark):
+    """Made-up parcel log: newest values, retained versions and key ranges follow from the put order."""
+    puts = [(f"parcel{i % 4}", "addr" if i % 3 else "order", ("city", "state", "numb")[i % 3 - 1], f"v{i}") for i in range(40)]
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    rows = [(i, r, f, q, base + dt.timedelta(seconds=i), v) for i, (r, f, q, v) in enumerate(puts)]
-    return spark.createDataFrame(rows, "put_seq long, row_key string, family string, qualifier string, "
-                                       "ts timestamp, value string")
-
-
-def test_customer_versions(spark):
-    log = _customer_log(spark)
+    log = spark.createDataFrame([(i, r, f, q, base + dt.timedelta(seconds=i), v) for i, (r, f, q, v) in enumerate(puts)],
+                                "put_seq long, row_key string, family string, qualifier string, ts timestamp, value string")
+    cells = {}
+    for row, family, qualifier, value in puts:
+        cells.setdefault((row, family, qualifier), []).insert(0, value)
     latest = {(r.row_key, r.family, r.qualifier): r.value for r in C.latest_cells(log).collect()}
-    assert latest[("jsmith", "addr", "city")] == "denver"
-    assert latest[("njones", "addr", "state")] == "TX"
-    versions = C.retained_versions(log, {"addr": 1, "order": 5}, requested=5)
-    numb = [r.value for r in versions.where("row_key = 'jsmith' AND qualifier = 'numb'").orderBy("version").collect()]
-    assert numb == ["6666", "1238", "1237", "1236", "1235"]
-    city = [r.value for r in versions.where("row_key = 'jsmith' AND qualifier = 'city'").collect()]
-    assert city == ["denver"]
-    ranged = {r.row_key for r in C.latest_cells(C.scan_from(log, "t")).collect()}
-    prefixed = {r.row_key for r in C.latest_cells(C.scan_prefix(log, "t")).collect()}
-    assert ranged == {"tsimmons", "uwalker"} and prefixed == {"tsimmons"}
+    assert latest == {k: v[0] for k, v in cells.items()}
+    kept = {}
+    for r in C.retained_versions(log, {"addr": 1, "order": 3}, requested=5).orderBy("version").collect():
+        kept.setdefault((r.row_key, r.family, r.qualifier), []).append(r.value)
+    assert kept == {k: v[:1 if k[1] == "addr" else 3] for k, v in cells.items()}
+    assert {r.row_key for r in C.latest_cells(C.scan_from(log, "parcel2")).collect()} == {"parcel2", "parcel3"}
+    assert {r.row_key for r in C.latest_cells(C.scan_prefix(log, "parcel2")).collect()} == {"parcel2"}
 
 
 def test_late_put_with_old_stamp_does_not_win(spark):
