@@ -13,7 +13,7 @@ shorter than a shingle hold no notice. Equal rows are treated alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,56 +45,52 @@ NOTICES = {
 FLIPS = [(0x9E3779B97F4A7C15 * (2 * k + 1)) % (1 << 63) for k in range(BANDS)]
 
 
-def _words(text: str) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _windows(df: DataFrame) -> DataFrame:
-    """A row per window of ``words``, from word ``at`` on, with its min-hashes ``band0``, ``band1``, ...
+def _shingles(text: Column) -> Column:
+    """Hashes of all runs of ``SHINGLE`` words, in their order; null if there is none."""
+    runs = lambda w: F.when(F.size(w) >= SHINGLE, F.transform(
+        F.sequence(F.lit(0), F.size(w) - SHINGLE), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)])))
+    return _given(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), runs)
 
-    Plain column expressions, which Spark compiles, unlike functions over arrays.
-    """
-    rest = [c for c in df.columns if c != "words"]
-    placed = (df.where(F.size("words") >= SHINGLE)
-              .select(*rest, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE, F.lit(STEP))).alias("at")))
-    run = lambda i: F.xxhash64(*[F.get("words", F.col("at") + i + k) for k in range(SHINGLE)])
-    last = F.size("words") - SHINGLE
-    shingles = F.struct(*[F.coalesce(F.when(F.col("at") + i <= last, run(i)), run(0)).alias(f"h{i}") for i in range(WINDOW)])
-    # As a generator's output, the hashes are computed once; a plain column would be repeated in every band.
-    full = placed.select(*rest, "words", "at", F.inline(F.array(shingles)))
-    return full.select(*rest, "words", "at", *[
-        F.least(*[F.col(f"h{i}").bitwiseXOR(F.lit(flip)) for i in range(WINDOW)]).alias(f"band{k}")
-        for k, flip in enumerate(FLIPS)])
 
+def _bands(shingles: str) -> Column:
+    """The min-hash of every band over a window's shingles, as rows of a struct ``k``, ``band``."""
+    return F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.lit(flip)))).alias("band"))
+        for k, flip in enumerate(FLIPS)]))
 
-def _shingles(words: str) -> str:
-    """SQL for the hashes of all runs of ``SHINGLE`` words."""
-    run = ", ".join(f"w[i + {k}]" for k in range(SHINGLE))
-    return (f"transform(array({words}), w -> if(size(w) >= {SHINGLE}, "
-            f"transform(sequence(0, size(w) - {SHINGLE}), i -> xxhash64({run})), array()))[0]")
+
+def _windows_with(shingles: Column, known: list[int], margin: int) -> Column:
+    """Windows that hold one of the ``known`` shingles: place, shingles, and the shingles ``margin`` around."""
+    places = F.filter(F.sequence(F.lit(0), F.size(shingles) - 1), lambda i: F.get(shingles, i).isin(known))
+    last = lambda p: p - p % STEP
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(
+        F.greatest(last(p) - (WINDOW - STEP), F.lit(0)), last(p), F.lit(STEP)))))
+    return F.transform(starts, lambda at: F.struct(
+        at.alias("at"), F.slice(shingles, at + 1, WINDOW).alias("window"),
+        F.slice(shingles, F.greatest(at - margin, F.lit(0)) + 1, WINDOW + 2 * margin).alias("around")))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", notices: Mapping[str, list[str]] = NOTICES) -> DataFrame:
     """(row, license, contained): the licenses each row of ``docs`` (as a struct, without its text)
     names, with the share of the notice found; one row per license for equal rows."""
     wordings = F.array(*[F.struct(F.lit(n).alias("license"), F.lit(t).alias("text")) for n, texts in notices.items() for t in texts])
-    bands = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"band{k}").alias("band")) for k in range(BANDS)]))
-    known = (_windows(docs.sparkSession.range(1).select(F.inline(wordings)).withColumn("words", _words("text")).drop("text"))
-             .select("license", "words", bands.alias("b")).selectExpr("license", f"{_shingles('words')} as known", "b.k", "b.band").distinct())
-    values = [[] for _ in range(BANDS)]
-    for r in known.select("k", "band").distinct().collect():  # as many as the notices have
-        values[r["k"]].append(r["band"])
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
-    retrieved = F.lit(False)
-    for k in range(BANDS):
-        retrieved |= F.col(f"band{k}").isin(values[k])
-    longest = max(len(t.split()) for texts in notices.values() for t in texts)
-    around = f"slice(words, greatest(at - {longest}, 0) + 1, {WINDOW + 2 * longest})"
-    found = (_windows(docs.select(row.alias("row"), _words(text).alias("words"))).where(retrieved)
-             .select("row", "at", F.expr(around).alias("around"), bands.alias("b"))
-             .select("row", "at", F.expr(_shingles("around")).alias("around"), "b.k", "b.band"))
     # The notices are constants of this module or arguments, not data.
-    return (found.join(F.broadcast(known), ["k", "band"])
+    known = docs.sparkSession.range(1).select(F.inline(wordings)).select("license", _shingles(F.col("text")).alias("known"))
+    shingles = [r[0] for r in known.select(F.explode("known")).distinct().collect()]
+    longest = max(len(t.split()) for texts in notices.values() for t in texts)
+    bands = (known.select("*", F.explode(F.sequence(F.lit(1), F.size("known"), F.lit(STEP))).alias("at"))
+             .select("license", "known", _bands(F.slice("known", F.col("at"), WINDOW)).alias("b"))
+             .select("license", "known", "b.k", "b.band").distinct())
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+    # A min-hash in common is a shingle in common, so windows without any of the notices' shingles need no bands.
+    found = (docs.select(row.alias("row"), F.inline(_given(_shingles(F.col(f"`{text}`")), lambda s: _windows_with(s, shingles, longest))))
+             .select("row", "at", "around", _bands("window").alias("b")).select("row", "at", "around", "b.k", "b.band"))
+    return (found.join(F.broadcast(bands), ["k", "band"])
             .selectExpr("row", "at", "license", "size(known) as length",
                         "size(array_intersect(known, around)) / size(array_distinct(known)) as contained")
             .where(F.col("contained") >= CONTAINED)
