@@ -6,7 +6,8 @@ ones first. Sets that link must share at least L of their first
 ``size - ceil(SIMILARITY * size) + L`` shingles. Each document takes the L that promises the
 least work: a longer prefix costs index rows, and a higher L spares comparisons when its
 shingles are frequent. A pair is compared only if it shares as many prefix shingles as the
-smaller L of the two asks for.
+smaller L of the two asks for, and if its sets would be similar enough even with everything
+behind their prefixes in common.
 
 The result is the component of every document, not all pairs. Groups with thousands of near
 copies therefore never become pairs: at first each document is compared only with ``LEADERS``
@@ -96,7 +97,8 @@ def _prefix(shingles: np.ndarray, cells: np.ndarray, mean: float) -> tuple[np.nd
 
 
 def _index(texts: DataFrame) -> DataFrame:
-    """id, n_shingles, code (equal for equal sets), shared (the L) and prefix of every row (id, text)."""
+    """id, n_shingles, code (equal for equal sets), shared (the L), prefix and rest (the number of shingles
+    behind the prefix) of every row (id, text)."""
     cells = shingle_frequencies(texts.select("text"))
     mean = float(cells.mean())
     sent = texts.sparkSession.sparkContext.broadcast(cells.astype(np.int32) if cells.max() < 2**31 else cells)
@@ -107,18 +109,22 @@ def _index(texts: DataFrame) -> DataFrame:
             found = [_prefix(s, sent.value, mean) if len(s) else (s, 0) for s in sets]
             codes = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             begins = np.concatenate([[0], np.cumsum([len(p) for p, _ in found])])
+            sizes = np.array([len(s) for s in sets], np.int64)
             yield pa.record_batch(
-                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(codes, pa.binary()),
-                 pa.array([k for _, k in found], pa.int32()), lists(as_long(np.concatenate([p for p, _ in found])), begins)],
-                ["id", "n_shingles", "code", "shared", "prefix"])
+                [batch.column("id"), pa.array(sizes), pa.array(codes, pa.binary()), pa.array([k for _, k in found], pa.int32()),
+                 pa.array(sizes - np.diff(begins)), lists(as_long(np.concatenate([p for p, _ in found])), begins)],
+                ["id", "n_shingles", "code", "shared", "rest", "prefix"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(build, f"id {kind}, n_shingles long, code binary, shared int, prefix array<long>")
+    return texts.mapInArrow(build, f"id {kind}, n_shingles long, code binary, shared int, rest long, prefix array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text_a"):
-        pairs = zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")))
+        # A text that is in many pairs is cut into shingles once.
+        left, right = (batch.column(c).dictionary_encode() for c in ("text_a", "text_b"))
+        sets_a, sets_b = shingle_sets(left.dictionary), shingle_sets(right.dictionary)
+        pairs = ((sets_a[i], sets_b[j]) for i, j in zip(left.indices.to_numpy(), right.indices.to_numpy()))
         common = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in pairs]
         yield batch.select(["a", "b"]).filter(pa.array([100 * c >= SIMILARITY * (n - c) for c, n in common]))
 
@@ -162,13 +168,16 @@ def _exact_pairs(index: DataFrame) -> DataFrame:
     mixed = (index.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("shingle"))
     rows = index.join(mixed, "shingle")
-    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n_shingles", "shared")])
+    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "traits")])
             for side in "ab")
+    # Similar sets have this share of both sizes' sum in common; all but ``rest`` of it lies in the prefixes.
+    overlap = F.expr(f"ceil({SIMILARITY} * (traits_a.least + traits_b.least) / {100 + SIMILARITY}) - greatest(traits_a.rest, traits_b.rest)")
+    least_shared = F.greatest(overlap, F.least("traits_a.shared", "traits_b.shared"))
     return (a.join(b, "shingle").where("component_a < component_b")
-            .where(f"100 * least(n_shingles_a, n_shingles_b) >= {SIMILARITY} * greatest(n_shingles_a, n_shingles_b)")
+            .where(f"100 * traits_a.most >= {SIMILARITY} * traits_b.least and 100 * traits_b.most >= {SIMILARITY} * traits_a.least")
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("shared_a", "shared_b")).alias("least"))
-            .where("n >= least"))
+            .agg(F.count(F.lit(1)).alias("n"), F.first(least_shared).alias("least_shared"))
+            .where("n >= least_shared"))
 
 
 def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,7 +192,10 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     common = (sets.where("id is not null").select("id", F.explode("prefix").alias("shingle"))
               .withColumn("low", F.min("id").over(of_shingle)).withColumn("high", F.max("id").over(of_shingle))
               .where("low != high").select("id", "shingle"))
-    traits = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("shared").alias("shared"))
+    # Rows that repeat an id can have texts of different sizes.
+    traits = sets.where("shared > 0").groupBy("id").agg(F.struct(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("shared").alias("shared"),
+        F.max("rest").alias("rest")).alias("traits"))
     index = keep(common.join(firsts, "id", "left_semi").join(traits, "id"), "shared-shingles")
     alone = index.withColumn("component", F.col("id"))
     led = _leader_pairs(alone, 0)
