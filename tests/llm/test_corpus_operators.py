@@ -46,7 +46,39 @@ def test_near_duplicates_match_pairwise_comparison(docs, nothing):
     assert near_duplicates.near_duplicate_components(nothing).count() == 0
 
 
-def test_repeats_match_every_window(docs, nothing):
+def test_near_duplicates_near_the_threshold_and_with_repeated_ids(spark):
+    """Copies with few and many edits; some rows repeat an id with another text."""
+    r, rows = random.Random(11), []
+    for group in range(6):
+        base = words(50 + group, 40 + 30 * group).split()
+        for _ in range(12):
+            share = r.choice([0.01, 0.03, 0.06])
+            text = " ".join(w if r.random() > share else f"edit{r.random()}" for w in base)
+            rows.append((len(rows) if r.random() > 0.1 else r.randrange(len(rows) + 1), text))
+    parent = {i: i for i, _ in rows}
+
+    def top(i):
+        return i if parent[i] == i else top(parent[i])
+
+    sets = []
+    for i, text in rows:
+        w = text.split()
+        s = {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+        for j, t in sets:
+            if 100 * len(s & t) >= 75 * len(s | t) and top(i) != top(j):
+                parent[max(top(i), top(j))] = min(top(i), top(j))
+        sets.append((i, s))
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(x.id, x.component) for x in got} == {(i, top(i)) for i in parent}
+
+
+@pytest.mark.parametrize("together", [repeats.SORTED_TOGETHER, 3])
+def test_repeats_match_every_window(spark, docs, nothing, monkeypatch, together):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", together)
+    line = words(7, 12) + "\n"
+    docs = docs.unionByName(spark.createDataFrame(
+        [(100 + n, words(60 + n, 30) + "\n" + line * n + words(3, 110) + words(80 + n, 3 * n), None, None, 0, 0, "")
+         for n in (0, 1, 8, 40, 300)], SCHEMA))
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     size = repeats.LENGTH
     seen = Counter(t[i:i + size] for t in texts.values() for i in range(len(t) - size + 1))

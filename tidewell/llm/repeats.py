@@ -13,6 +13,11 @@ order of the suffixes that start one byte earlier follows by one stable sort on
 so on to the earliest string that contains the chosen place. What is found by hashes is verified
 byte by byte.
 
+Common strings would gather many suffixes in one task. Places in one text with the same bytes
+around them, as in a line written a thousand times, are known to repeat, and one of them is sorted.
+Where the first ``GRAM`` bytes start more than ``SORTED_TOGETHER`` suffixes of the corpus, the strings
+around them are counted by their 128-bit digests instead.
+
 Missing texts are empty. Texts that occur more than once are removed whole if they have
 ``LENGTH`` bytes; only one of them is sorted. Equal rows are all returned.
 """
@@ -35,6 +40,10 @@ MARK = 64
 BEFORE = (LENGTH - MARK) // 2  # bytes before a chosen place that can belong to a string with it
 GRAM = LENGTH - BEFORE
 SORTED_AT_ONCE = 2048
+SORTED_TOGETHER = 16384
+
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+PLACES = pa.list_(pa.struct([("place", pa.int64()), ("gram", pa.int64()), ("often", pa.bool_())]))
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -136,21 +145,73 @@ def repeated_ranges(around: np.ndarray, first: np.ndarray, end: np.ndarray) -> n
     return found
 
 
+def repeated_places(text: bytes, places: list[int]) -> tuple[list[int], list[tuple[int, int]]]:
+    """Indexes of the places to go on with, one of those with the same bytes around them, and the spans
+    that are known to repeat because of the others."""
+    seen: dict[bytes, int] = {}
+    left, spans = [], []
+    for i, place in enumerate(places):
+        start, end = max(place - BEFORE, 0), min(place + LENGTH, len(text))
+        around = text[start:end]
+        other = seen.setdefault(hashlib.blake2b(around, digest_size=16).digest(), place)
+        shift = place - other
+        if shift and start - shift == max(other - BEFORE, 0) and around == text[start - shift:end - shift]:
+            if end - start >= LENGTH:
+                spans += [(start, end), (start - shift, end - shift)]
+        else:
+            left.append(i)
+    return left, spans
+
+
+def _set_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with the places still to sort and the spans known to repeat within the text."""
+    for batch in chunks(batches):
+        chosen, own = [], []
+        for text, places in zip(batch.column("text").to_pylist(), batch.column("chosen").to_pylist()):
+            left, spans = repeated_places(text.encode(), [c["place"] for c in places])
+            chosen.append([places[i] for i in left])
+            own.append([{"start": a, "end": b} for a, b in sorted(set(spans))])
+        yield pa.record_batch([batch.column("key"), batch.column("text"), pa.array(chosen, PLACES), pa.array(own, SPANS)],
+                              ["key", "text", "chosen", "own"])
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around every chosen place of a text."""
+    """The bytes around every place whose suffix is sorted."""
     for batch in chunks(batches):
-        keys, places, grams, parts, sizes = [], [], [], [], []
         for key, text, chosen in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "chosen"))):
             body = text.encode()
             padded = bytes(BEFORE) + body + bytes(LENGTH)
-            for c in chosen:
-                keys.append(key)
-                places.append(c["place"])
-                grams.append(c["gram"])
-                sizes.append(len(body))
-                parts.append(padded[c["place"]:c["place"] + BEFORE + LENGTH])
-        yield pa.record_batch([pa.array(keys, pa.binary()), pa.array(places, pa.int64()), pa.array(grams, pa.int64()),
-                               pa.array(sizes, pa.int64()), pa.array(parts, pa.binary())], ["key", "place", "gram", "size", "around"])
+            rare = [c for c in chosen if not c["often"]]
+            for i in range(0, len(rare), SORTED_AT_ONCE):
+                part = rare[i:i + SORTED_AT_ONCE]
+                yield pa.record_batch(
+                    [pa.array([key] * len(part), pa.binary()), pa.array([c["place"] for c in part], pa.int64()),
+                     pa.array([c["gram"] for c in part], pa.int64()), pa.array([len(body)] * len(part), pa.int64()),
+                     pa.array([padded[c["place"]:c["place"] + BEFORE + LENGTH] for c in part], pa.binary())],
+                    ["key", "place", "gram", "size", "around"])
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of all strings around the places whose suffixes are too many to sort."""
+    for batch in chunks(batches):
+        for key, text, chosen in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "chosen"))):
+            body = text.encode()
+            starts = sorted({s for c in chosen if c["often"]
+                             for s in range(max(c["place"] - BEFORE, 0), min(c["place"], len(body) - LENGTH) + 1)})
+            for i in range(0, len(starts), SORTED_TOGETHER):
+                part = starts[i:i + SORTED_TOGETHER]
+                digests = [hashlib.blake2b(body[s:s + LENGTH], digest_size=16).digest() for s in part]
+                yield pa.record_batch([pa.array([key] * len(part), pa.binary()), pa.array(part, pa.int64()), pa.array(digests, pa.binary())],
+                                      ["key", "start", "digest"])
+
+
+def _counted_repeats(texts: DataFrame) -> DataFrame:
+    """Spans (key, start, end) of the strings that occur twice around very common places."""
+    strings = texts.where("exists(chosen, c -> c.often)").mapInArrow(_digests, "key binary, start long, digest binary")
+    strings = keep(strings, "common-strings")
+    at = F.struct("key", "start")
+    twice = strings.groupBy("digest").agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low != high").select("digest")
+    return strings.join(twice, "digest").select("key", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,15 +268,20 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Data
     chosen = keep(keyed.where(F.octet_length("text") >= LENGTH).select("key", "text")
                   .mapInArrow(_choose, "key binary, place long, gram long"), "suffixes")
     places = F.struct("key", "place")
-    twice = chosen.groupBy("gram").agg(F.min(places).alias("low"), F.max(places).alias("high")).where("low != high").select("gram")
+    twice = (chosen.groupBy("gram").agg(F.min(places).alias("low"), F.max(places).alias("high"), F.count(F.lit(1)).alias("n"))
+             .where("low != high").select("gram", F.expr(f"n > {SORTED_TOGETHER}").alias("often")))
     by_text = (chosen.join(twice, "gram").distinct().groupBy("key")
-               .agg(F.collect_list(F.struct("place", "gram")).alias("chosen")))
-    texts = keep(keyed.where(F.octet_length("text") >= LENGTH).groupBy("key").agg(F.first("text").alias("text")).join(by_text, "key"),
+               .agg(F.collect_list(F.struct("place", "gram", "often")).alias("chosen")))
+    spans_type = "array<struct<start: long, end: long>>"
+    texts = keep(keyed.where(F.octet_length("text") >= LENGTH).groupBy("key").agg(F.first("text").alias("text")).join(by_text, "key")
+                 .mapInArrow(_set_apart, f"key binary, text string, chosen array<struct<place: long, gram: long, often: boolean>>, own {spans_type}"),
                  "texts-with-repeats")
     around = texts.mapInArrow(_surroundings, "key binary, place long, gram long, size long, around binary")
     spans = (around.repartition("gram").sortWithinPartitions("gram").mapInArrow(_find_repeats, "key binary, start long, end long")
-             .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    changed = texts.select("key", "text").join(spans, "key").mapInArrow(_cut_texts, "key binary, kept binary, n_spans long")
+             .union(_counted_repeats(texts)).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    changed = (texts.join(spans, "key", "left")
+               .select("key", "text", F.concat("own", F.coalesce("spans", F.array().cast(spans_type))).alias("spans"))
+               .where("size(spans) > 0").mapInArrow(_cut_texts, "key binary, kept binary, n_spans long"))
     copies = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
     rows = (keyed.select("row", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest"))
             .join(copies, "key"))
