@@ -107,8 +107,12 @@ def regression_quality(predictions: DataFrame, label: str, prediction: str = "pr
 
 
 def kmeans(rows: DataFrame, inputs: Sequence[str], k: int = 2, seed: int = 1, max_iter: int = 300) -> KMeansModel:
-    """k-means on unscaled features, iterated until the assignment is stable."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(assemble(rows, inputs))
+    """k-means on unscaled features, iterated until the assignment is stable; raises if ``max_iter``
+    rounds don't get there."""
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(assemble(rows, inputs))
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge in {max_iter} rounds")
+    return model
 
 
 def silhouette(rows: DataFrame, inputs: Sequence[str], cluster: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _as_columns(order: Sequence[Column | str]) -> list[Column]:
 
 def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
                     num_partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order).
+    """Add ``name`` (bigint) = 1-based position of each row in ``order`` (which must be a total order).
 
     The range-partitioned, sorted and numbered rows are checkpointed to reliable storage
     before the per-partition counts are taken. Range bounds come from a sample of the
@@ -53,7 +53,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "r
     return (
         numbered.withColumn("_tw_part", part)
         .join(F.broadcast(offsets), "_tw_part")
-        .withColumn(name, (F.col("_tw_offset") + local + 1).cast("int"))
+        .withColumn(name, F.col("_tw_offset") + local + 1)
         .drop("_tw_part", "_tw_offset", "_tw_mid")
     )
 

@@ -148,10 +148,11 @@ def user_rated_movies(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_ratings"))
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (mergeable, combined map-side)."""
+def approx_distinct_raters(ratings: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct raters per movie (mergeable, combined map-side), from a
+    sketch of 2^``log2_buckets`` buckets; few raters are counted almost exactly."""
     return valid_ratings(ratings).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("raters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).alias("raters"))
 
 
 def approx_rating_median(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -27,7 +27,7 @@ def long_word_counts(lines: DataFrame, text_col: str = "summary", min_length: in
 def rank_word_counts(counts: DataFrame) -> DataFrame:
     """Add ``rank``: most frequent first, ties by word in binary order."""
     return global_position(counts, [F.col("count").desc(), F.col("word").asc()], "rank").select(
-        "word", "count", "rank")
+        "word", "count", F.col("rank").cast("int"))
 
 
 def long_word_vocabulary(lines: DataFrame, text_col: str = "summary", min_length: int = 6) -> DataFrame:

@@ -73,7 +73,7 @@ def graph_out_neighbors(spark: SparkSession, base: str, origin: str = ORIGIN_COD
     per_dest = (flights.where(F.col("origin") == origin).groupBy("dest_airport_id")
                 .agg(F.min("dest").alias("dest"), F.count(F.lit(1)).alias("flights")))
     return global_position(per_dest, [F.col("flights").desc(), F.col("dest_airport_id").asc()], "rank").select(
-        "dest_airport_id", "dest", "flights", "rank")
+        "dest_airport_id", "dest", "flights", F.col("rank").cast("int"))
 
 
 GRAPH_OUT_NEIGHBORS_SQL = """
