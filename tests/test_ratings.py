@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidewell.operators import ratings as ratings_operators
 from tidewell.plans import ratings as P
 from comparison import assert_same, data_dir, duck
 
@@ -84,3 +85,9 @@ def test_global_position_after_shuffled_input(spark):
     out = global_position(df, [F.col("n").desc(), F.col("k")], "pos").toPandas()
     assert sorted(out.pos) == list(range(1, 4001))
     assert list(out.sort_values("pos").k) == sorted(out.k)
+
+
+def test_few_raters_are_estimated_within_five_per_cent(spark):
+    ratings = spark.range(30_000).selectExpr("cast(id % 2000 as int) movie_id", "cast(id * 7919 as int) user_id", "3.0D rating")
+    raters = {r.raters for r in ratings_operators.approx_distinct_raters(ratings).collect()}
+    assert raters == {15}
