@@ -188,6 +188,13 @@ def test_licenses_inside_text(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_short_notices_are_found_among_any_neighbours(spark):
+    notices = {n: [f"Released under the {n} License"] for n in ("MIT", "BSD", "Eclipse", "Artistic")}
+    rows = [(n, f"{words(2 * i, 20)} {text} {words(2 * i + 1, 20)}") for n, (text,) in notices.items() for i in range(250)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "name string, text string").selectExpr("*", "uuid() as id"), notices=notices)
+    assert found.where("row.name = license").count() >= 0.998 * len(rows)
+
+
 def test_url_rules_come_first(spark):
     urls = [f"http://{'shop' if i % 2 else 'casino'}{i}.{'org/fr' if i % 2 else 'net/x'}/{i}" for i in range(400)]
     urls += [None, "no host", "https://A.Example.NET/en/1?x#y", "http://casino7.com/x/9", "http://shop8.com/fr/9"]

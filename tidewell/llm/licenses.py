@@ -41,10 +41,6 @@ NOTICES = {
 }
 
 
-# One hash function per band: shingle hashes are compared after flipping these bits.
-FLIPS = [(0x9E3779B97F4A7C15 * (2 * k + 1)) % (1 << 63) for k in range(BANDS)]
-
-
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing the value once however often it is used."""
     return F.transform(F.array(value), use)[0]
@@ -58,10 +54,11 @@ def _shingles(text: Column) -> Column:
 
 
 def _bands(shingles: str) -> Column:
-    """The min-hash of every band over a window's shingles, as rows of a struct ``k``, ``band``."""
+    """The min-hash of every band over a window's shingles, as rows of a struct ``k``, ``band``;
+    each band orders the shingles by a hash function of its own."""
     return F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(F.lit(flip)))).alias("band"))
-        for k, flip in enumerate(FLIPS)]))
+        F.struct(F.lit(k).alias("k"), F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(k)))).alias("band"))
+        for k in range(BANDS)]))
 
 
 def _windows_with(shingles: Column, known: list[int], margin: int) -> Column:
