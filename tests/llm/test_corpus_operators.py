@@ -117,15 +117,54 @@ def test_scores_count_tokens_and_prefer_known_words(docs, nothing):
     assert scoring.score_texts(nothing, "true").count() == 0
 
 
-def test_byte_probabilities_add_up(spark):
+def test_byte_probabilities_add_up():
     import numpy as np
     import pyarrow as pa
-    rows = [(t.encode(), 0, n) for t, n in (("abc", 5), ("abd", 2), ("xab", 1))]
-    levels = scoring.context_trie(spark.createDataFrame(rows, "token binary, group int, known long"))
-    _, depth, packed = scoring._positions(pa.array([b"abc"]), np.zeros(1, np.int64))
-    for d, p in zip(depth, packed):
+    from tidewell.llm.words import Texts
+    one = np.zeros(8, np.int64)
+    _, packed = scoring.byte_strings(Texts(pa.array(["abc"] * 5 + ["abd"] * 2 + ["xab"])), one)
+    levels = scoring.with_levels([], packed, np.ones(len(packed), np.int64), scoring.ORDER)
+    for p in scoring.byte_strings(Texts(pa.array(["abc", "zab", "b"])), one)[1]:
         every = (p & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-        assert (10 ** scoring.log_probabilities(levels, np.full(256, d), every)).sum() == pytest.approx(1)
+        assert (10 ** scoring.log_probabilities(levels, every)).sum() == pytest.approx(1)
+
+
+def byte_model_score(text: str, training: list[str]) -> float:
+    """Prediction by partial matching, straight from its definition."""
+    start, after = b"\xff" * scoring.ORDER, {}
+    for t in training:
+        data = start + t.lower().encode() + b"\xff"
+        for i in range(len(start), len(data)):
+            for k in range(scoring.ORDER + 1):
+                after.setdefault(data[i - k:i], Counter())[data[i]] += 1
+    data, score = start + text.lower().encode() + b"\xff", 0.0
+    for i in range(len(start), len(data)):
+        excluded = set()
+        for k in range(scoring.ORDER, -1, -1):
+            left = {b: n for b, n in after.get(data[i - k:i], {}).items() if b not in excluded}
+            if data[i] in left:
+                score += math.log10(left[data[i]] / (sum(left.values()) + len(left)))
+                break
+            if left:
+                score += math.log10(len(left) / (sum(left.values()) + len(left)))
+            excluded |= set(left)
+        else:
+            score -= math.log10(256 - len(excluded))
+    return score
+
+
+@pytest.mark.parametrize("common", [scoring.COMMON, 40])
+def test_scores_follow_every_count_and_the_order_of_words(spark, monkeypatch, common):
+    """However few strings are sent to all tasks, and however large the other language is."""
+    monkeypatch.setattr(scoring, "COMMON", common)
+    rare = ["the cat sat on the mat", "the mat sat", "ça va"]
+    rows = [(i, t, "rare", True) for i, t in enumerate(rare)] + [(10 + i, words(i, 5_000), "large", True) for i in range(100)]
+    rows += [(200, "The cat sat", "rare", False), (201, "sat cat the", "rare", False), (202, None, "rare", False), (203, "ab", "new", False)]
+    got = {r.row.id: r.score for r in scoring.score_texts(spark.createDataFrame(rows, "id int, text string, lang string, t boolean"), "t").collect()}
+    for i, text, language, _ in rows:
+        if language != "large":
+            assert got[i] == pytest.approx(byte_model_score(text or "", rare if language == "rare" else [])), text
+    assert got[200] > got[201]
 
 
 def test_cutoff_respects_the_binomial_bound():

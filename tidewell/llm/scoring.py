@@ -1,19 +1,17 @@
-"""Language-model scores: prediction by partial matching over the bytes of words.
-
-The model is a trie of byte contexts. For every context of up to ``ORDER`` bytes, reaching
-back to the start of the word at most, it knows how often each byte followed in texts of the
-same language (any column can take that part). A byte takes
-its probability from the longest context in which it was seen; each shorter step costs the
-escape probability of the context left behind (distinct followers / (occurrences + distinct
-followers)), and bytes seen in a longer context are excluded below. A text's score is the
-log10 probability of its words, each with its end, and of the text's end.
-
-All counts cover all training texts. They are gathered per distinct word: the words' counts
-give the trie, the trie gives every distinct word its code length, and texts add up those of
-their words. Only two things are sent to all tasks, both bounded whatever the corpus:
-the contexts' followers that make up at least 1 / ``DETAIL`` of all bytes (rarer ones count
-as escapes), and the words that make up at least 1 / ``COMMON`` of all words. Less common
-words meet their texts in a join.
+"""Language-model scores: prediction by partial matching over the bytes of texts.
+
+The model is a trie of byte contexts. For every context of up to ``ORDER`` bytes, running across
+words from the start of the text, it knows how often each byte followed in texts of the same
+language (any column can take that part). A byte takes its probability from the longest context
+in which it was seen; each shorter step costs the escape probability of the context left behind
+(distinct followers / (occurrences + distinct followers)), and bytes seen in a longer context are
+excluded below. A text's score is the log10 probability of its bytes and of its end.
+
+All counts cover all training texts, and none is left out. They are gathered per distinct string
+of ``ORDER`` bytes and the next; each of these gets its code length once, in groups that share
+the last ``SHARED`` bytes of context and so have all longer contexts at hand. Texts add up the
+code lengths of their strings. The ``COMMON`` most frequent ones are sent to all tasks, the others
+meet their texts in a join. Words are counted, and meet their texts, in the same way.
 
 Letters A-Z are lower-cased. Missing text counts as empty; its only token is the end. Equal
 rows are scored alike and all returned. In a language without training texts, a missing one
@@ -23,7 +21,7 @@ included, every byte is equally likely.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,95 +30,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.store import keep
-from tidewell.llm.words import Texts, as_long, byte_codes, chunks, mix, prefix_hashes, range_hashes
+from tidewell.llm.words import Texts, as_long, byte_codes, chunks, prefix_hashes, range_hashes
 
 ORDER = 5
-DETAIL = 1 << 21
-COMMON = 1 << 18
-WORD_END, TEXT_END = b" ", b"\n"  # neither occurs inside a word
-END = b""  # the token that ends a text
+SHARED = 3
+COMMON = 1 << 21
+BUCKET = 1 << 18  # strings whose code lengths are found together, about
+HELD = 1 << 21  # strings that a task counts before it passes them on
+TEXT_END = 0xFF  # not a byte of UTF-8
 GROUPS = 1 << 12  # languages are told apart by so many codes
-_GROUP_BITS, _DEPTH_BITS = np.uint64(48), np.uint64(60)  # above the bytes of a context and its follower
-
-
-def _take(texts: Texts, at: np.ndarray) -> pa.Array:
-    """The words at these indexes, as bytes."""
-    data, start, end = texts.data.tobytes(), texts.start[at].tolist(), texts.end[at].tolist()
-    return pa.array([data[a:b] for a, b in zip(start, end)], pa.binary())
-
-
-def _keys(hashes: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """What a word of a language is known by; hash 0 stands for the end of a text."""
-    return as_long(mix(hashes + group.astype(np.uint64)))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
-        texts = Texts(batch.column("text"), lower=True)
-        trained = batch.column("trained").to_numpy(zero_copy_only=False).astype(np.int64)
-        group = batch.column("group").to_numpy()
-        names = ["token", "group", "hash", "n", "known"]
-        hashes, first, same, n = np.unique(_keys(texts.word_hashes(), np.repeat(group, texts.n_words)),
-                                           return_index=True, return_inverse=True, return_counts=True)
-        known = np.bincount(same, np.repeat(trained, texts.n_words), len(n)).astype(np.int64)
-        yield pa.record_batch([_take(texts, first), pa.array(np.repeat(group, texts.n_words)[first]), pa.array(hashes),
-                               pa.array(n), pa.array(known)], names)
-        ends, same, n = np.unique(group, return_inverse=True, return_counts=True)
-        known = np.bincount(same, trained, len(n)).astype(np.int64)
-        yield pa.record_batch([pa.array([END] * len(n)), pa.array(ends), pa.array(_keys(np.zeros(len(n), np.uint64), ends)),
-                               pa.array(n), pa.array(known)], names)
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """(token, known, groups): occurrences of every word in the trained texts; and for each language
-    its code, the word's key there, and its occurrences in all its texts and in the trained ones."""
-    return (texts.mapInArrow(_count_words, "token binary, group int, hash long, n long, known long")
-            .groupBy("token", "group", "hash").agg(F.sum("n").alias("n"), F.sum("known").alias("known"))
-            .groupBy("token").agg(F.sum("known").alias("known"),
-                                  F.collect_list(F.struct("group", "hash", "n", "known")).alias("groups")))
-
-
-def _positions(tokens: pa.Array, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte to predict in these words: which word, how many bytes of context there
-    are (up to ORDER), and language, context and byte packed into one number, the byte lowest."""
-    words = [x + WORD_END if x else TEXT_END for x in tokens.to_pylist()]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    packed = data | group.astype(np.uint64)[word] << _GROUP_BITS
+_GROUP_BITS, _TRAINED = np.uint64(48), np.uint64(1 << 60)  # above the bytes of a context and its follower
+
+
+def byte_strings(texts: Texts, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte and end of these texts: which text, and language, ``ORDER`` bytes of context
+    and the byte packed into one number, the byte lowest. A text starts after ends."""
+    lengths = np.diff(texts.offsets)
+    text = np.repeat(np.arange(len(lengths)), lengths + 1)
+    data = np.full(len(text), TEXT_END, np.uint64)
+    data[np.arange(len(texts.data)) + np.repeat(np.arange(len(lengths)), lengths)] = texts.data
+    place = np.arange(len(data)) - (texts.offsets[:-1] + np.arange(len(lengths)))[text]
+    packed = data | group.astype(np.uint64)[text] << _GROUP_BITS
     for k in range(1, ORDER + 1):
-        back = np.zeros(len(data), np.uint64)
-        back[k:] = data[:-k] if k < len(data) else data[:0]
-        back[place == k - 1] = ord(WORD_END)  # a word starts after an end
-        back[place < k - 1] = 0
+        back = np.full(len(data), TEXT_END, np.uint64)
+        back[k:] = data[:-k]
+        back[place < k] = TEXT_END
         packed |= back << np.uint64(8 * k)
-    return word, np.minimum(place + 1, ORDER), packed
+    return text, packed
+
+
+def _mask(order: int) -> int:
+    return (1 << 8 * (order + 1)) - 1 | GROUPS - 1 << 48
 
 
 def _cut(packed: np.ndarray, order: int) -> np.ndarray:
     """Language, the last ``order`` bytes of context, and the byte."""
-    return packed & np.uint64((1 << 8 * (order + 1)) - 1 | GROUPS - 1 << 48)
+    return packed & np.uint64(_mask(order))
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "token"):
-        word, depth, packed = _positions(batch.column("token"), batch.column("group").to_numpy())
-        n = batch.column("known").to_numpy()[word]
-        for order in range(ORDER + 1):
-            deep = depth >= order
-            keys, same = np.unique(_cut(packed[deep], order), return_inverse=True)
-            yield pa.record_batch([pa.array(np.full(len(keys), order, np.int32)), pa.array(as_long(keys)),
-                                   pa.array(np.bincount(same, n[deep], len(keys)).astype(np.int64))], ["depth", "key", "n"])
+def _add(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with the sums of their numbers."""
+    if not len(keys):
+        return keys, n
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(n[order], first)
+
+
+def _counter(strings: Callable[[Texts, np.ndarray], tuple[np.ndarray, np.ndarray]], lower: bool):
+    """Counts packed strings in batches (text, group, trained)."""
+    def rows(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        known = np.where(keys & _TRAINED, n, 0)
+        return pa.record_batch([pa.array(as_long(keys & ~_TRAINED)), pa.array(n), pa.array(known)], ["key", "n", "known"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chunks(batches):
+            text, keys = strings(Texts(batch.column("text"), lower), batch.column("group").to_numpy())
+            trained = batch.column("trained").to_numpy(zero_copy_only=False)
+            held.append(np.unique(keys | np.where(trained, _TRAINED, np.uint64(0))[text], return_counts=True))
+            size += len(held[-1][0])
+            if size > HELD:
+                held = [_add(*map(np.concatenate, zip(*held)))]
+                size = len(held[0][0])
+                if size > HELD // 2:
+                    yield rows(*held[0])
+                    held, size = [], 0
+        if held:
+            yield rows(*_add(*map(np.concatenate, zip(*held))))
+    return count
+
+
+def _count(texts: DataFrame, strings: Callable, lower: bool, name: str) -> DataFrame:
+    """(key, n, known): occurrences of every string in all texts, and in the trained ones."""
+    return keep(texts.select("text", "group", "trained").mapInArrow(_counter(strings, lower), "key long, n long, known long")
+                .groupBy("key").agg(F.sum("n").alias("n"), F.sum("known").alias("known")), name)
+
+
+def word_keys(texts: Texts, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every word and end of these texts: which text, and what the word is known by; 0 is the end."""
+    n = len(texts.n_words)
+    keys = np.concatenate([texts.word_hashes() & ~_TRAINED, np.zeros(n, np.uint64)])
+    return np.concatenate([np.repeat(np.arange(n), texts.n_words), np.arange(n)]), keys
 
 
 @dataclass
 class Level:
     """Contexts of one length, sorted, and their followers.
 
-    total, kinds: occurrences and distinct followers; rare: occurrences of followers that the
-    model leaves out; own: followers it has; below: occurrences of those after the context that
-    is one byte shorter.
+    total, kinds: occurrences and distinct followers; below: occurrences of these followers after
+    the context that is one byte shorter.
     """
 
     followers: np.ndarray
@@ -128,8 +128,6 @@ class Level:
     contexts: np.ndarray
     total: np.ndarray
     kinds: np.ndarray
-    rare: np.ndarray
-    own: np.ndarray
     below: np.ndarray
 
 
@@ -141,51 +139,34 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, sorted_keys[at] == keys
 
 
-def context_trie(words: DataFrame) -> list[Level]:
-    """The levels of the trie, from no context to ``ORDER`` bytes, out of words with ``known`` counts."""
-    counts = keep(words.where("known > 0").select("token", "group", "known").mapInArrow(_count_contexts, "depth int, key long, n long")
-                  .groupBy("depth", "key").agg(F.sum("n").alias("n")), "contexts")
-    least = max(1, -(-(counts.where("depth = 0").agg(F.sum("n")).first()[0] or 0) // DETAIL))
-    followers = counts.where(F.col("n") >= least).toPandas()
-    contexts = (counts.groupBy("depth", F.shiftrightunsigned("key", 8).alias("key"))
-                .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"), F.max("n").alias("most"))
-                .where(F.col("most") >= least).drop("most").toPandas())
-    levels: list[Level] = []
-    for depth in range(ORDER + 1):
-        f = followers[followers.depth == depth]
-        c = contexts[contexts.depth == depth]
-        keys, n = f.key.to_numpy().view(np.uint64), f.n.to_numpy()
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        names = c.key.to_numpy().view(np.uint64)
-        order = np.argsort(names)
-        names, total, kinds = names[order], c.total.to_numpy()[order], c.kinds.to_numpy()[order]
-        at = _find(names, keys >> np.uint64(8))[0]
+def with_levels(levels: list[Level], packed: np.ndarray, n: np.ndarray, order: int) -> list[Level]:
+    """The trie with its levels up to ``order``, out of strings and their occurrences in training."""
+    levels = list(levels)
+    for depth in range(len(levels), order + 1):
+        keys, counts = _add(_cut(packed, depth), n)
+        contexts, at, kinds = np.unique(keys >> np.uint64(8), return_inverse=True, return_counts=True)
         shorter = levels[-1].counts[_find(levels[-1].followers, _cut(keys, depth - 1))[0]] if depth and len(keys) else np.zeros(len(keys))
-        levels.append(Level(keys, n, names, total, kinds, total - np.bincount(at, n, len(names)),
-                            np.bincount(at, minlength=len(names)), np.bincount(at, shorter, len(names))))
+        levels.append(Level(keys, counts, contexts, np.bincount(at, counts, len(contexts)), kinds, np.bincount(at, shorter, len(contexts))))
     return levels
 
 
-def log_probabilities(levels: list[Level], depth: np.ndarray, packed: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte after its context (see ``_positions``)."""
+def log_probabilities(levels: list[Level], packed: np.ndarray) -> np.ndarray:
+    """log10 probability of each byte after its context (see ``byte_strings``)."""
     score = np.zeros(len(packed))
     left = np.arange(len(packed))  # not found yet
     gone_n, gone_kinds = np.zeros(len(packed)), np.zeros(len(packed))  # excluded at the next level
     for order in range(len(levels) - 1, -1, -1):
         level = levels[order]
-        now = left[depth[left] >= order]
-        keys = _cut(packed[now], order)
+        keys = _cut(packed[left], order)
         context, there = _find(level.contexts, keys >> np.uint64(8))
-        now, keys, context = now[there], keys[there], context[there]
+        now, keys, context = left[there], keys[there], context[there]
         kinds = level.kinds[context] - gone_kinds[now]
         whole = level.total[context] - gone_n[now] + kinds
         at, seen = _find(level.followers, keys)
         score[now[seen]] += np.log10(level.counts[at[seen]] / whole[seen])
         missed = ~seen & (whole > 0)
-        score[now[missed]] += np.log10((kinds + level.rare[context])[missed] / whole[missed])
-        gone_n[left] = gone_kinds[left] = 0
-        gone_n[now], gone_kinds[now] = level.below[context], level.own[context]
+        score[now[missed]] += np.log10(kinds[missed] / whole[missed])
+        gone_n[now], gone_kinds[now] = level.below[context], level.kinds[context]
         found = np.zeros(len(packed), bool)
         found[now[seen]] = True
         left = left[~found[left]]
@@ -193,23 +174,88 @@ def log_probabilities(levels: list[Level], depth: np.ndarray, packed: np.ndarray
     return score
 
 
-def word_scores(levels: list[Level], tokens: pa.Array, group: np.ndarray) -> np.ndarray:
-    """log10 probability of every word with its end."""
-    word, depth, packed = _positions(tokens, group)
-    different, same = np.unique(packed | depth.astype(np.uint64) << _DEPTH_BITS, return_inverse=True)
-    each = log_probabilities(levels, (different >> _DEPTH_BITS).astype(np.int64), different & np.uint64((1 << 60) - 1))
-    return np.bincount(word, each[same], len(tokens))
-
-
-def _score_words(words: DataFrame, levels: list[Level]) -> DataFrame:
-    sent = words.sparkSession.sparkContext.broadcast(levels)
+def string_scores(texts: DataFrame, lower: bool = True) -> DataFrame:
+    """(key, n, score): log10 probability of every byte string in rows (text, group, trained), under
+    a model of the trained rows of its group, and its occurrences in all rows."""
+    counts = _count(texts, byte_strings, lower, "contexts")
+    # The strings of SHARED bytes that languages have: few, whatever the corpus.
+    short = (counts.where("known > 0").groupBy(F.col("key").bitwiseAND(F.lit(_mask(SHARED - 1))).alias("key"))
+             .agg(F.sum("known").alias("known")).toPandas())
+    sent = texts.sparkSession.sparkContext.broadcast(
+        with_levels([], short["key"].to_numpy(np.int64).view(np.uint64), short["known"].to_numpy(np.int64), SHARED - 1))
+
+    def score(table: pa.Table) -> pa.Table:
+        keys, known = table.column("key").to_numpy().view(np.uint64), table.column("known").to_numpy()
+        levels = with_levels(sent.value, keys[known > 0], known[known > 0], ORDER)
+        return pa.table({"key": table.column("key"), "n": table.column("n"), "score": log_probabilities(levels, keys)})
+
+    context = F.xxhash64(F.col("key").bitwiseAND(F.lit(_mask(SHARED) - 255)))
+    buckets = max(256, counts.count() // BUCKET)
+    return keep(counts.groupBy(F.pmod(context, F.lit(buckets)).alias("bucket")).applyInArrow(score, "key long, n long, score double"),
+                "code-lengths")
+
+
+def _most_common(table: DataFrame) -> dict[str, np.ndarray]:
+    """The rows (key, n, ...) with the highest n, ``COMMON`` at most, sorted by key."""
+    sizes = table.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().orderBy(F.desc("size")).collect()  # 64 rows at most
+    total, least = 0, 64
+    for r in sizes:
+        total += r["count"]
+        if total > COMMON:
+            break
+        least = r["size"]
+    rows = table.where(F.floor(F.log2("n")) >= least).drop("n").toArrow()
+    order = np.argsort(rows.column("key").to_numpy())
+    return {c: rows.column(c).to_numpy()[order] for c in rows.column_names}
+
+
+def add_up(texts: DataFrame, tables: list[tuple[Callable, DataFrame]], lower: bool = True) -> DataFrame:
+    """Every row (row, text, group) with n_tokens and the sums of its strings' values.
+
+    tables: how to get a text's strings, and their values (key, n, and columns to sum).
+    """
+    values = [c for _, table in tables for c in table.columns if c not in ("key", "n")]
+    sent = texts.sparkSession.sparkContext.broadcast([_most_common(t) for _, t in tables])
+    ways = [strings for strings, _ in tables]
+    kind = texts.schema["row"].dataType.simpleString()
+    names = ["row", "code", "kind", "key", "times", "n_tokens", *values]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "token"):
-            scores = pa.array(word_scores(sent.value, batch.column("token"), batch.column("group").to_numpy()))
-            yield pa.record_batch([*(batch.column(c) for c in ("hash", "n", "everywhere")), scores], ["hash", "n", "known", "score"])
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per text one row for its common strings together, and one for each other string."""
+        for batch in chunks(batches):
+            texts, group = Texts(batch.column("text"), lower), batch.column("group").to_numpy()
+            n_texts = len(texts.n_words)
+            code = as_long(range_hashes(prefix_hashes(byte_codes(texts.data)), texts.offsets[:-1], texts.offsets[1:]))
+            sums = {c: np.zeros(n_texts) for c in values}
+            for way, (strings, common) in enumerate(zip(ways, sent.value)):
+                text, keys = strings(texts, group)
+                different, same = np.unique(as_long(keys), return_inverse=True)
+                at, there = _find(common["key"], different)
+                for c in common.keys() - {"key"} if there.any() else ():
+                    sums[c] += np.bincount(text, np.where(there, common[c][at], 0)[same], n_texts)
+                rare = ~there[same]
+                of, which = text[rare], same[rare]
+                pairs, times = np.unique(of * len(different) + which, return_counts=True)
+                of, which = np.divmod(pairs, max(len(different), 1))
+                none = pa.nulls(len(pairs))
+                yield pa.record_batch(
+                    [batch.column("row").take(pa.array(of)), pa.array(code[of]), pa.array(np.full(len(of), way, np.int32)),
+                     pa.array(different[which]), pa.array(times), none.cast(pa.int64()), *[none.cast(pa.float64()) for _ in values]], names)
+            yield pa.record_batch(
+                [batch.column("row"), pa.array(code), pa.array(np.full(n_texts, -1, np.int32)), pa.array(code), pa.array(np.zeros(n_texts, np.int64)),
+                 pa.array(texts.n_words + 1), *[pa.array(sums[c]) for c in values]], names)
 
-    return words.select("token", "group", "hash", "n", "everywhere").mapInArrow(score, "hash long, n long, known long, score double")
+    parts = texts.select("row", "text", "group").mapInArrow(
+        add, f"row {kind}, code long, kind int, key long, times long, n_tokens long, " + ", ".join(f"{c} double" for c in values))
+    known = None
+    for way, (_, table) in enumerate(tables):
+        table = table.select(F.lit(way).alias("kind"), "key", *[F.col(c).alias(f"one_{c}") for c in values if c in table.columns])
+        known = table if known is None else known.unionByName(table, allowMissingColumns=True)
+    sums = parts.join(known, ["kind", "key"], "left").groupBy("row", "code").agg(
+        F.count("n_tokens").alias("copies"), F.sum("n_tokens").alias("n_tokens"),
+        *[F.sum(F.coalesce(c, F.col("times") * F.col(f"one_{c}"), F.lit(0.0))).alias(c) for c in values])
+    return sums.select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("n_tokens", *values)],
+                       F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop("col")
 
 
 def score_texts(docs: DataFrame, trained: str, text: str = "text", language: str = "lang") -> DataFrame:
@@ -221,57 +267,15 @@ def score_texts(docs: DataFrame, trained: str, text: str = "text", language: str
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     texts = docs.select(others.alias("row"), F.col(text).alias("text"), F.coalesce(F.expr(trained), F.lit(False)).alias("trained"),
                         F.pmod(F.xxhash64(F.col(language)), F.lit(GROUPS)).cast("int").alias("group"))
-    counts = keep(count_words(texts.select("text", "trained", "group")), "word-counts")
-    total, size = counts.agg(F.sum("known"), F.count_if(F.col("known") > 0)).first()
-    words = counts.select("token", F.col("known").alias("everywhere"), F.inline("groups"))
-    every = words.agg(F.sum("n")).first()[0]
-    total, size, every = total or 0, size or 0, every or 0
-    scored = keep(_score_words(words, context_trie(words)), "word-scores")
+    words = _count(texts, word_keys, True, "word-counts")
+    total, size = words.agg(F.sum("known"), F.count_if(F.col("known") > 0)).first()
+    total, size = total or 0, size or 0
     base = -math.log10(total + size + 1)
-    common = scored.where(F.col("n") >= max(1, every / COMMON)).toPandas().sort_values("hash")
-    table = {"hash": common["hash"].to_numpy(), "known": common["known"].to_numpy(), "score": common["score"].to_numpy()}
-    sent = docs.sparkSession.sparkContext.broadcast(table)
-    kind = texts.schema["row"].dataType.simpleString()
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text one row for its end and its common words together, and one for each other word."""
-        names = ["row", "code", "hash", "times", "n_tokens", "n_known", "base", "score"]
-        for batch in chunks(batches):
-            texts = Texts(batch.column("text"), lower=True)
-            n_texts, group = len(texts.n_words), batch.column("group").to_numpy()
-            hashes = _keys(texts.word_hashes(), np.repeat(group, texts.n_words))
-            ends = _keys(np.zeros(n_texts, np.uint64), group)
-            text = np.repeat(np.arange(n_texts), texts.n_words)
-            code = as_long(range_hashes(prefix_hashes(byte_codes(texts.data)), texts.offsets[:-1], texts.offsets[1:]))
-            at, there = _find(sent.value["hash"], np.concatenate([hashes, ends]))
-            of = np.concatenate([text, np.arange(n_texts)])[there]
-            known, score = sent.value["known"][at[there]], sent.value["score"][at[there]]
-            sums = [np.bincount(of, w, n_texts) for w in (known > 0, np.log10(known + 1), score)]
-            yield pa.record_batch(
-                [batch.column("row"), pa.array(code), pa.array(code), pa.array(np.zeros(n_texts, np.int64)),
-                 pa.array(texts.n_words + 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names)
-            of, rare = np.concatenate([text, np.arange(n_texts)])[~there], np.concatenate([hashes, ends])[~there]
-            order = np.lexsort((rare, of))
-            of, rare = of[order], rare[order]
-            new = np.flatnonzero(np.concatenate([[True], (of[1:] != of[:-1]) | (rare[1:] != rare[:-1])])[:len(of)])
-            times, of, none = np.diff(np.append(new, len(of))), of[new], pa.nulls(len(new))
-            yield pa.record_batch(
-                [batch.column("row").take(pa.array(of)), pa.array(code[of]), pa.array(rare[new]), pa.array(times),
-                 none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.float64()), none.cast(pa.float64())], names)
-
-    parts = texts.select("row", "text", "group").mapInArrow(
-        add_up, f"row {kind}, code long, hash long, times long, n_tokens long, n_known long, base double, score double")
-    rare = scored.select("hash", F.col("known").alias("word_known"), F.col("score").alias("word_score"))
-    sums = (parts.join(rare, "hash", "left").groupBy("row", "code").agg(
-        F.count("n_tokens").alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.coalesce("n_known", F.when(F.col("word_known") > 0, F.col("times")), F.lit(0))).alias("n_known"),
-        F.sum(F.coalesce("base", F.col("times") * F.log10(F.col("word_known") + 1), F.lit(0.0))).alias("base"),
-        F.sum(F.coalesce("score", F.col("times") * F.col("word_score"), F.lit(0.0))).alias("score")))
-    each = sums.select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("n_tokens", "n_known", "base", "score")],
-                       F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return each.select("row", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
-                       F.lit(total).cast("long").alias("train_tokens"),
-                       (F.col("base") + F.col("n_tokens") * base).alias("base_score"), "score")
+    of_words = words.select("key", "n", (F.col("known") > 0).cast("double").alias("n_known"),
+                            F.log10(F.col("known") + 1).alias("base"))
+    return add_up(texts, [(word_keys, of_words), (byte_strings, string_scores(texts))]).select(
+        "row", F.col("n_tokens").cast("long"), F.round("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("n_tokens") * base).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

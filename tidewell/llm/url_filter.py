@@ -13,16 +13,15 @@ URL when the rules fit none or all to one side. Repeated URLs count as often as
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.scoring import Level, context_trie, word_scores
-from tidewell.llm.words import chunks
+from tidewell.llm.scoring import add_up, byte_strings, string_scores
+from tidewell.llm.store import keep
 
 ALLOW, BLOCK = "allow", "block"
 RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
@@ -46,24 +45,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _differences(levels: list[Level], column: pa.Array) -> np.ndarray:
-    """Per character, how much likelier each URL is as an allowed one (log10)."""
-    scores = [word_scores(levels, column, np.full(len(column), GROUPS[v], np.int32)) for v in (ALLOW, BLOCK)]
-    lengths = np.array([len(u) + 1 for u in column.to_pylist()])
-    return (scores[0] - scores[1]) / lengths
-
-
-def compare_likelihoods(urls: DataFrame, levels: list[Level]) -> DataFrame:
-    """Add ``difference`` to rows (row, token)."""
-    sent = urls.sparkSession.sparkContext.broadcast(levels)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "token"):
-            yield pa.record_batch([batch.column("row"), pa.array(_differences(sent.value, batch.column("token")))],
-                                  ["row", "difference"])
-
-    kind = urls.schema["row"].dataType.simpleString()
-    return urls.select("row", "token").mapInArrow(compare, f"row {kind}, difference double")
+def compare_likelihoods(urls: DataFrame) -> DataFrame:
+    """Rows (row, text, trained) with ``difference``: per character, how much likelier each URL is as an
+    allowed one (log10). trained: the verdict that the URL is an example of, or null."""
+    groups = F.explode(F.array(*[F.struct(F.lit(g).alias("group"), F.lit(v).alias("verdict")) for v, g in GROUPS.items()]))
+    both = urls.select("text", "trained", groups.alias("as")).select(
+        "text", "as.group", F.coalesce(F.col("trained") == F.col("as.verdict"), F.lit(False)).alias("trained"))
+    sign = F.when(F.shiftright("key", 48) == GROUPS[ALLOW], 1).otherwise(-1)
+    table = keep(string_scores(both, lower=False).groupBy(F.col("key").bitwiseAND(F.lit((1 << 48) - 1)).alias("key"))
+                 .agg(F.max("n").alias("n"), F.sum(sign * F.col("score")).alias("difference")), "url-strings")
+    rows = urls.select(F.struct("row", F.octet_length("text").alias("length")).alias("row"), "text", F.lit(0).alias("group"))
+    return add_up(rows, [(byte_strings, table)], lower=False).select(
+        "row.row", (F.col("difference") / (F.col("row.length") + 1)).alias("difference"))
 
 
 def best_cutoff(differences: DataFrame) -> float | None:
@@ -85,14 +78,11 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, st
     split = pages.select(F.struct("*").alias("row"), F.translate(url_part(F.col(url), 1), ascii_uppercase, ascii_lowercase).alias("host"),
                          url_part(F.col(url), 2).alias("path"))
     judged = split.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    text = F.concat("host", "path").cast("binary").alias("token")
-    ruled = judged.where("match is not null").select(text, F.col("match.verdict").alias("verdict"))
-    tested = F.pmod(F.xxhash64("token"), F.lit(HELD_OUT)) == 0
-    seen = ruled.groupBy("token", "verdict").agg(F.count(F.lit(1)).alias("known"))
-    group = F.when(F.col("verdict") == ALLOW, GROUPS[ALLOW]).otherwise(GROUPS[BLOCK]).cast("int").alias("group")
-    levels = context_trie(seen.where(~tested).select("token", group, "known"))
-    cutoff = best_cutoff(compare_likelihoods(ruled.where(tested).select(F.struct("verdict").alias("row"), "token"), levels))
-    scored = compare_likelihoods(judged.select(F.struct("*").alias("row"), text), levels)
+    text = F.concat("host", "path")
+    tested = F.pmod(F.xxhash64(text), F.lit(HELD_OUT)) == 0
+    scored = keep(compare_likelihoods(judged.select(
+        F.struct("*", tested.alias("tested")).alias("row"), text.alias("text"), F.when(~tested, F.col("match.verdict")).alias("trained"))), "url-scores")
+    cutoff = best_cutoff(scored.where("row.tested and row.match is not null").select(F.struct("row.match.verdict").alias("row"), "difference"))
     unruled = (F.when((F.concat("row.host", "row.path") != "") & (F.col("difference") < cutoff), BLOCK).otherwise(ALLOW)
                if cutoff is not None else F.lit(ALLOW))
     return scored.select("row.row", "row.host", "row.path", F.col("row.match.rule").alias("rule"), "difference",
