@@ -209,6 +209,19 @@ def test_surrogates_keep_form_and_identity(spark, docs):
     assert len(drawn) == 81
 
 
+def test_names_are_replaced_without_a_form_of_address_too():
+    text = ("Weber was late. Mrs Anna Weber's train stood. Anna called; WEBER-Klein and Weber’s son waited. "
+            "Anna.Weber@example.org, webers weave.")  # made up
+    new = surrogates.replace_entities(text, b"key")
+    surname, given = new.split()[0], new.split()[4]
+    assert surname != "Weber" and given != "Anna"
+    mail = new.split()[-3]
+    assert mail.endswith(".org,") and "Weber" not in mail and "example" not in mail
+    assert new == (f"{surname} was late. Mrs {given} {surname}'s train stood. {given} called; {surname.upper()}-Klein and "
+                   f"{surname}’s son waited. {mail} webers weave.")
+    assert "Weber" not in surrogates.replace_entities("Herr Dr. Weber kam. Weber ging.", b"key")  # made up
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, nothing):
     item = words(3, 60).split()
     benchmark = spark.createDataFrame([(7, " ".join(item[30:] + item[:30])), (8, words(99, 60)), (9, None)], "item_id long, text string")

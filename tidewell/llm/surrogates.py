@@ -1,10 +1,11 @@
 """Replace personal data by surrogates of the same kind.
 
 Found are e-mail addresses, IPv4 addresses, card, account and phone numbers, long hexadecimal
-secrets, and names of people after a form of address. Each gets a surrogate drawn with a secret
-key: letters become letters of the same script and case, vowels stay vowels, digits become
-digits, separators stay. Card numbers keep a valid check digit, addresses keep octets in range
-and domains their ending. Given names become given names of the same gender and script.
+secrets, and names of people: those after a form of address, and wherever else the same text
+has them. Each gets a surrogate drawn with a secret key: letters become letters of the same
+script and case, vowels stay vowels, digits become digits, separators stay. Card numbers keep a
+valid check digit, addresses keep octets in range and domains their ending. Given names become
+given names of the same gender and script.
 
 The same entity has the same surrogate everywhere, also when written with other separators or
 case. Different entities have different ones: surrogates of the whole corpus are compared with
@@ -62,16 +63,36 @@ ENTITY = re.compile(
     r"|(?P<card>(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]?\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b|\b\d{3}-\d{3}-\d{4}\b)"
     r"|(?P<ssn>\b\d{3}-\d{2}-\d{4}\b)")
-PERSON = re.compile(rf"\b(?:{'|'.join(sorted(_TITLE, key=len, reverse=True))})\b\.? (?P<name>{_NAME}(?: {_NAME})?)")
+_ADDRESS = rf"\b(?:{'|'.join(sorted(_TITLE, key=len, reverse=True))})\b\.? "
+PERSON = re.compile(rf"(?:{_ADDRESS})+(?P<name>{_NAME}(?: {_NAME})?)")
 _SIGN = re.compile(r"\d{2}|@")
+_WORD, _PART = re.compile(_NAME), re.compile(r"[^\W\d_]+")
+
+
+def _without_s(word: str) -> str:
+    """A name without the ending of its possessive form."""
+    return word[:-2] if word[-2:] in ("'s", "’s") else word
+
+
+def _mentions(text: str, names: dict[str, str]) -> Iterator[tuple[int, int, str]]:
+    """Where else the text has these names (lower case, with their kinds), alone or in a compound."""
+    for m in _WORD.finditer(text):
+        whole = _without_s(m[0])
+        parts = [(m.start(), whole)] if whole.lower() in names else [(p.start(), p[0]) for p in _PART.finditer(text, m.start(), m.end())]
+        for at, word in parts:
+            if word[0].isupper() and word.lower() in names:
+                yield at, at + len(word), names[word.lower()]
 
 
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, what the entity is known by) of everything to replace, in order.
 
-    A name is found word by word, so that a surname alone matches the full name.
+    A name is found word by word, so that a surname alone matches the full name, with a form of
+    address or without.
     """
     found = [(m.start(), m.end(), m.lastgroup) for m in ENTITY.finditer(text)] if _SIGN.search(text) else []
+    names: dict[str, str] = {}
+    titled = set()
     for m in PERSON.finditer(text):
         title = _TITLE[re.match(r"\w+", m[0])[0]]
         at = m.start("name")
@@ -80,10 +101,16 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 break
             given = _GENDER.get(word, "")
             kind = f"given {given}" if given and given[0] in (title or given[0]) and at + len(word) < m.end("name") else "name"
-            found.append((at, at + len(word), kind))
+            name = _without_s(word)
+            found.append((at, at + len(name), kind))
+            titled.add(at)
+            if len(name) > 1:  # an initial alone names nobody
+                names.setdefault(name.lower(), kind)
             at += len(word) + 1
+    if names:
+        found += [x for x in _mentions(text, names) if x[0] not in titled]
     out, last = [], 0
-    for start, end, kind in sorted(found):
+    for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):  # an address that starts with a name is one entity
         if start >= last:
             value = text[start:end].lower()
             out.append((start, end, kind, value if kind in ("email", "ip") else "".join(filter(str.isalnum, value))))
