@@ -222,6 +222,11 @@ def test_names_are_replaced_without_a_form_of_address_too():
     assert "Weber" not in surrogates.replace_entities("Herr Dr. Weber kam. Weber ging.", b"key")  # made up
 
 
+def test_entities_without_adjacent_digits_are_found():
+    for text in ("8.8.8.8", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1"):  # made up
+        assert surrogates.replace_entities(f"see {text} there", b"key") != f"see {text} there"
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, nothing):
     item = words(3, 60).split()
     benchmark = spark.createDataFrame([(7, " ".join(item[30:] + item[:30])), (8, words(99, 60)), (9, None)], "item_id long, text string")

@@ -65,7 +65,7 @@ ENTITY = re.compile(
     r"|(?P<ssn>\b\d{3}-\d{2}-\d{4}\b)")
 _ADDRESS = rf"\b(?:{'|'.join(sorted(_TITLE, key=len, reverse=True))})\b\.? "
 PERSON = re.compile(rf"(?:{_ADDRESS})+(?P<name>{_NAME}(?: {_NAME})?)")
-_SIGN = re.compile(r"\d{2}|@")
+_SIGN = re.compile(r"[\d@]")
 _WORD, _PART = re.compile(_NAME), re.compile(r"[^\W\d_]+")
 
 
