@@ -69,10 +69,10 @@ def test_ferry_components_and_triangles(ferries):
         10: 10, 20: 10, 30: 10, 40: 10, 50: 10, 60: 60, 70: 60, 80: 80}
 
 
-def test_overlapping_sets_give_zero_hops(social):
-    a = social.vertices.where("id IN (1, 2)")
-    b = social.vertices.where("id IN (2, 3)")
-    assert [r.path for r in G.shortest_paths_between(G.routes(social.edges), a, b, 10).collect()] == [[2]]
+def test_overlapping_sets_give_zero_hops(ferries):
+    a = ferries.vertices.where("id IN (10, 20)")
+    b = ferries.vertices.where("id IN (20, 30)")
+    assert [r.path for r in G.shortest_paths_between(G.routes(ferries.edges), a, b, 10).collect()] == [[20]]
 
 
 def test_long_chain_components_converge(spark):

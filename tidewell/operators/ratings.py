@@ -43,14 +43,16 @@ def rated_items_by_count(ratings: DataFrame, movies: DataFrame, most_first: bool
     order = [F.col("num_ratings").desc() if most_first else F.col("num_ratings").asc(), F.col("movie_id").asc()]
     # Titles join while the counts are still partitioned by movie_id; numbering comes last.
     titled = attach_titles(counts, movies)
-    return global_position(titled, order, "rank").select("rank", "movie_id", "title", "num_ratings")
+    return global_position(titled, order, "rank").select(
+        F.col("rank").cast("int"), "movie_id", "title", "num_ratings")
 
 
 def rated_items_by_mean(ratings: DataFrame, best_first: bool = True) -> DataFrame:
     """Every rated movie ranked by mean rating (ties by movie id)."""
     stats = item_rating_stats(ratings)
     order = [F.col("avg_rating").desc() if best_first else F.col("avg_rating").asc(), F.col("movie_id").asc()]
-    return global_position(stats, order, "rank").select("rank", "movie_id", "avg_rating", "num_ratings")
+    return global_position(stats, order, "rank").select(
+        F.col("rank").cast("int"), "movie_id", "avg_rating", "num_ratings")
 
 
 def top_rated_titles(ratings: DataFrame, movies: DataFrame, k: int = 10,
@@ -100,7 +102,8 @@ def genre_item_ratings(movies: DataFrame, ratings: DataFrame, needle: str) -> Da
 def popular_tags(tags: DataFrame) -> DataFrame:
     """Tags exactly as stored, by number of uses (ties by tag in binary order)."""
     uses = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("uses"))
-    return global_position(uses, [F.col("uses").desc(), F.col("tag").asc()], "rank").select("tag", "uses", "rank")
+    return global_position(uses, [F.col("uses").desc(), F.col("tag").asc()], "rank").select(
+        "tag", "uses", F.col("rank").cast("int"))
 
 
 NO_GENRE = "(no genres listed)"
