@@ -1,6 +1,7 @@
 """Words of many texts at once, as numpy arrays inside Spark tasks.
 
-A word is a maximal run of bytes other than space and ``\\t \\n \\v \\f \\r``; texts are UTF-8.
+A word is a maximal run of bytes other than space and ``\\t \\n \\v \\f \\r``, unless a caller
+names other bytes that end words; texts are UTF-8.
 Texts are taken in chunks of bounded size, so memory follows the longest text, not the
 batch. Words and word windows are identified by 64-bit polynomial hashes that are the same
 in every task; within one text or one pair of texts a clash is practically excluded.
@@ -81,14 +82,14 @@ class Texts:
     byte range of each word; ``first``: index of each text's first word, and the word count.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, breaks: np.ndarray = _SPACE):
         raw = pc.fill_null(column, "").cast(pa.large_binary())
         offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
         body = raw.buffers()[2]
         data = np.frombuffer(body, np.uint8)[offsets[0]:offsets[-1]] if body is not None else np.zeros(0, np.uint8)
         self.data = _LOWER[data] if lower else data
         self.offsets = offsets - offsets[0]
-        inside = ~_SPACE[self.data]
+        inside = ~breaks[self.data]
         n = len(inside)
         before = np.zeros(n, bool)
         before[1:] = inside[:-1]
@@ -100,6 +101,13 @@ class Texts:
         self.end = np.flatnonzero(inside & ~after) + 1
         self.first = np.searchsorted(self.start, self.offsets)
         self.n_words = np.diff(self.first)
+        self._breaks = breaks
+
+    def words(self) -> pa.Array:
+        """All words, as bytes."""
+        offsets = np.concatenate([[0], np.cumsum(self.end - self.start)]).astype(np.int64)
+        letters = self.data[~self._breaks[self.data]]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.start), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
 
     def word_hashes(self) -> np.ndarray:
         return range_hashes(prefix_hashes(byte_codes(self.data)), self.start, self.end)
