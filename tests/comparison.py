@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["movies", "ratings", "tags", "plot_summaries", "movie_reviews", "news_feed", "listings",
-          "restaurants", "cell_puts", "keyed_writes", "flights", "cars"]
+          "restaurants", "cell_puts", "keyed_writes", "flights", "cars", "film_metadata", "character_metadata"]
 
 
 def data_dir(name: str) -> str:

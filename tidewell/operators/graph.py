@@ -8,6 +8,8 @@ cluster by vertex or edge keys:
 * connected components alternate large-star and small-star contraction
   (Kiveris et al., SoCC 2014), which needs O(log² n) rounds rather than one
   round per unit of diameter;
+* chains of shared groups (actors who share films) are searched over the two-sided
+  graph of members and groups, never over pairs of members;
 * PageRank joins ranks to per-edge transition weights and sums per destination;
 * triangles orient every edge from the lower-degree to the higher-degree end,
   so each vertex expands only its O(√m) out-neighbours (Suri and Vassilvitskii,
@@ -206,6 +208,31 @@ def hops_to_landmarks(route_pairs: DataFrame, landmarks: DataFrame, max_rounds:
     raise RoundLimitExceeded(f"landmark search did not finish in {max_rounds} rounds")
 
 
+def membership_chains(links: DataFrame, start: DataFrame, repin_every: int = 8) -> DataFrame:
+    """(member, distance, chain): the shortest chain of shared groups from ``start`` to every member.
+
+    ``links`` holds (member, group) rows; members of one group are neighbours. A group is entered
+    from one member of the last round only, so a group of very many members never pairs them up.
+    Neighbours of the last round are new unless they belong to it or to the round before: nothing
+    further back can be next to it. ``start`` has one ``member`` row; the number of rounds is not limited.
+    """
+    links = _pin(links.select("member", "group").distinct())
+    before = start.select("member").limit(0)
+    last = _pin(start.select("member", F.lit(0).alias("distance"), F.array("member").alias("chain")))
+    seen, rounds = last, 0
+    while not last.isEmpty():
+        rounds += 1
+        entered = last.join(links, "member").groupBy("group").agg(F.min("chain").alias("chain"))
+        found = (entered.join(links, "group").groupBy("member").agg(F.min("chain").alias("chain"))
+                 .join(last.select("member").union(before), "member", "left_anti"))
+        before = last.select("member")
+        last = _pin(found.select("member", F.lit(rounds).alias("distance"), F.concat("chain", F.array("member")).alias("chain")))
+        seen = seen.union(last)
+        if rounds % repin_every == 0:
+            seen = _pin(seen)
+    return seen
+
+
 # ------------------------------------------------------ connected components
 
 def _undirected_pairs(edges: DataFrame) -> DataFrame:

@@ -46,6 +46,14 @@ SCHEMAS: dict[str, str] = {
         "raratio double, carb_barrels double, no_of_speed double, length double, width double, "
         "weight double, automatic int"
     ),
+    "film_metadata": (
+        "movie_id bigint, film_key string, name string, release_date string, revenue bigint, runtime double, "
+        "languages string, countries string, genres string"
+    ),
+    "character_metadata": (
+        "role_id bigint, movie_id bigint, character_name string, actor_birth_date string, actor_gender string, "
+        "actor_height double, actor_name string, actor_age int, actor_id string"
+    ),
 }
 
 
