@@ -34,6 +34,7 @@ CASES = [
     (PK.keyed_secondary_lookup, PK.KEYED_SECONDARY_LOOKUP_SQL),
     (PK.ttl_live_rows, PK.TTL_LIVE_ROWS_SQL),
     (PK.ttl_remaining, PK.TTL_REMAINING_SQL),
+    (PK.season_standings, PK.SEASON_STANDINGS_SQL),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ CASES = [
     (P.doc_match_group, P.DOC_MATCH_GROUP_SQL),
     (P.doc_map_reduce_sum, P.DOC_MAP_REDUCE_SUM_SQL),
     (P.doc_map_reduce_count, P.DOC_MAP_REDUCE_COUNT_SQL),
+    (P.listing_regex_search, P.LISTING_REGEX_SEARCH_SQL),
+    (P.restaurant_grade_streaks, P.RESTAURANT_GRADE_STREAKS_SQL),
 ]
 
 
@@ -53,3 +57,24 @@ def test_any_element_counts_document_once(spark):
 def test_match_pushes_filter_to_scan(spark, sf001):
     plan = P.doc_find_equal(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(property_type), IsNotNull(bed_type), EqualTo(property_type,House)" in plan
+
+
+def test_regex_counts_elements_and_ignores_case(spark):
+    docs = spark.createDataFrame(
+        [("1", "Kitchenette", ["KITCHEN utensils", None, "kitchen, kitchen"], [("x",), (None,)]), ("2", None, None, None),
+         ("3", "ÜBER uns", [], []), ("4", None, ["a"], [("The BedBugs!",), None])],
+        "_id string, description string, amenities array<string>, reviews array<struct<comments:string>>")
+    assert sorted(map(tuple, D.regex_search(docs, P.LISTING_PATTERN).collect())) == [("1", False, 2, 0), ("4", False, 0, 1)]
+    assert [tuple(r) for r in D.regex_search(docs, "über").collect()] == [("3", True, 0, 0)]
+
+
+def test_streaks_follow_dates_then_places(spark):
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    rows = [("a", [(day(3), "A"), (day(1), "A"), (day(2), "B"), (day(3), "A"), None, (None, "B")]), ("b", []), ("c", None),
+            ("d", [(day(1), "A"), (day(2), "A"), (day(3), None)]), ("e", [(day(1), "a"), (day(1), "A")])]
+    docs = spark.createDataFrame([(i, "n", g) for i, g in rows],
+                                 "restaurant_id string, name string, grades array<struct<date:timestamp,grade:string>>")
+    got = {r.restaurant_id: tuple(r)[2:] for r in D.grade_streaks(docs).collect()}
+    assert got == {"a": (4, 2, 2), "b": (0, 0, 0), "c": (0, 0, 0), "d": (3, 2, 0), "e": (2, 1, 1)}

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import FeatureHasher, HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from tidewell.functions.hashing import feature_bucket
 from tidewell.operators import features as X
+from tidewell.operators import recommend as R
 from tidewell.plans import ml as P
 from comparison import assert_same, data_dir
 
@@ -178,3 +181,45 @@ def test_text_classifier_without_stop_words(spark, sf001):
     assert "StopWordsRemover" in stages
     scored = model.transform(reviews).select("prediction").collect()
     assert len(scored) == reviews.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_residuals_agree_with_the_summary(spark, folder):
+    base = data_dir(folder)
+    got = P.regression_residuals(spark, base).toPandas()
+    x, _, cars = _car_matrix(spark, base)
+    assert sorted(got.car_id) == sorted(cars.car_id)
+    assert np.allclose(got.residual, got.mpg - got.prediction)
+    for r in P.regression_summary(spark, base).collect():
+        mine = got[got.set == r.set]
+        assert len(mine) == r.rows and math.sqrt((mine.residual ** 2).mean()) == pytest.approx(r.rmse)
+    assert abs(got[got.set == "train"].residual.mean()) < 1e-3
+    design = np.column_stack([x, np.ones(len(x))])
+    prediction = got.set_index("car_id").prediction[cars.car_id].to_numpy()
+    assert np.allclose(design @ np.linalg.lstsq(design, prediction, rcond=None)[0], prediction)
+    losses = [r.objective for r in spark.table("regression_objective").orderBy("iteration").collect()]
+    assert 1 < len(losses) <= 11 and all(b <= a for a, b in zip(losses, losses[1:]))
+
+
+def test_tuning_keeps_the_best_model(spark, sf001):
+    got = P.recommender_tuning(spark, sf001).toPandas()
+    assert sorted(zip(got["rank"], got.regularisation)) == [(r, g) for r in (5, 10) for g in (0.01, 0.1, 0.3)]
+    assert got.test_rows.nunique() == 1 and not got.rmse.isna().any()
+    assert got[got.chosen].rmse.tolist() == [got.rmse.min()]
+    rows = X.keyed_split(P._ratings(spark, sf001), ["user_id", "movie_id", "rating", "rated_at"], [0.8, 0.2], P.SEED)
+    mean = rows.where("split = 'train'").agg(F.avg("rating")).first()[0]
+    test = rows.where("split = 'test'").toPandas()
+    assert got.rmse.min() < math.sqrt(((test.rating - mean) ** 2).mean()) and got.test_rows[0] <= len(test)
+
+
+def test_tuned_model_is_saved_with_its_ids(spark):
+    """Ids beyond 32 bits are numbered; the numbering is saved next to the model."""
+    rows = [(u + 2 ** 40, m + 2 ** 50, float(u % 3 + m % 2 + 1)) for u in range(12) for m in range(9)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    results, best = R.tune_als(ratings.where("movie_id % 4 != user_id % 4"), ratings.where("movie_id % 4 = user_id % 4"), [2], [0.01, 50.0])
+    assert [r.chosen for r in results.orderBy("regularisation").collect()] == [True, False]
+    path = tempfile.mkdtemp(prefix="tuned-") + "/best"
+    best.save(path)
+    loaded = R.Factorisation(ALSModel.load(f"{path}/model"), spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
+    scores = [{(r.user_id, r.movie_id): r.prediction for r in R.predict(f, ratings).collect()} for f in (best, loaded)]
+    assert scores[0] == scores[1] and len(scores[0]) == len(rows)

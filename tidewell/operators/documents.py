@@ -19,6 +19,17 @@ def contains_ignore_case(value: Column, needle: str) -> Column:
     return F.lower(value).contains(needle.lower())
 
 
+def matches_ignore_case(value: Column, pattern: str) -> Column:
+    """Whether a regular expression matches anywhere in ``value``, ignoring case by Unicode rules; null doesn't match."""
+    return F.coalesce(value.rlike(f"(?iu){pattern}"), F.lit(False))
+
+
+def matching_elements(array_path: str, pattern: str) -> Column:
+    """How many elements of an array match, see ``matches_ignore_case``; 0 for a missing array."""
+    found = F.size(F.filter(F.col(array_path), lambda e: matches_ignore_case(e, pattern)))
+    return F.when(F.col(array_path).isNotNull(), found).otherwise(0)
+
+
 def find_equal(docs: DataFrame, equalities: Mapping[str, object], fields: Sequence[str] = ("_id",)) -> DataFrame:
     """Documents whose dotted paths equal the given values (AND); nulls never match."""
     cond = F.lit(True)
@@ -63,6 +74,33 @@ def map_reduce_count(docs: DataFrame, cond: Column, key: Column) -> DataFrame:
     return docs.where(cond).groupBy(key.alias("_id")).agg(F.count(F.lit(1)).alias("value"))
 
 
+def regex_search(listings: DataFrame, pattern: str) -> DataFrame:
+    """Listings that match in the description, an amenity or a review comment, and how often in each."""
+    found = listings.select("_id", matches_ignore_case(F.col("description"), pattern).alias("in_description"),
+                            matching_elements("amenities", pattern).alias("amenities"),
+                            matching_elements("reviews.comments", pattern).alias("comments"))
+    return found.where("in_description or amenities > 0 or comments > 0")
+
+
+def grade_streaks(restaurants: DataFrame, grade: str = "A") -> DataFrame:
+    """Per restaurant: dated inspections, and its longest and latest unbroken run of ``grade``.
+
+    The inspections are ordered and folded inside their array, so no row leaves its task.
+    """
+    placed = F.transform("grades", lambda g, i: F.struct(g["date"].alias("date"), i.alias("place"), g["grade"].alias("grade")))
+    ordered = F.array_sort(F.filter(placed, lambda g: g["date"].isNotNull()))
+
+    def extend(runs: Column, inspection: Column) -> Column:
+        current = F.when(inspection["grade"] == grade, runs["current"] + 1).otherwise(0)
+        return F.struct(F.greatest(runs["longest"], current).alias("longest"), current.alias("current"))
+
+    runs = F.aggregate("ordered", F.struct(F.lit(0).alias("longest"), F.lit(0).alias("current")), extend)
+    return (restaurants.select("restaurant_id", "name", F.coalesce(ordered, F.array()).alias("ordered"))
+            .select("restaurant_id", "name", F.size("ordered").alias("inspections"), runs.alias("runs"))
+            .select("restaurant_id", "name", "inspections", F.col("runs.longest").alias("longest_streak"),
+                    F.col("runs.current").alias("current_streak")))
+
+
 def review_and_place_projection(listings: DataFrame) -> DataFrame:
     """Keep only review comments and address location, market and country, with their nesting."""
     return listings.select(

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.ordering import global_position, newest_n_per_key, newest_per_key
+from tidewell.operators.ordering import global_position, newest_n_per_key, newest_per_key, shared_position
 
 
 @dataclass(frozen=True)
@@ -84,3 +84,14 @@ def remaining_seconds(as_of: Column, written_at: str = "written_at", ttl: str =
     """Whole seconds of life left (rounded down); null without a time to live."""
     left = F.unix_micros(F.col(written_at)) + F.col(ttl) * F.lit(1_000_000) - F.unix_micros(as_of)
     return F.when(F.col(ttl).isNotNull(), F.floor(left / F.lit(1_000_000)).cast("bigint"))
+
+
+def season_standings(results: DataFrame) -> DataFrame:
+    """Points, races, wins and position of every rider in every year, from current race results.
+    Riders with equal points share a position."""
+    races = results.groupBy("race_year", "cyclist_id", "race_name").agg(
+        F.sum(F.coalesce("points", F.lit(0))).alias("points"), F.count_if(F.col("rank") == 1).alias("wins"))
+    riders = races.groupBy("race_year", "cyclist_id").agg(
+        F.sum("points").alias("points"), F.count(F.lit(1)).alias("races"), F.sum("wins").alias("wins"))
+    return shared_position(riders, ["race_year"], "points", "cyclist_id").select(
+        "race_year", "cyclist_id", "points", "races", "wins", "position")

@@ -58,6 +58,17 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "r
     )
 
 
+def shared_position(df: DataFrame, within: Sequence[str], score: str, key: str, name: str = "position") -> DataFrame:
+    """Add ``name`` (int) = 1 + the number of rows of the same ``within`` with a higher ``score``, so that
+    equal scores share a position. ``key`` tells rows apart; it lets many equal scores spread over tasks."""
+    order = [*[F.col(c).asc() for c in within], F.col(score).desc(), F.col(key).asc()]
+    numbered = global_position(df, order, "_place")
+    firsts = numbered.groupBy(*within, score).agg(F.min("_place").alias("_first"))
+    starts = firsts.groupBy(*within).agg(F.min("_first").alias("_start"))
+    places = firsts.join(starts, list(within)).select(*within, score, (F.col("_first") - F.col("_start") + 1).cast("int").alias(name))
+    return numbered.drop("_place").join(places, [*within, score])
+
+
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` with ``name`` = 1..k (k rows reach one task at most)."""
     cols = _as_columns(order)

@@ -7,6 +7,7 @@ numbering of the distinct ids and mapped back after scoring.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.ordering import global_position
+from tidewell.session import checkpoint_root
 
 INT_MAX = 2**31 - 1
 
@@ -46,6 +48,14 @@ class Factorisation:
         return df.join(self.items, "_i")
 
 
+    def save(self, path: str) -> None:
+        """Save the model and its id tables to folders of the new folder ``path``."""
+        self.model.save(f"{path}/model")
+        for name, ids in (("users", self.users), ("items", self.items)):
+            if ids is not None:
+                ids.write.parquet(f"{path}/{name}")
+
+
 def _id_table(ids: DataFrame, col: str, name: str) -> DataFrame:
     distinct = ids.select(col).distinct()
     return global_position(distinct, [F.col(col).asc()], name).withColumn(name, F.col(name) - 1)
@@ -79,6 +89,31 @@ def predict(fact: Factorisation, rows: DataFrame) -> DataFrame:
     return scored.where(~F.isnan("prediction")).drop("_u", "_i")
 
 
+def tune_als(train: DataFrame, test: DataFrame, ranks: Sequence[int], regularisations: Sequence[float],
+             max_iter: int = 5) -> tuple[DataFrame, Factorisation]:
+    """Fit ALS for every pair of settings and compare the errors on the same test rows: those whose user
+    and movie both occur in training. Returns one row per pair, and the best model.
+
+    Only the six or so models and errors pass the driver; of equal errors the first pair is chosen.
+    """
+    checkpoint_root(train.sparkSession)
+    train = train.select("user_id", "movie_id", "rating").checkpoint()
+    known = (test.join(train.select("user_id").distinct(), "user_id", "left_semi")
+             .join(train.select("movie_id").distinct(), "movie_id", "left_semi").select("user_id", "movie_id", "rating").checkpoint())
+    error = F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))
+    tried, best = [], None
+    for rank in ranks:
+        for reg in regularisations:
+            fact = fit_als(train, rank, max_iter, reg)
+            rows, rmse = predict(fact, known).agg(F.count(F.lit(1)), error).first()
+            if best is None or rmse < tried[best[0]][3]:
+                best = len(tried), fact
+            tried.append((rank, reg, rows, rmse))
+    rows = [(*t, i == best[0]) for i, t in enumerate(tried)]
+    return train.sparkSession.createDataFrame(
+        rows, "rank int, regularisation double, test_rows bigint, rmse double, chosen boolean"), best[1]
+
+
 def _explode_recs(recs: DataFrame, key: str, other: str) -> DataFrame:
     return recs.select(key, F.posexplode("recommendations").alias("pos", "rec")).select(
         key, (F.col("pos") + 1).cast("int").alias("position"), F.col(f"rec.{other}").alias(other),

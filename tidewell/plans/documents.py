@@ -9,6 +9,8 @@ from tidewell.operators import documents as D
 from tidewell.plans.common import stored, tables
 
 BEDBUG = "bedbug"
+# Whole words or phrases, in any case.
+LISTING_PATTERN = r"(^|[^\p{L}])(bedbugs?|kitchen|new york city)([^\p{L}]|$)"
 
 
 def _bedbug_reviews() -> object:
@@ -170,3 +172,36 @@ def doc_map_reduce_count(spark: SparkSession, base: str) -> DataFrame:
 DOC_MAP_REDUCE_COUNT_SQL = """
 SELECT cuisine AS _id, count(*) AS value FROM restaurants WHERE borough = 'Manhattan' GROUP BY cuisine
 """
+
+
+def listing_regex_search(spark: SparkSession, base: str, pattern: str = LISTING_PATTERN) -> DataFrame:
+    """Listings that a case-insensitive regular expression finds in the description, an amenity or a comment."""
+    (listings,) = tables(spark, base, "listings")
+    return D.regex_search(listings, pattern)
+
+
+LISTING_REGEX_SEARCH_SQL = f"""
+WITH m AS (SELECT _id, coalesce(regexp_matches(description, '(?i){LISTING_PATTERN}'), false) AS in_description,
+                  coalesce(len(list_filter(amenities, lambda a: regexp_matches(a, '(?i){LISTING_PATTERN}'))), 0) AS amenities,
+                  coalesce(len(list_filter(reviews, lambda r: regexp_matches(r.comments, '(?i){LISTING_PATTERN}'))), 0) AS comments
+           FROM listings)
+SELECT * FROM m WHERE in_description OR amenities > 0 OR comments > 0
+"""
+
+
+def restaurant_grade_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Longest and current run of consecutive 'A' inspections of every restaurant."""
+    (restaurants,) = tables(spark, base, "restaurants")
+    return D.grade_streaks(restaurants)
+
+
+RESTAURANT_GRADE_STREAKS_SQL = """
+WITH g AS (SELECT restaurant_id, unnest(grades) AS g, generate_subscripts(grades, 1) AS i FROM restaurants),
+o AS (SELECT restaurant_id, coalesce(g.grade = 'A', false) AS good, row_number() OVER w AS n, count(*) OVER (PARTITION BY restaurant_id) AS total
+      FROM g WHERE g.date IS NOT NULL WINDOW w AS (PARTITION BY restaurant_id ORDER BY g.date, i)),
+b AS (SELECT *, n - row_number() OVER (PARTITION BY restaurant_id, good ORDER BY n) AS run FROM o),
+r AS (SELECT restaurant_id, total, good, count(*) AS length, max(n) = total AS latest FROM b GROUP BY restaurant_id, total, good, run)
+SELECT restaurant_id, any_value(name) AS name, coalesce(max(total), 0) AS inspections,
+       coalesce(max(length) FILTER (good), 0) AS longest_streak, coalesce(max(length) FILTER (good AND latest), 0) AS current_streak
+FROM restaurants LEFT JOIN r USING (restaurant_id) GROUP BY restaurant_id
+"""

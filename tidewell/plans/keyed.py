@@ -169,3 +169,15 @@ def ttl_remaining(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF) ->
 TTL_REMAINING_SQL = (_LIVE_SQL + " SELECT race_year, race_name, rank, CAST(floor((epoch_us(written_at) + "
                      "ttl_seconds * 1000000 - epoch_us(TIMESTAMPTZ '2024-12-30 00:00:00+00')) / 1000000) AS BIGINT)"
                      " AS remaining FROM live")
+
+
+def season_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Season standings of all riders per year, from the current race results."""
+    return K.season_standings(_resolved(spark, base, ["cyclist_id", "points"])[1])
+
+
+SEASON_STANDINGS_SQL = "WITH " + _RESOLVED_SQL.format(where="") + """,
+s AS (SELECT race_year, cyclist_id, CAST(sum(coalesce(points, 0)) AS BIGINT) AS points, count(DISTINCT race_name) AS races,
+             count(*) FILTER (rank = 1) AS wins FROM resolved GROUP BY race_year, cyclist_id)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY points DESC) AS INTEGER) AS position FROM s
+"""

@@ -6,13 +6,14 @@ cluster layout; every feature step and model is fitted on training rows only.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import features as X
 from tidewell.operators import models as M
 from tidewell.operators import recommend as R
-from tidewell.plans.common import fresh_result_folder, tables
+from tidewell.plans.common import fresh_result_folder, stored, tables
 
 SEED = 42
 # The car measurements used as features, in vector order, and the regression target.
@@ -22,6 +23,8 @@ CAR_TARGET = "mpg"
 KEYWORDS = ["wonderful", "brilliant", "superb", "great"]  # stand-in positive keywords
 TOP_RECS = 10
 SUBSET = 3
+TUNED_RANKS = [5, 10]
+TUNED_REGULARISATIONS = [0.01, 0.1, 0.3]
 
 
 def _cars(spark: SparkSession, base: str) -> DataFrame:
@@ -177,17 +180,31 @@ def linear_regression(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def _mpg_regression(spark: SparkSession, base: str) -> tuple[LinearRegressionModel, DataFrame]:
+    """The mpg model fitted on the training cars, and its predictions for all complete cars."""
+    rows = _split(_complete_cars(spark, base), ["car_id"], 0.3)
+    model = M.linear_regression(rows.where(F.col("split") == "train"), CAR_FEATURES, CAR_TARGET)
+    return model, model.transform(X.assemble(rows, CAR_FEATURES))
+
+
 def regression_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rows, RMSE and R² on the training and test splits of the mpg regression, and iterations."""
-    rows = _split(_complete_cars(spark, base), ["car_id"], 0.3)
-    train = rows.where(F.col("split") == "train")
-    model = M.linear_regression(train, CAR_FEATURES, CAR_TARGET)
-    scored = model.transform(X.assemble(rows, CAR_FEATURES))
+    model, scored = _mpg_regression(spark, base)
     iterations = int(model.summary.totalIterations)
     quality = M.regression_quality(scored, CAR_TARGET, by="split")
     return quality.select(F.col("split").alias("set"), "rows", "rmse", "r2", F.lit(iterations).alias("iterations"))
 
 
+def regression_residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Prediction and residual of the mpg regression for every complete car. The loss at the start and
+    after each iteration is stored as table ``regression_objective``."""
+    model, scored = _mpg_regression(spark, base)
+    losses = [(i, float(loss)) for i, loss in enumerate(model.summary.objectiveHistory)]
+    stored(spark, base, "regression_objective", spark.createDataFrame(losses, "iteration int, objective double"))
+    return scored.select("car_id", F.col("split").alias("set"), CAR_TARGET, "prediction",
+                         (F.col(CAR_TARGET) - F.col("prediction")).alias("residual"))
+
+
 def kmeans_assign(spark: SparkSession, base: str) -> DataFrame:
     """Two clusters of complete car rows on unscaled features; one label per car."""
     rows = _complete_cars(spark, base)
@@ -239,6 +256,15 @@ def als_predict(spark: SparkSession, base: str) -> DataFrame:
         "user_id", "movie_id", "rating", F.col("prediction").cast("double").alias("prediction"))
 
 
+def recommender_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out error of the ratings factorisation for six pairs of rank and regularisation, all on one
+    80/20 split. The model with the lowest error is saved below the job's output folder."""
+    rows = _split(_ratings(spark, base), ["user_id", "movie_id", "rating", "rated_at"], 0.2)
+    results, best = R.tune_als(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), TUNED_RANKS, TUNED_REGULARISATIONS)
+    best.save(fresh_result_folder(spark, base, "recommender_tuning"))
+    return results
+
+
 def recommend_for_users(spark: SparkSession, base: str) -> DataFrame:
     """Ten highest-scored movies for every user from ALS on all ratings."""
     return R.recommend_items(R.fit_als(_ratings(spark, base)), TOP_RECS)
