@@ -23,6 +23,7 @@ CASES = [
     (P.entity_mentions, P.ENTITY_MENTIONS_SQL),
     (P.news_phrase_counts_stream, P.NEWS_PHRASE_COUNTS_STREAM_SQL),
     (P.top_entities_with_other, P.TOP_ENTITIES_WITH_OTHER_SQL),
+    (P.entity_daily_trend, P.ENTITY_DAILY_TREND_SQL),
 ]
 
 
@@ -159,3 +160,32 @@ def test_stream_with_python_extractor_matches_batch(spark, sf001):
     expected = N.entity_counts(N.mentions(N.kept_texts(feed), extractor))
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_fields_of_the_wrong_type_are_null(spark):
+    # Invented messages for the test.
+    items = [{"id": 1, "headline": 123, "summary": "Acme Corp"}, {"id": 2, "headline": "Acme", "summary": {"a": "Corp"}, "source": [1]},
+             {"id": "3", "headline": "null", "datetime": 1.5}, {"id": 4, "headline": True, "datetime": "7"}]
+    rows = N.kept_texts(_feed(spark, [json.dumps(i) for i in items])).collect()
+    assert {r.msg_offset: (r.id, r.text) for r in rows} == {0: (1, None), 1: (2, "Acme"), 2: (None, "null"), 3: (4, None)}
+
+
+LATER = [{"id": 5, "datetime": 172_800, "headline": "Acme Corp"}, {"headline": "Zed", "datetime": 9_007_199_254_740_993},
+         {"headline": "Zed"}, {"id": 1, "datetime": 5, "headline": "Old Copy"}, {"id": 6, "datetime": -1, "headline": "Zed met Acme Corp"}]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (P.news_producer_publish, P.NEWS_PRODUCER_PUBLISH_SQL),
+    (P.news_phrase_counts_stream, P.NEWS_PHRASE_COUNTS_STREAM_SQL),
+    (P.entity_daily_trend, P.ENTITY_DAILY_TREND_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_another_run_goes_on_with_new_files(spark, job, sql):
+    """Large numbers next to missing ones, and items that arrive after later ones; invented for the test."""
+    base = tempfile.mkdtemp(prefix="feed-")
+    first = [{"id": 1, "datetime": 100_000, "headline": "Acme Corp"}, {"id": 2, "datetime": 200_000, "headline": "Zed"}]
+    feed = _feed(spark, [json.dumps(i) for i in first + LATER]).coalesce(1)
+    feed.where("msg_offset < 2").write.parquet(f"{base}/news_feed.parquet")
+    assert job(spark, base).count() == 2
+    feed.where("msg_offset >= 2").write.mode("append").parquet(f"{base}/news_feed.parquet")
+    for _ in range(2):
+        assert_same(job(spark, base), base, sql.replace("news_feed", f"read_parquet('{base}/news_feed.parquet/*.parquet')"))

@@ -1,4 +1,7 @@
-"""News-feed jobs over ``news_feed`` (raw JSON messages as polled, one row per item per fetch)."""
+"""News-feed jobs over ``news_feed`` (raw JSON messages as polled, one row per item per fetch).
+
+Streaming jobs keep progress, state and results per input folder below ``spark.checkpoint.dir``: after a
+stop, or when files were added, another run goes on where the last one ended."""
 
 from __future__ import annotations
 
@@ -8,10 +11,12 @@ from pyspark.sql import functions as F
 from tidewell.functions.news import phrase_mentions
 from tidewell.functions.recognizer import recognizer_or_phrases
 from tidewell.operators import news as N
+from tidewell.operators.keyed import KeySpec, with_position
 from tidewell.plans.common import tables
-from tidewell.session import run_folder
+from tidewell.session import progress_folder
 from tidewell.sources.tables import read_table_stream
 from tidewell.streaming import news as S
+from tidewell.streaming.runner import run_complete
 
 TOP_ENTITIES = 10
 
@@ -23,7 +28,9 @@ decoded AS (
          CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT') THEN CAST(j->>'$.id' AS BIGINT) END AS id,
          CASE WHEN json_type(j, '$.datetime') IN ('UBIGINT', 'BIGINT') THEN CAST(j->>'$.datetime' AS BIGINT) END
            AS datetime,
-         j->>'$.headline' AS headline, j->>'$.summary' AS summary, j->>'$.source' AS source,
+         CASE WHEN json_type(j, '$.headline') = 'VARCHAR' THEN j->>'$.headline' END AS headline,
+         CASE WHEN json_type(j, '$.summary') = 'VARCHAR' THEN j->>'$.summary' END AS summary,
+         CASE WHEN json_type(j, '$.source') = 'VARCHAR' THEN j->>'$.source' END AS source,
          json_exists(j, '$.headline') AS has_headline, json_exists(j, '$.summary') AS has_summary,
          json_exists(j, '$.source') AS has_source
   FROM parsed)
@@ -52,7 +59,7 @@ def news_producer_publish(spark: SparkSession, base: str) -> DataFrame:
     """Shape raw items into five-field messages with defaults and publish each id once;
     unreadable values go to quarantine. Runs as a checkpointed stream over the feed, so the
     seen ids survive restarts; returns the published messages."""
-    run = run_folder(spark, "news_producer_publish")
+    run = progress_folder(spark, "news_producer_publish", base)
     S.run_publish(read_table_stream(spark, base, "news_feed"), f"{run}/out", f"{run}/checkpoint")
     out = spark.read.parquet(f"{run}/out")
     return out.where(F.col("kind") == "published").select(
@@ -103,7 +110,7 @@ ENTITY_MENTIONS_SQL = "WITH " + _DECODED_SQL + "," + _KEPT_SQL + " SELECT msg_of
 
 
 def _stream_counts(spark: SparkSession, base: str, name: str, extractor) -> tuple[DataFrame, str]:
-    run = run_folder(spark, name)
+    run = progress_folder(spark, name, base)
     feed = read_table_stream(spark, base, "news_feed")
     S.run_entity_counts(feed, f"{run}/history", f"{run}/checkpoint", extractor)
     return spark.read.parquet(f"{run}/history"), run
@@ -152,3 +159,23 @@ SELECT 11, 'Other', CAST(sum(count) AS BIGINT) FROM r WHERE position > 10 HAVING
 def approx_distinct_entities(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct name phrases and the exact number of mentions."""
     return N.approx_distinct_entities(N.mentions(N.kept_texts(_feed(spark, base))))
+
+
+DAYS = KeySpec(partition=("day",), clustering=("mentions", "entity"), descending=("mentions",))
+
+
+def entity_daily_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming job: mentions of every name phrase per day of the news item, and its place within the
+    day. Late items count in their own day."""
+    run = progress_folder(spark, "entity_daily_trend", base)
+    counts = S.running_daily_counts(read_table_stream(spark, base, "news_feed"))
+    run_complete(counts, f"{run}/counts", f"{run}/checkpoint", mode="update")
+    latest = S.latest_counts(spark.read.parquet(f"{run}/counts"), ["day", "entity"], "mentions")
+    return with_position(latest, DAYS).select("day", "entity", "mentions", "position")
+
+
+ENTITY_DAILY_TREND_SQL = "WITH " + _DECODED_SQL + "," + _KEPT_SQL + """,
+c AS (SELECT CAST(DATE '1970-01-01' + CAST(floor(datetime / 86400) AS INTEGER) AS DATE) AS day, entity, count(*) AS mentions
+      FROM mentions JOIN kept USING (msg_offset) WHERE datetime BETWEEN -62135596800 AND 253402300799 GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions DESC, entity) AS INTEGER) AS position FROM c
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators import words as W
 from tidewell.plans.common import fresh_result_folder, tables
-from tidewell.session import run_folder
+from tidewell.session import progress_folder
 from tidewell.sources.sinks import read_text_pairs, write_text_lines
 from tidewell.sources.tables import read_table_stream
 from tidewell.streaming.runner import latest_batch, run_complete
@@ -88,10 +88,10 @@ SELECT CAST(row_number() OVER (ORDER BY initial) AS INTEGER) AS position, initia
 def stream_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Running token counts over plot summaries read as a file stream.
 
-    The complete table is rewritten after each micro-batch; progress is checkpointed
-    so a restart resumes without counting a file twice. Returns the final table.
+    The complete table is rewritten after each micro-batch. Progress is kept per input folder, so
+    another run goes on with new files and counts none twice. Returns the final table.
     """
-    run = run_folder(spark, "stream_word_count")
+    run = progress_folder(spark, "stream_word_count", base)
     lines = read_table_stream(spark, base, "plot_summaries")
     output = f"{run}/counts"
     run_complete(token_counts(lines), output, f"{run}/checkpoint")

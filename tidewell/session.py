@@ -8,6 +8,7 @@ stored tables. A location is only chosen here when the session leaves it unset.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,17 @@ def output_root(spark: SparkSession) -> str:
     return warehouse_root(spark).rstrip("/") + "/tidewell"
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, else one under the warehouse: the same for every
+    session of the cluster, unlike the checkpoint folder that Spark makes for each session in it."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or warehouse_root(spark) + "/_checkpoints").rstrip("/")
+
+
+def progress_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where the streaming job ``job`` over ``source`` keeps progress and results, so that its next run goes on from there."""
+    return f"{shared_root(spark)}/progress/{job}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run (stream progress, staging)."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ so a batch re-run after a failure leaves exactly one copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewell.functions.news import decode_messages, field_or_default, is_object, message_text, phrase_mentions
+from tidewell.functions.news import (TEXT_FIELDS, decode_messages, field_or_default, is_object, message_day, message_text,
+                                     phrase_mentions)
 from tidewell.operators.news import DEFAULTS, message_value
 
 
-def first_copy_per_id(messages: DataFrame) -> DataFrame:
-    """Streaming de-duplication on ``id`` keeping the lowest ``msg_offset`` of the first
-    micro-batch that carries it; messages without an id (the null group) all pass."""
+def first_copy_per_id(feed: DataFrame) -> DataFrame:
+    """Decoded messages of a streaming feed, of every ``id`` only the one with the lowest ``msg_offset``
+    in the first micro-batch that carries it. Messages without an id all pass, each as its own group.
+
+    Only offset, id and raw text go through Python, which would round large numbers next to missing ones.
+    """
 
     # Defined here so it travels to Python workers with its code, whatever their path.
     def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,8 +48,11 @@ def first_copy_per_id(messages: DataFrame) -> DataFrame:
             state.update((True,))
             yield best
 
-    return messages.groupBy("id").applyInPandasWithState(
+    own = F.when(F.col("id").isNull(), F.col("msg_offset")).alias("own")
+    messages = decode_messages(feed).select("msg_offset", "id", own, "json")
+    kept = messages.groupBy("id", "own").applyInPandasWithState(
         first_copy, messages.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return decode_messages(kept.select("msg_offset", "json"), "json")
 
 
 def copies_within(messages: DataFrame, delay: str, time_col: str = "fetched_at") -> DataFrame:
@@ -61,23 +68,30 @@ def copies_within(messages: DataFrame, delay: str, time_col: str = "fetched_at")
     return with_id.unionByName(timed.where(F.col("id").isNull()))
 
 
+def kept_messages(feed: DataFrame, copies_delay: str | None = None) -> DataFrame:
+    """De-duplicated, decoded messages of a streaming feed.
+
+    By default de-duplication is exact (every id remembered); with ``copies_delay`` it uses
+    bounded state (see ``copies_within``)."""
+    return first_copy_per_id(feed) if copies_delay is None else copies_within(decode_messages(feed), copies_delay)
+
+
 def running_entity_counts(feed: DataFrame, extractor: Callable[[Column], Column] = phrase_mentions,
                           copies_delay: str | None = None) -> DataFrame:
-    """Running mentions per entity over de-duplicated messages of a (streaming) feed.
-
-    By default de-duplication is exact (lowest offset, every id remembered); with
-    ``copies_delay`` it uses bounded state (see ``copies_within``)."""
-    if copies_delay is None:
-        decoded = decode_messages(feed).select("msg_offset", "id", "headline", "summary")
-        kept = first_copy_per_id(decoded)
-    else:
-        decoded = decode_messages(feed).select("msg_offset", "fetched_at", "id", "headline", "summary")
-        kept = copies_within(decoded, copies_delay)
+    """Running mentions per entity over de-duplicated messages (see ``kept_messages``)."""
     text = message_text(F.col("headline"), F.col("summary"))
-    return (kept.select(F.explode(extractor(text)).alias("entity"))
+    return (kept_messages(feed, copies_delay).select(F.explode(extractor(text)).alias("entity"))
             .groupBy("entity").agg(F.count(F.lit(1)).alias("count")))
 
 
+def running_daily_counts(feed: DataFrame, extractor: Callable[[Column], Column] = phrase_mentions) -> DataFrame:
+    """Running mentions per entity and day of the news item. Days stay open: an item counts in its own
+    day however late it arrives."""
+    text = message_text(F.col("headline"), F.col("summary"))
+    return (kept_messages(feed).select(message_day().alias("day"), F.explode(extractor(text)).alias("entity"))
+            .where("day is not null").groupBy("day", "entity").agg(F.count(F.lit(1)).alias("mentions")))
+
+
 def count_messages(counts: DataFrame) -> DataFrame:
     """Stamp counts with the processing time and encode them as JSON messages."""
     stamped = counts.select("entity", "count", F.current_timestamp().alias("timestamp"))
@@ -105,22 +119,18 @@ def run_entity_counts(feed: DataFrame, history_path: str, checkpoint: str,
     return started
 
 
-def latest_counts(history: DataFrame) -> DataFrame:
+def latest_counts(history: DataFrame, keys: Sequence[str] = ("entity",), count: str = "count") -> DataFrame:
     """Final running count per entity: the entry of the latest micro-batch."""
-    return history.groupBy("entity").agg(F.max(F.struct("batch_id", "count")).alias("_l")).select(
-        "entity", F.col("_l.count").alias("count"))
+    return history.groupBy(*keys).agg(F.max(F.struct("batch_id", count)).alias("_l")).select(*keys, F.col(f"_l.{count}").alias(count))
 
 
 def publish_stream(feed: DataFrame) -> DataFrame:
     """Published five-field messages (kind 'published') and quarantined values (kind
     'quarantine') of a streaming feed, each id published once across restarts."""
-    decoded = decode_messages(feed)
-    shaped = decoded.where(is_object()).select(
-        "msg_offset", "id", "datetime",
-        *[field_or_default(f, DEFAULTS[f]).alias(f) for f in ("headline", "summary", "source")])
-    published = first_copy_per_id(shaped).withColumn("kind", F.lit("published")).withColumn(
-        "value", message_value())
-    quarantine = decoded.where(~is_object()).select(
+    shaped = first_copy_per_id(feed).where(is_object()).select(
+        "msg_offset", "id", "datetime", *[field_or_default(f, DEFAULTS[f]).alias(f) for f in TEXT_FIELDS])
+    published = shaped.withColumn("kind", F.lit("published")).withColumn("value", message_value())
+    quarantine = decode_messages(feed).where(~is_object()).select(
         "msg_offset", F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("bigint").alias("datetime"),
         F.lit(None).cast("string").alias("headline"), F.lit(None).cast("string").alias("summary"),
         F.lit(None).cast("string").alias("source"), F.lit("quarantine").alias("kind"), F.col("json").alias("value"))
