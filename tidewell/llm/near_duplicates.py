@@ -6,13 +6,15 @@ ones first. Sets that link must share at least L of their first
 ``size - ceil(SIMILARITY * size) + L`` shingles. Each document takes the L that promises the
 least work: a longer prefix costs index rows, and a higher L spares comparisons when its
 shingles are frequent. A pair is compared only if it shares as many prefix shingles as the
-smaller L of the two asks for, and if its sets would be similar enough even with everything
-behind their prefixes in common.
+smaller L of the two asks for. Of these, the first L stand so early in both sets that enough
+shingles for ``SIMILARITY`` can follow; shared shingles at later places don't count, which
+keeps documents apart that have a common passage and little else.
 
 The result is the component of every document, not all pairs. Groups with thousands of near
 copies therefore never become pairs: at first each document is compared only with ``LEADERS``
-others, those that lead most of its shared shingles. The exact join follows, for the pairs
-whose documents are still in different components.
+others, those that lead most of its shared shingles. The first leader of a shingle is the document
+that has the fewest rarer ones for its size: among edited copies, the original. The exact join
+follows, for the pairs whose documents are still in different components.
 
 Letters A-Z are lower-cased. A text of fewer than five words is one shingle. Missing texts
 and texts without words have no shingles and link with nothing. Rows without an id get no
@@ -97,8 +99,7 @@ def _prefix(shingles: np.ndarray, cells: np.ndarray, mean: float) -> tuple[np.nd
 
 
 def _index(texts: DataFrame) -> DataFrame:
-    """id, n_shingles, code (equal for equal sets), shared (the L), prefix and rest (the number of shingles
-    behind the prefix) of every row (id, text)."""
+    """id, n_shingles, code (equal for equal sets), shared (the L) and prefix, in order, of every row (id, text)."""
     cells = shingle_frequencies(texts.select("text"))
     mean = float(cells.mean())
     sent = texts.sparkSession.sparkContext.broadcast(cells.astype(np.int32) if cells.max() < 2**31 else cells)
@@ -112,11 +113,11 @@ def _index(texts: DataFrame) -> DataFrame:
             sizes = np.array([len(s) for s in sets], np.int64)
             yield pa.record_batch(
                 [batch.column("id"), pa.array(sizes), pa.array(codes, pa.binary()), pa.array([k for _, k in found], pa.int32()),
-                 pa.array(sizes - np.diff(begins)), lists(as_long(np.concatenate([p for p, _ in found])), begins)],
-                ["id", "n_shingles", "code", "shared", "rest", "prefix"])
+                 lists(as_long(np.concatenate([p for p, _ in found])), begins)],
+                ["id", "n_shingles", "code", "shared", "prefix"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(build, f"id {kind}, n_shingles long, code binary, shared int, rest long, prefix array<long>")
+    return texts.mapInArrow(build, f"id {kind}, n_shingles long, code binary, shared int, prefix array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +157,8 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _leader_pairs(index: DataFrame, turn: int) -> DataFrame:
     """For every document the one leader, of another component, that it shares most prefix shingles with."""
-    rank = F.struct(F.xxhash64("component", F.lit(turn)), "component", "id")
+    rare = F.lit(0) if turn else F.round(F.col("place") / F.col("size"), 2)
+    rank = F.struct(rare, F.xxhash64("component", F.lit(turn)), "component", "id")
     leaders = index.groupBy("shingle").agg(F.min(rank).alias("lead"))
     return (index.join(leaders, "shingle").where(F.col("component") != F.col("lead.component"))
             .groupBy(F.col("id").alias("a"), F.col("lead.id").alias("b")).count()
@@ -168,15 +170,15 @@ def _exact_pairs(index: DataFrame) -> DataFrame:
     mixed = (index.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("shingle"))
     rows = index.join(mixed, "shingle")
-    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "traits")])
+    a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "shared", "place")])
             for side in "ab")
-    # Similar sets have this share of both sizes' sum in common; all but ``rest`` of it lies in the prefixes.
-    overlap = F.expr(f"ceil({SIMILARITY} * (traits_a.least + traits_b.least) / {100 + SIMILARITY}) - greatest(traits_a.rest, traits_b.rest)")
-    least_shared = F.greatest(overlap, F.least("traits_a.shared", "traits_b.shared"))
+    # Similar sets have ``common`` shingles in common. Behind the L-th of them, common - L more must find room in both.
+    common = f"ceil({SIMILARITY} * (size_a + size_b) / {100 + SIMILARITY})"
+    room = f"least(size_a - place_a, size_b - place_b) >= {common} - least(shared_a, shared_b)"
     return (a.join(b, "shingle").where("component_a < component_b")
-            .where(f"100 * traits_a.most >= {SIMILARITY} * traits_b.least and 100 * traits_b.most >= {SIMILARITY} * traits_a.least")
+            .where(f"100 * size_a >= {SIMILARITY} * size_b and 100 * size_b >= {SIMILARITY} * size_a and {room}")
             .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.first(least_shared).alias("least_shared"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("shared_a", "shared_b")).alias("least_shared"))
             .where("n >= least_shared"))
 
 
@@ -189,14 +191,11 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     copies = sets.join(same, "code").select(F.col("id").alias("a"), F.col("component").alias("b"))
     firsts = same.select(F.col("component").alias("id")).distinct()
     of_shingle = Window.partitionBy("shingle")
-    common = (sets.where("id is not null").select("id", F.explode("prefix").alias("shingle"))
-              .withColumn("low", F.min("id").over(of_shingle)).withColumn("high", F.max("id").over(of_shingle))
-              .where("low != high").select("id", "shingle"))
-    # Rows that repeat an id can have texts of different sizes.
-    traits = sets.where("shared > 0").groupBy("id").agg(F.struct(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min("shared").alias("shared"),
-        F.max("rest").alias("rest")).alias("traits"))
-    index = keep(common.join(firsts, "id", "left_semi").join(traits, "id"), "shared-shingles")
+    common = (sets.where("id is not null").join(firsts, "id", "left_semi")
+              .select("id", F.col("n_shingles").cast("int").alias("size"), "shared", F.posexplode("prefix").alias("place", "shingle"))
+              .withColumn("place", F.col("place") + 1)
+              .withColumn("low", F.min("id").over(of_shingle)).withColumn("high", F.max("id").over(of_shingle)))
+    index = keep(common.where("low != high").drop("low", "high"), "shared-shingles")
     alone = index.withColumn("component", F.col("id"))
     led = _leader_pairs(alone, 0)
     for turn in range(1, LEADERS):
