@@ -26,7 +26,7 @@ def duck(base: str, sql: str):
 
 
 def duck_rows(base: str, sql: str):
-    """Rows as Python objects (NULL stays None, NaN stays NaN) and the column names."""
+    """Rows as Python objects (NULL stays None, NaN stays NaN), the column names and their types."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
@@ -35,7 +35,7 @@ def duck_rows(base: str, sql: str):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cur.fetchall(), cols
+    return cur.fetchall(), cols, [str(d[1]) for d in cur.description]
 
 
 def _norm(v, digits):
@@ -72,13 +72,17 @@ def rows_of_spark(df, digits=6):
 
 
 def rows_of_duck(result, digits=6):
-    records, cols = result
+    records, cols, _ = result
     return sorted((tuple(_norm(v, digits) for v in rec) for rec in records), key=repr), cols
 
 
 def assert_same(df, base: str, sql: str, digits: int = 6):
-    expected, cols = rows_of_duck(duck_rows(base, sql), digits)
+    result = duck_rows(base, sql)
+    expected, cols = rows_of_duck(result, digits)
     assert df.columns == cols, (df.columns, cols)
+    whole = {"INTEGER": "int", "BIGINT": "bigint"}
+    types = {c: whole[t] for c, t in zip(cols, result[2]) if t in whole}
+    assert {c: t for c, t in df.dtypes if c in types} == types
     got = rows_of_spark(df, digits)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):

@@ -35,6 +35,7 @@ CASES = [
     (PK.ttl_live_rows, PK.TTL_LIVE_ROWS_SQL),
     (PK.ttl_remaining, PK.TTL_REMAINING_SQL),
     (PK.season_standings, PK.SEASON_STANDINGS_SQL),
+    (PK.result_history, PK.RESULT_HISTORY_SQL),
 ]
 
 

@@ -24,6 +24,8 @@ CASES = [
     (P.film_catalog, P.FILM_CATALOG_SQL),
     (P.cast_by_genre, P.CAST_BY_GENRE_SQL),
     (P.movie_profile, P.MOVIE_PROFILE_SQL),
+    (P.character_mentions, P.CHARACTER_MENTIONS_SQL),
+    (P.shared_character_names, P.SHARED_CHARACTER_NAMES_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (P.graph_components, P.GRAPH_COMPONENTS_SQL),
     (P.graph_edge_weights, P.GRAPH_EDGE_WEIGHTS_SQL),
     (P.graph_triangle_count, P.GRAPH_TRIANGLE_COUNT_SQL),
+    (P.flight_delay_report, P.FLIGHT_DELAY_REPORT_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (P.news_phrase_counts_stream, P.NEWS_PHRASE_COUNTS_STREAM_SQL),
     (P.top_entities_with_other, P.TOP_ENTITIES_WITH_OTHER_SQL),
     (P.entity_daily_trend, P.ENTITY_DAILY_TREND_SQL),
+    (P.entity_network, P.ENTITY_NETWORK_SQL),
 ]
 
 

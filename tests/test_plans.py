@@ -4,7 +4,11 @@ filters and nested-field pruning at the scan, and no Python in the batch jobs' p
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidewell.operators.features import tf_idf
+from tidewell.operators.graph import Graph, edge_weights
+from tidewell.operators.keyed import KeySpec, with_position
 from tidewell.plans import cells, documents, graph, keyed, news, ratings, words
 from comparison import data_dir
 
@@ -54,3 +58,39 @@ PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 def test_batch_jobs_stay_in_the_jvm(spark, base, job):
     plan = _plan(job(spark, base))
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+@pytest.fixture()
+def small_partitions(spark):
+    """Let a few hundred kilobytes count as a skewed partition, and broadcast nothing."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_hot_keys_are_split(spark, small_partitions):
+    """One hub airport, term or race holds a third of all rows."""
+    hub = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 200_000, 1, 16)
+    edges = rows.select(hub.alias("src"), F.xxhash64("id").alias("dst"))
+    results = {
+        "edge_weights": edge_weights(Graph(edges.select(F.col("src").alias("id")), edges)),
+        "tf_idf": tf_idf(rows.select("id", F.array(hub.cast("string"), F.xxhash64("id").cast("string")).alias("tokens")), "id"),
+        "with_position": with_position(rows.select(hub.alias("race"), F.xxhash64("id").alias("id")), KeySpec(("race",), ("id",))),
+    }
+    for df in results.values():
+        df._jdf.queryExecution().toRdd().count()  # runs this very plan, so that it shows what was decided on the way
+    plans = {name: df._jdf.queryExecution().executedPlan().toString() for name, df in results.items()}
+    assert [name for name, plan in plans.items() if "skew=true" not in plan] == []
+
+
+@pytest.mark.parametrize("job,table", [(ratings.top_titles, "rating"), (news.news_fetch_stats, "value")])
+def test_large_table_is_not_read_again_for_the_result(spark, base, job, table):
+    """What is left to do once the job has stored its intermediate rows reads none of the large table."""
+    plan = _plan(job(spark, base))
+    assert f"{table}:" not in plan

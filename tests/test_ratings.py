@@ -27,6 +27,7 @@ CASES = [
     (P.ratings_distinct_rows, P.RATINGS_DISTINCT_ROWS_SQL),
     (P.user_rated_movies, P.USER_RATED_MOVIES_SQL),
     (P.regression_rmse, P.REGRESSION_RMSE_SQL),
+    (P.user_retention, P.USER_RETENTION_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.hashing import feature_bucket, split_fraction
+from tidewell.session import pinned
 
 HASHED_WIDTH = 262_144  # default width of MLlib's feature hasher
 
@@ -93,7 +94,7 @@ def tf_idf(docs: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
     tf = terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    idf = df_.select("term", F.log((n_docs + 1) / (F.col("df") + 1)).alias("idf"))
+    idf = pinned(df_.select("term", F.log((n_docs + 1) / (F.col("df") + 1)).alias("idf")))
     return tf.join(idf, "term").select(key, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidewell.functions.text import words
 from tidewell.operators.graph import membership_chains
 from tidewell.operators.ratings import item_rating_stats
+from tidewell.operators.search import text_terms
+from tidewell.session import pinned
 
 NAME_LISTS = ("languages", "countries", "genres")
 
@@ -103,3 +105,28 @@ def movie_profiles(movies: DataFrame, ratings: DataFrame, tags: DataFrame, revie
     return profile.select("movie_id", "title", F.coalesce("num_ratings", F.lit(0)).alias("num_ratings"), "avg_rating", "top_tag",
                           F.coalesce("num_reviews", F.lit(0)).alias("num_reviews"), "positive_share", "plot_words",
                           "release_date", "revenue", "runtime")
+
+
+def character_mentions(roles: DataFrame, summaries: DataFrame) -> DataFrame:
+    """How often each role's character is named in the summary of its film, and where first.
+
+    A name stands at a place if its i-th term is the summary's term i places on, for every i: the terms
+    of names and summaries are joined one by one and counted per place, so no summary is copied per role.
+    """
+    words = summaries.select("movie_id", F.posexplode(text_terms(F.col("summary"))).alias("at", "term"))
+    roles = roles.select("role_id", "movie_id", "character_name", text_terms(F.col("character_name")).alias("name")).where("size(name) > 0")
+    names = roles.select("movie_id", "name").distinct()
+    parts = names.select("movie_id", "name", F.posexplode("name").alias("i", "term"))
+    places = (parts.join(words, ["movie_id", "term"]).groupBy("movie_id", "name", (F.col("at") - F.col("i") + 1).alias("place"))
+              .agg(F.count(F.lit(1)).alias("n")).where("n = size(name)"))
+    found = pinned(places.groupBy("movie_id", "name").agg(F.count(F.lit(1)).alias("mentions"), F.min("place").alias("first_term")))
+    return (roles.join(summaries.select("movie_id"), "movie_id", "left_semi").join(found, ["movie_id", "name"], "left")
+            .select("role_id", "movie_id", "character_name", F.coalesce("mentions", F.lit(0)).alias("mentions"), "first_term"))
+
+
+def shared_character_names(roles: DataFrame, least_movies: int = 2) -> DataFrame:
+    """Roles whose character name occurs in at least ``least_movies`` different movies, with their number."""
+    named = roles.where("character_name is not null").select("role_id", "character_name", "movie_id")
+    movies = (named.select("character_name", "movie_id").distinct().groupBy("character_name")
+              .agg(F.count(F.lit(1)).alias("movies")).where(F.col("movies") >= least_movies))
+    return named.join(pinned(movies), "character_name").select("role_id", "character_name", "movie_id", "movies")

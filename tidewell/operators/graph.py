@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.session import checkpoint_root
+from tidewell.session import pinned as _pin
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,6 @@ class RoundLimitExceeded(RuntimeError):
     """An iterative algorithm did not converge within its round limit."""
 
 
-def _pin(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in reliable storage so the next round starts from it, not its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def trip_graph(trips: DataFrame, src_id: str, dst_id: str, src_attrs: dict[str, str],
                dst_attrs: dict[str, str], edge_cols: Iterable[str] = ()) -> Graph:
     """Graph from a trip table: one edge per row (parallel edges kept), vertices from both ends.
@@ -108,7 +102,7 @@ def drop_isolated(g: Graph) -> Graph:
 
 def edge_weights(g: Graph) -> DataFrame:
     """Every edge with weight = 1 / out-degree of its source (weights leaving a vertex sum to 1)."""
-    return g.edges.join(out_degrees(g), g.edges["src"] == F.col("id")).drop("id").withColumn(
+    return g.edges.join(_pin(out_degrees(g)), g.edges["src"] == F.col("id")).drop("id").withColumn(
         "weight", F.lit(1.0) / F.col("out_degree")).drop("out_degree")
 
 
@@ -244,7 +238,8 @@ def _undirected_pairs(edges: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
         pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("_mv", "u").alias("m"))
+    # The centre of a large component has all its members as neighbours: a hot key of the join.
+    low = _pin(both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("_mv", "u").alias("m")))
     linked = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return (linked.where(F.col("a") != F.col("b"))
             .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
@@ -346,8 +341,8 @@ def triangle_counts(g: Graph) -> DataFrame:
     """(id, triangles) for every vertex: triangles through it, ignoring direction, parallel
     edges and loops; vertices in none get 0."""
     pairs = _pin(_undirected_pairs(g.edges).select(F.col("lo").alias("a"), F.col("hi").alias("b")))
-    degree = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
-        F.count(F.lit(1)).alias("deg"))
+    degree = _pin(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("deg")))
     da = degree.select(F.col("id").alias("a"), F.col("deg").alias("da"))
     db = degree.select(F.col("id").alias("b"), F.col("deg").alias("db"))
     ranked = pairs.join(da, "a").join(db, "b")

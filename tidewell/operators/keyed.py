@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.ordering import global_position, newest_n_per_key, newest_per_key, shared_position
+from tidewell.session import pinned
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def with_position(rows: DataFrame, spec: KeySpec, name: str = "position") -> Dat
     """
     order = [*[F.col(c).asc() for c in spec.partition], *spec.clustering_order()]
     numbered = global_position(rows, order, "_g")
-    starts = numbered.groupBy(*spec.partition).agg(F.min("_g").alias("_start"))
+    starts = pinned(numbered.groupBy(*spec.partition).agg(F.min("_g").alias("_start")))
     return (numbered.join(starts, list(spec.partition))
             .withColumn(name, (F.col("_g") - F.col("_start") + 1).cast("int")).drop("_g", "_start"))
 
@@ -95,3 +96,30 @@ def season_standings(results: DataFrame) -> DataFrame:
         F.sum("points").alias("points"), F.count(F.lit(1)).alias("races"), F.sum("wins").alias("wins"))
     return shared_position(riders, ["race_year"], "points", "cyclist_id").select(
         "race_year", "cyclist_id", "points", "races", "wins", "position")
+
+
+def value_history(writes: DataFrame, spec: KeySpec, values: Sequence[str]) -> DataFrame:
+    """Periods in which each key held the same ``values``: primary key, values, valid_from and valid_to.
+
+    A write holds until the next one of its key or until it expires. Rows look at their neighbours by
+    position in one order over the whole log, not in a window per key, so a key with very many writes
+    spreads over all tasks like any other.
+    """
+    key = F.struct(*spec.primary)
+    expiry = F.timestamp_micros(F.unix_micros("written_at") + F.col("ttl_seconds") * 1_000_000)
+    order = [*spec.primary, *spec.write_order]
+    log = pinned(global_position(writes.select(*order, *values, "ttl_seconds"), order, "n"))
+    later = log.select((F.col("n") - 1).alias("n"), key.alias("next_key"), F.col("written_at").alias("next_at"))
+    held = (log.join(later, "n", "left").drop("n")
+            .withColumn("valid_to", F.least(F.when(F.col("next_key") == key, F.col("next_at")), expiry))
+            .where("valid_to is null or valid_to > written_at").drop("next_key", "next_at", "ttl_seconds"))
+    held = pinned(global_position(held, order, "n"))
+    state = F.struct(*spec.primary, *values)
+    earlier = held.select((F.col("n") + 1).alias("n"), state.alias("before"), F.col("valid_to").alias("until"))
+    goes_on = F.coalesce((F.col("until") == F.col("written_at")) & F.col("before").eqNullSafe(state), F.lit(False))
+    starts = pinned(global_position(held.join(earlier, "n", "left").where(~goes_on).drop("before", "until", "valid_to"), ["n"], "period"))
+    ends = starts.select((F.col("period") - 1).alias("period"), (F.col("n") - 1).alias("last"))
+    total = held.agg(F.max("n")).first()[0] or 0
+    last = held.select(F.col("n").alias("last"), "valid_to")
+    return (starts.join(ends, "period", "left").withColumn("last", F.coalesce("last", F.lit(total))).join(last, "last")
+            .select(*spec.primary, *values, F.col("written_at").alias("valid_from"), "valid_to"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidewell.functions.news import (MESSAGE_FIELDS, decode_messages, field_or_default, is_object,
                                      message_text, phrase_mentions)
 from tidewell.operators.ordering import global_position
+from tidewell.operators.similarity import shared_feature_pairs
+from tidewell.session import pinned
 
 DEFAULTS = {"headline": "No headline", "summary": "No summary", "source": "Unknown"}
 
@@ -103,9 +105,10 @@ def fetch_stats(feed: DataFrame, bucket: Column | None = None) -> DataFrame:
     running maximum is computed per day of fetches and carried across days through a
     table with one row per day, so no single task holds the whole fetch history.
     """
-    decoded = decode_messages(feed).select("msg_offset", "fetch_id", "fetched_at", "id", "keys")
-    fetches = feed.groupBy("fetch_id").agg(F.min("fetched_at").alias("fetched_at"))
-    items = decoded.where(is_object())
+    # The messages themselves are read and decoded once; what follows needs only these few columns.
+    decoded = pinned(decode_messages(feed).select("msg_offset", "fetch_id", "fetched_at", "id", is_object().alias("item")))
+    fetches = decoded.groupBy("fetch_id").agg(F.min("fetched_at").alias("fetched_at"))
+    items = decoded.where("item")
     firsts = (items.where(F.col("id").isNotNull()).groupBy("id")
               .agg(F.min(F.struct("fetched_at", "fetch_id", "msg_offset")).alias("_f"))
               .groupBy(F.col("_f.fetch_id").alias("fetch_id")).agg(F.count(F.lit(1)).alias("_first")))
@@ -119,7 +122,7 @@ def fetch_stats(feed: DataFrame, bucket: Column | None = None) -> DataFrame:
                      (F.coalesce("_null_ids", F.lit(0)) + F.coalesce("_first", F.lit(0))).cast("bigint").alias("new_items"),
                      "_max_id"))
     day = bucket if bucket is not None else F.date_trunc("day", F.col("fetched_at"))
-    stats = stats.withColumn("_day", day)
+    stats = pinned(stats.withColumn("_day", day))
     within = Window.partitionBy("_day").orderBy("fetched_at", "fetch_id").rowsBetween(Window.unboundedPreceding, 0)
     stats = stats.withColumn("_run", F.max("_max_id").over(within))
     days = stats.groupBy("_day").agg(F.max("_max_id").alias("_day_max"))
@@ -129,3 +132,16 @@ def fetch_stats(feed: DataFrame, bucket: Column | None = None) -> DataFrame:
             .select("fetch_id", "fetched_at", "items", "new_items",
                     (F.col("items") - F.col("new_items")).alias("duplicates"),
                     F.greatest("_run", "_before").alias("last_id")))
+
+
+def entity_ties(mention_rows: DataFrame) -> DataFrame:
+    """Pairs of entities mentioned in the same message: in how many messages, and that number's share of
+    the messages with either of them."""
+    present = pinned(mention_rows.select(F.col("entity").alias("item"), F.col("msg_offset").alias("feature")).distinct()
+                     .withColumn("weight", F.lit(1)))
+    messages = pinned(present.groupBy("item").agg(F.count(F.lit(1)).alias("n")))
+    pairs = shared_feature_pairs(present)
+    for side in ("low", "high"):
+        pairs = pairs.join(messages.select(F.col("item").alias(side), F.col("n").alias(f"n_{side}")), side)
+    return pairs.select(F.col("low").alias("entity_a"), F.col("high").alias("entity_b"), F.col("shared").alias("messages"),
+                        (F.col("shared") / (F.col("n_low") + F.col("n_high") - F.col("shared"))).alias("strength"))

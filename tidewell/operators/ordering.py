@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.session import checkpoint_root
+from tidewell.session import checkpoint_root, pinned
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -65,7 +65,8 @@ def shared_position(df: DataFrame, within: Sequence[str], score: str, key: str,
     numbered = global_position(df, order, "_place")
     firsts = numbered.groupBy(*within, score).agg(F.min("_place").alias("_first"))
     starts = firsts.groupBy(*within).agg(F.min("_first").alias("_start"))
-    places = firsts.join(starts, list(within)).select(*within, score, (F.col("_first") - F.col("_start") + 1).cast("int").alias(name))
+    places = pinned(firsts.join(starts, list(within)).select(
+        *within, score, (F.col("_first") - F.col("_start") + 1).cast("int").alias(name)))
     return numbered.drop("_place").join(places, [*within, score])
 
 

@@ -8,10 +8,11 @@ last and only for the rows that survive ordering or filtering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.operators.ordering import global_position, top_k
+from tidewell.session import pinned
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def attach_titles(rows: DataFrame, movies: DataFrame, small: bool = False) -> Da
     """
     titles = movies.select("movie_id", "title")
     if small:
+        rows = pinned(rows)  # read twice below
         titles = titles.join(F.broadcast(rows.select("movie_id")), "movie_id", "left_semi")
     return rows.join(titles, "movie_id", "left")
 
@@ -176,3 +178,15 @@ def movie_mean_rmse(ratings: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("rows"),
         F.sqrt(F.greatest(F.sum(F.col("ss") - F.col("s") * F.col("s") / F.col("n")), F.lit(0.0)) / F.sum("n")).alias("rmse"),
     )
+
+
+def user_retention(activities: DataFrame) -> DataFrame:
+    """Per month of first activity and number of months since: users active again, and their share.
+
+    ``activities``: user_id and ``at``, one row per activity. Users shrink to one row per active month first."""
+    months = activities.select("user_id", F.trunc("at", "month").alias("month")).distinct()
+    first = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))  # a user has few months
+    since = (F.months_between("month", "cohort")).cast("int")
+    users = first.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("users"))
+    whole = F.max(F.when(F.col("months_since") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return users.select("cohort", "months_since", "users", (F.col("users") / whole).alias("share"))

@@ -144,3 +144,30 @@ SELECT m.movie_id, m.title, coalesce(num_ratings, 0) AS num_ratings, avg_rating,
 FROM movies m LEFT JOIN r USING (movie_id) LEFT JOIN t USING (movie_id) LEFT JOIN v USING (movie_id) LEFT JOIN p USING (movie_id)
      LEFT JOIN film_metadata f USING (movie_id)
 """
+
+
+def character_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """How often each role's character is named in the plot summary of its film."""
+    return L.character_mentions(*tables(spark, base, "character_metadata", "plot_summaries"))
+
+
+CHARACTER_MENTIONS_SQL = r"""
+WITH s AS (SELECT movie_id, regexp_extract_all(lower(summary), '[\p{L}\p{Nd}]+') AS t FROM plot_summaries),
+r AS (SELECT role_id, movie_id, character_name, regexp_extract_all(lower(character_name), '[\p{L}\p{Nd}]+') AS c
+      FROM character_metadata WHERE character_name IS NOT NULL),
+m AS (SELECT role_id, movie_id, character_name, list_filter(range(1, len(t) - len(c) + 2), lambda i: t[i:i + len(c) - 1] = c) AS places
+      FROM r JOIN s USING (movie_id) WHERE len(c) > 0)
+SELECT role_id, movie_id, character_name, len(places) AS mentions, CAST(places[1] AS INTEGER) AS first_term FROM m
+"""
+
+
+def shared_character_names(spark: SparkSession, base: str) -> DataFrame:
+    """Character names used in at least two different movies, with every role that bears them."""
+    (roles,) = tables(spark, base, "character_metadata")
+    return L.shared_character_names(roles)
+
+
+SHARED_CHARACTER_NAMES_SQL = """
+SELECT role_id, character_name, movie_id, movies FROM character_metadata
+JOIN (SELECT character_name, count(DISTINCT movie_id) AS movies FROM character_metadata GROUP BY 1 HAVING movies > 1) USING (character_name)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import graph as G
+from tidewell.operators.flights import delay_report
 from tidewell.operators.ordering import global_position, top_k
 from tidewell.plans.common import stored, tables
 
@@ -252,3 +253,17 @@ t AS (SELECT e1.a AS x, e1.b AS y, e2.b AS z FROM e e1 JOIN e e2 ON e2.a = e1.b
 m AS (SELECT x AS id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t)
 SELECT v.id, CAST(count(m.id) AS BIGINT) AS triangles FROM vertices v LEFT JOIN m USING (id) GROUP BY v.id
 """)
+
+
+def flight_delay_report(spark: SparkSession, base: str) -> DataFrame:
+    """Punctuality per carrier and month, with subtotals and a grand total."""
+    (flights,) = tables(spark, base, "flights")
+    return delay_report(flights)
+
+
+FLIGHT_DELAY_REPORT_SQL = """
+WITH f AS (SELECT carrier, CAST(date_trunc('month', fl_date) AS DATE) AS month, CASE WHEN NOT isnan(dep_delay) THEN dep_delay END AS d FROM flights)
+SELECT carrier, month, count(*) AS flights, count(*) - count(d) AS cancelled, avg(d) AS mean_delay,
+       quantile_disc(d, 0.5) AS median_delay, quantile_disc(d, 0.95) AS p95_delay, avg(CASE WHEN d >= 15 THEN 1 WHEN d < 15 THEN 0 END) AS late_share
+FROM f GROUP BY CUBE (carrier, month) HAVING count(*) > 0
+"""

@@ -181,3 +181,22 @@ s AS (SELECT race_year, cyclist_id, CAST(sum(coalesce(points, 0)) AS BIGINT) AS
              count(*) FILTER (rank = 1) AS wins FROM resolved GROUP BY race_year, cyclist_id)
 SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY points DESC) AS INTEGER) AS position FROM s
 """
+
+
+def result_history(spark: SparkSession, base: str) -> DataFrame:
+    """Who held each place of each race from when until when, after overwrites and expiry; stored as a table."""
+    (writes,) = tables(spark, base, "keyed_writes")
+    return stored(spark, base, "result_history", K.value_history(writes, RACES, ["cyclist_id", "cyclist_name", "points"]))
+
+
+RESULT_HISTORY_SQL = """
+WITH w AS (SELECT *, lead(written_at) OVER (PARTITION BY race_year, race_name, rank ORDER BY written_at, write_id) AS next_at FROM keyed_writes),
+h AS (SELECT *, least(next_at, written_at + ttl_seconds * INTERVAL 1 SECOND) AS valid_to FROM w),
+k AS (SELECT *, (cyclist_id, cyclist_name, points) AS v FROM h WHERE valid_to IS NULL OR valid_to > written_at),
+f AS (SELECT *, CASE WHEN lag(valid_to) OVER o = written_at AND lag(v) OVER o IS NOT DISTINCT FROM v THEN 0 ELSE 1 END AS starts
+      FROM k WINDOW o AS (PARTITION BY race_year, race_name, rank ORDER BY written_at, write_id)),
+p AS (SELECT *, sum(starts) OVER (PARTITION BY race_year, race_name, rank ORDER BY written_at, write_id) AS period FROM f)
+SELECT race_year, race_name, rank, any_value(cyclist_id) AS cyclist_id, any_value(cyclist_name) AS cyclist_name, any_value(points) AS points,
+       min(written_at) AS valid_from, CASE WHEN count(*) = count(valid_to) THEN max(valid_to) END AS valid_to
+FROM p GROUP BY race_year, race_name, rank, period
+"""

@@ -179,3 +179,18 @@ c AS (SELECT CAST(DATE '1970-01-01' + CAST(floor(datetime / 86400) AS INTEGER) A
       FROM mentions JOIN kept USING (msg_offset) WHERE datetime BETWEEN -62135596800 AND 253402300799 GROUP BY ALL)
 SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY mentions DESC, entity) AS INTEGER) AS position FROM c
 """
+
+
+def entity_network(spark: SparkSession, base: str) -> DataFrame:
+    """Name phrases that occur together in the news: every pair in the same message, with the strength of the tie."""
+    return N.entity_ties(N.mentions(N.kept_texts(_feed(spark, base))))
+
+
+ENTITY_NETWORK_SQL = "WITH " + _DECODED_SQL + "," + _KEPT_SQL + """,
+p AS (SELECT DISTINCT msg_offset, entity FROM mentions),
+n AS (SELECT entity, count(*) AS n FROM p GROUP BY entity),
+t AS (SELECT a.entity AS entity_a, b.entity AS entity_b, count(*) AS messages
+      FROM p a JOIN p b ON a.msg_offset = b.msg_offset AND a.entity < b.entity GROUP BY ALL)
+SELECT entity_a, entity_b, messages, messages / (x.n + y.n - messages) AS strength
+FROM t JOIN n x ON x.entity = entity_a JOIN n y ON y.entity = entity_b
+"""

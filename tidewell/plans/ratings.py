@@ -265,3 +265,18 @@ REGRESSION_RMSE_SQL = """
 WITH r AS (SELECT rating, avg(rating) OVER (PARTITION BY movie_id) AS m FROM ratings WHERE rating IS NOT NULL)
 SELECT count(*) AS rows, sqrt(avg((rating - m) * (rating - m))) AS rmse FROM r
 """
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """For each month of first activity, the users active again in every later month. Ratings and tags count."""
+    ratings, tags = tables(spark, base, "ratings", "tags")
+    return R.user_retention(ratings.selectExpr("user_id", "rated_at as at").union(tags.selectExpr("user_id", "tagged_at as at")))
+
+
+USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', t) AS DATE) AS month
+           FROM (SELECT user_id, rated_at AS t FROM ratings UNION ALL SELECT user_id, tagged_at FROM tags)),
+c AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY user_id),
+u AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS users FROM a JOIN c USING (user_id) GROUP BY ALL)
+SELECT *, users / max(users) FILTER (months_since = 0) OVER (PARTITION BY cohort) AS share FROM u
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast conversion from measured sizes).
@@ -57,6 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in reliable storage.
+
+    Besides sparing later steps the work, this lets Spark split hot keys: it cuts a skewed side of a
+    join into several tasks only if the other side comes straight from a shuffle of stored rows, not
+    out of an aggregation by the same key.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
