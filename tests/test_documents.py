@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewell.operators import documents as D
+from tidewell.operators.places import nearest_in_group
 from tidewell.plans import documents as P
 from comparison import assert_same, data_dir
 
@@ -28,6 +30,7 @@ CASES = [
     (P.doc_map_reduce_count, P.DOC_MAP_REDUCE_COUNT_SQL),
     (P.listing_regex_search, P.LISTING_REGEX_SEARCH_SQL),
     (P.restaurant_grade_streaks, P.RESTAURANT_GRADE_STREAKS_SQL),
+    (P.nearest_competitor, P.NEAREST_COMPETITOR_SQL),
 ]
 
 
@@ -78,3 +81,13 @@ def test_streaks_follow_dates_then_places(spark):
                                  "restaurant_id string, name string, grades array<struct<date:timestamp,grade:string>>")
     got = {r.restaurant_id: tuple(r)[2:] for r in D.grade_streaks(docs).collect()}
     assert got == {"a": (4, 2, 2), "b": (0, 0, 0), "c": (0, 0, 0), "d": (3, 2, 0), "e": (2, 1, 1)}
+
+
+def test_nearest_places_across_the_date_line_and_poles(spark):
+    """Far and near neighbours, equal places and one place alone in its group; made up for the test."""
+    places = {"a": (179.99, 0.0), "b": (-179.99, 0.0), "c": (10.0, 89.9), "d": (-170.0, 89.9), "e": (5.0, 50.0), "f": (5.0, 50.0), "g": (5.0, 50.0)}
+    rows = [(i, "x", *p) for i, p in places.items()] + [("h", "alone", 1.0, 1.0), ("i", "far", 0.0, 0.0), ("j", "far", 180.0, 0.0)]
+    got = {r.id: (r.nearest, r.distance_m) for r in nearest_in_group(spark.createDataFrame(rows, "id string, group string, lon double, lat double")).collect()}
+    assert {i: n for i, (n, _) in got.items()} == {"a": "b", "b": "a", "c": "d", "d": "c", "e": "f", "f": "e", "g": "e", "h": None, "i": "j", "j": "i"}
+    metre = math.pi * 6_371_000 / 180
+    assert [got[i][1] for i in "acei"] == pytest.approx([0.02 * metre, 0.2 * metre, 0, 180 * metre]) and got["h"][1] is None

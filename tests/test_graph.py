@@ -140,3 +140,24 @@ def test_build_stores_edge_and_vertex_tables(spark, sf001):
     assert edges.columns == ["flight_id", "src", "dst", "carrier"]
     assert edges.count() == spark.read.parquet(f"{sf001}/flights.parquet").count()
     assert spark.table("graph_vertices").count() == vertices.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_itineraries_are_shortest(spark, folder):
+    base = data_dir(folder)
+    links = duck(base, "SELECT origin_airport_id AS s, dest_airport_id AS d, min(distance) AS m FROM flights "
+                       "WHERE distance >= 0 AND NOT isnan(distance) AND NOT isinf(distance) GROUP BY ALL")
+    ids = sorted(set(links.s) | set(links.d))
+    at = {v: i for i, v in enumerate(ids)}
+    link = {(s, d): m for s, d, m in links.itertuples(index=False, name=None)}
+    dist = np.full((len(ids), len(ids)), np.inf)
+    for (s, d), m in link.items():
+        dist[at[s], at[d]] = m
+    np.fill_diagonal(dist, 0)
+    for k in range(len(ids)):
+        dist = np.minimum(dist, dist[:, [k]] + dist[[k], :])
+    rows = P.shortest_itineraries(spark, base).collect()
+    assert len(rows) == np.isfinite(dist).sum() - len(ids)
+    for r in rows:
+        assert r.distance == pytest.approx(dist[at[r.from_id], at[r.to_id]]) == pytest.approx(sum(link[x] for x in zip(r.path, r.path[1:])))
+        assert (r.path[0], r.path[-1], len(set(r.path)), len(r.path)) == (r.from_id, r.to_id, r.legs + 1, r.legs + 1)

@@ -28,6 +28,7 @@ CASES = [
     (P.user_rated_movies, P.USER_RATED_MOVIES_SQL),
     (P.regression_rmse, P.REGRESSION_RMSE_SQL),
     (P.user_retention, P.USER_RETENTION_SQL),
+    (P.user_sessions, P.USER_SESSIONS_SQL),
 ]
 
 

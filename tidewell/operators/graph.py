@@ -202,6 +202,28 @@ def hops_to_landmarks(route_pairs: DataFrame, landmarks: DataFrame, max_rounds:
     raise RoundLimitExceeded(f"landmark search did not finish in {max_rounds} rounds")
 
 
+def cheapest_paths(edges: DataFrame) -> DataFrame:
+    """(src, dst, cost, path) of the cheapest path between every two different vertices that one joins.
+
+    ``edges``: src, dst and a ``cost`` of 0 or more; the cheapest of parallel edges counts. Every round
+    adds one edge to the paths that the last round found or made cheaper, until none gets any cheaper.
+    """
+    links = _pin(edges.where("src != dst").groupBy("src", "dst").agg(F.min("cost").alias("cost")))
+    steps = links.select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("cost").alias("more"))
+    best = changed = _pin(links.select("src", "dst", "cost", F.array("src", "dst").alias("path")))
+    while not changed.isEmpty():
+        longer = (changed.join(steps, "dst").where("next != src")
+                  .groupBy("src", F.col("next").alias("dst"))
+                  .agg(F.min(F.struct((F.col("cost") + F.col("more")).alias("cost"), F.concat("path", F.array("next")).alias("path"))).alias("new")))
+        known = best.withColumnsRenamed({"cost": "old_cost", "path": "old_path"})
+        merged = longer.join(known, ["src", "dst"], "full")
+        cheaper = F.coalesce(F.col("new.cost") < F.col("old_cost"), F.col("old_cost").isNull())
+        merged = _pin(merged.select("src", "dst", cheaper.alias("cheaper"), F.when(cheaper, F.col("new.cost")).otherwise(F.col("old_cost")).alias("cost"),
+                                    F.when(cheaper, F.col("new.path")).otherwise(F.col("old_path")).alias("path")))
+        best, changed = merged.drop("cheaper"), merged.where("cheaper").drop("cheaper")
+    return best
+
+
 def membership_chains(links: DataFrame, start: DataFrame, repin_every: int = 8) -> DataFrame:
     """(member, distance, chain): the shortest chain of shared groups from ``start`` to every member.
 

@@ -190,3 +190,11 @@ def user_retention(activities: DataFrame) -> DataFrame:
     users = first.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("users"))
     whole = F.max(F.when(F.col("months_since") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
     return users.select("cohort", "months_since", "users", (F.col("users") / whole).alias("share"))
+
+
+def user_sessions(ratings: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of each user (a stream or a table): first and last rating and the number of movies. A rating
+    ``gap`` or more after the one before starts a new session; a late one may join two sessions."""
+    sessions = ratings.groupBy("user_id", F.session_window("rated_at", gap).alias("session")).agg(F.collect_set("movie_id").alias("movies"))
+    return sessions.select("user_id", F.col("session.start").alias("session_start"),
+                           (F.col("session.end") - F.expr(f"INTERVAL {gap}")).alias("session_end"), F.size("movies").cast("bigint").alias("movies"))

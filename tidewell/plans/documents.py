@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import documents as D
+from tidewell.operators.places import nearest_in_group, on_globe
 from tidewell.plans.common import stored, tables
 
 BEDBUG = "bedbug"
@@ -205,3 +206,24 @@ SELECT restaurant_id, any_value(name) AS name, coalesce(max(total), 0) AS inspec
        coalesce(max(length) FILTER (good), 0) AS longest_streak, coalesce(max(length) FILTER (good AND latest), 0) AS current_streak
 FROM restaurants LEFT JOIN r USING (restaurant_id) GROUP BY restaurant_id
 """
+
+
+def nearest_competitor(spark: SparkSession, base: str) -> DataFrame:
+    """For every restaurant with a place on the map, the nearest other one of the same cuisine."""
+    (restaurants,) = tables(spark, base, "restaurants")
+    coord = F.col("address.coord")
+    places = restaurants.where(on_globe(coord)).select(F.col("restaurant_id").alias("id"), F.trim("cuisine").alias("group"),
+                                                       coord[0].alias("lon"), coord[1].alias("lat"))
+    return nearest_in_group(places).select(F.col("id").alias("restaurant_id"), F.col("group").alias("cuisine"),
+                                           F.col("nearest").alias("competitor_id"), "distance_m")
+
+
+NEAREST_COMPETITOR_SQL = """
+WITH r AS (SELECT restaurant_id, trim(cuisine, ' ') AS cuisine, radians(address.coord[1]) AS lon, radians(address.coord[2]) AS lat FROM restaurants
+           WHERE len(address.coord) = 2 AND address.coord[1] BETWEEN -180 AND 180 AND address.coord[2] BETWEEN -90 AND 90),
+d AS (SELECT a.restaurant_id, a.cuisine, b.restaurant_id AS competitor_id,
+             CASE WHEN b.restaurant_id IS NOT NULL THEN 2 * 6371000 * asin(sqrt(least(1,
+        pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) END AS distance_m
+      FROM r a LEFT JOIN r b ON a.cuisine = b.cuisine AND a.restaurant_id <> b.restaurant_id)
+SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY restaurant_id ORDER BY distance_m, competitor_id) = 1
+"""

@@ -267,3 +267,13 @@ SELECT carrier, month, count(*) AS flights, count(*) - count(d) AS cancelled, av
        quantile_disc(d, 0.5) AS median_delay, quantile_disc(d, 0.95) AS p95_delay, avg(CASE WHEN d >= 15 THEN 1 WHEN d < 15 THEN 0 END) AS late_share
 FROM f GROUP BY CUBE (carrier, month) HAVING count(*) > 0
 """
+
+
+def shortest_itineraries(spark: SparkSession, base: str) -> DataFrame:
+    """The shortest connection by distance between every two airports, with the airports it passes."""
+    (flights,) = tables(spark, base, "flights")
+    usable = (F.col("distance") >= 0) & ~F.isnan("distance") & (F.col("distance") < float("inf"))
+    edges = flights.where(usable).select(F.col("origin_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"),
+                                         F.col("distance").alias("cost"))
+    return G.cheapest_paths(edges).select(F.col("src").alias("from_id"), F.col("dst").alias("to_id"), F.col("cost").alias("distance"),
+                                          (F.size("path") - 1).alias("legs"), "path")

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators import ratings as R
 from tidewell.plans.common import stored, tables
+from tidewell.session import ensure_utc, progress_folder
+from tidewell.sources.tables import read_table_stream
+from tidewell.streaming.runner import latest_batch, run_complete
 
 MIN_RATINGS = 100          # "rated more than 100 times" (strict)
 TOP_K = 10
@@ -280,3 +283,20 @@ c AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY user_id),
 u AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS users FROM a JOIN c USING (user_id) GROUP BY ALL)
 SELECT *, users / max(users) FILTER (months_since = 0) OVER (PARTITION BY cohort) AS share FROM u
 """
+
+
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming job: sessions of rating activity per user, ended by 30 minutes without a rating. Late
+    ratings count in their own session; another run goes on with new files."""
+    ensure_utc(spark)
+    run = progress_folder(spark, "user_sessions", base)
+    run_complete(R.user_sessions(read_table_stream(spark, base, "ratings")), f"{run}/sessions", f"{run}/checkpoint")
+    return latest_batch(spark, f"{run}/sessions")
+
+
+USER_SESSIONS_SQL = """
+WITH g AS (SELECT *, CASE WHEN rated_at < lag(rated_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+           FROM ratings WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY rated_at, starts DESC ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(DISTINCT movie_id) AS movies FROM s GROUP BY user_id, session
+"""
