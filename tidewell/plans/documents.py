@@ -183,8 +183,8 @@ def listing_regex_search(spark: SparkSession, base: str, pattern: str = LISTING_
 
 LISTING_REGEX_SEARCH_SQL = f"""
 WITH m AS (SELECT _id, coalesce(regexp_matches(description, '(?i){LISTING_PATTERN}'), false) AS in_description,
-                  coalesce(len(list_filter(amenities, lambda a: regexp_matches(a, '(?i){LISTING_PATTERN}'))), 0) AS amenities,
-                  coalesce(len(list_filter(reviews, lambda r: regexp_matches(r.comments, '(?i){LISTING_PATTERN}'))), 0) AS comments
+                  CAST(coalesce(len(list_filter(amenities, lambda a: regexp_matches(a, '(?i){LISTING_PATTERN}'))), 0) AS INTEGER) AS amenities,
+                  CAST(coalesce(len(list_filter(reviews, lambda r: regexp_matches(r.comments, '(?i){LISTING_PATTERN}'))), 0) AS INTEGER) AS comments
            FROM listings)
 SELECT * FROM m WHERE in_description OR amenities > 0 OR comments > 0
 """
@@ -202,8 +202,9 @@ o AS (SELECT restaurant_id, coalesce(g.grade = 'A', false) AS good, row_number()
       FROM g WHERE g.date IS NOT NULL WINDOW w AS (PARTITION BY restaurant_id ORDER BY g.date, i)),
 b AS (SELECT *, n - row_number() OVER (PARTITION BY restaurant_id, good ORDER BY n) AS run FROM o),
 r AS (SELECT restaurant_id, total, good, count(*) AS length, max(n) = total AS latest FROM b GROUP BY restaurant_id, total, good, run)
-SELECT restaurant_id, any_value(name) AS name, coalesce(max(total), 0) AS inspections,
-       coalesce(max(length) FILTER (good), 0) AS longest_streak, coalesce(max(length) FILTER (good AND latest), 0) AS current_streak
+SELECT restaurant_id, any_value(name) AS name, CAST(coalesce(max(total), 0) AS INTEGER) AS inspections,
+       CAST(coalesce(max(length) FILTER (good), 0) AS INTEGER) AS longest_streak,
+       CAST(coalesce(max(length) FILTER (good AND latest), 0) AS INTEGER) AS current_streak
 FROM restaurants LEFT JOIN r USING (restaurant_id) GROUP BY restaurant_id
 """
 
