@@ -34,7 +34,7 @@ from tidewell.llm.words import Texts, as_long, byte_codes, chunks, prefix_hashes
 
 ORDER = 5
 SHARED = 3
-COMMON = 1 << 21
+COMMON = 1 << 19
 BUCKET = 1 << 18  # strings whose code lengths are found together, about
 HELD = 1 << 21  # strings that a task counts before it passes them on
 TEXT_END = 0xFF  # not a byte of UTF-8
