@@ -11,7 +11,7 @@ import pytest
 from tidewell.llm import (decontamination, licenses, mixing, near_duplicates, quality, repeats, scoring, surrogates,
                           toxicity, url_filter)
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, row string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, `first name` string"
 
 
 def words(seed: int, n: int) -> str:

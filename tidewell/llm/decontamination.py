@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.store import keep
+from tidewell.llm.store import keep, row_and
 from tidewell.llm.words import Texts, as_long, chunks, filter_bits, lists, may_hold, prefix_hashes, range_hashes, windows
 
 SEED = 5
@@ -139,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
             yield rows.filter(pa.array(np.diff(begins) > 0))
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    near = keep(rows.mapInArrow(with_seeds, f"row {rows.schema['row'].dataType.simpleString()}, text string, seeds array<long>")
+    near = keep(rows.mapInArrow(with_seeds, row_and(rows, "text string, seeds array<long>"))
                 .withColumn("number", F.monotonically_increasing_id()), "seeded-documents")
     pairs = (near.select("number", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
              .select("number", "item").distinct())

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.llm.store import row_and
 from tidewell.llm.words import Texts, chunks, window_starts
 from tidewell.session import checkpoint_root
 
@@ -87,7 +88,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """The other columns of ``docs`` as struct ``row``, with the counts the rules are made of."""
     keep = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     narrow = docs.select(keep.alias("row"), F.col(text).alias("text"))
-    return narrow.mapInArrow(_count, f"row {narrow.schema['row'].dataType.simpleString()}, {COUNTS}")
+    return narrow.mapInArrow(_count, row_and(narrow, COUNTS))
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.store import keep
+from tidewell.llm.store import keep, row_and
 from tidewell.llm.words import Texts, as_long, byte_codes, chunks, prefix_hashes, range_hashes
 
 ORDER = 5
@@ -217,7 +217,6 @@ def add_up(texts: DataFrame, tables: list[tuple[Callable, DataFrame]], lower: bo
     values = [c for _, table in tables for c in table.columns if c not in ("key", "n")]
     sent = texts.sparkSession.sparkContext.broadcast([_most_common(t) for _, t in tables])
     ways = [strings for strings, _ in tables]
-    kind = texts.schema["row"].dataType.simpleString()
     names = ["row", "code", "kind", "key", "times", "n_tokens", *values]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +245,7 @@ def add_up(texts: DataFrame, tables: list[tuple[Callable, DataFrame]], lower: bo
                  pa.array(texts.n_words + 1), *[pa.array(sums[c]) for c in values]], names)
 
     parts = texts.select("row", "text", "group").mapInArrow(
-        add, f"row {kind}, code long, kind int, key long, times long, n_tokens long, " + ", ".join(f"{c} double" for c in values))
+        add, row_and(texts, "code long, kind int, key long, times long, n_tokens long, " + ", ".join(f"{c} double" for c in values)))
     known = None
     for way, (_, table) in enumerate(tables):
         table = table.select(F.lit(way).alias("kind"), "key", *[F.col(c).alias(f"one_{c}") for c in values if c in table.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tidewell.session import run_folder
 
@@ -13,3 +14,8 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_and(rows: DataFrame, columns: str = "") -> StructType:
+    """The schema of struct ``row`` in ``rows``, whatever its columns are called, and of ``columns`` (name type, ...)."""
+    return StructType([rows.schema["row"], *(StructType.fromDDL(columns) if columns else [])])

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.store import keep
+from tidewell.llm.store import keep, row_and
 from tidewell.llm.words import chunks
 
 # Forms of address, by the gender they tell.
@@ -219,7 +219,6 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", length:
     """``docs`` with surrogates in ``text``; ``length`` names a column that holds the text's length."""
     secret = key.encode()
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
 
     def split(with_entities: bool):
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,8 +234,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", length:
                 yield pa.record_batch([batch.column("row"), batch.column("text"), named], ["row", "text", "found"])
         return choose
 
-    clean = rows.mapInArrow(split(False), f"row {kind}").select("row.*")
-    marked = keep(rows.mapInArrow(split(True), f"row {kind}, text string, found array<struct<kind:string,known_as:string>>")
+    clean = rows.mapInArrow(split(False), row_and(rows)).select("row.*")
+    marked = keep(rows.mapInArrow(split(True), row_and(rows, "text string, found array<struct<kind:string,known_as:string>>"))
                   .withColumn("number", F.monotonically_increasing_id()), "personal-data")
     redraws = settle_clashes(marked.select(F.inline("found")).distinct(), secret)
     of_text = (marked.select("number", F.inline("found")).join(redraws, ["kind", "known_as"])
@@ -249,7 +248,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", length:
             yield pa.record_batch([batch.column("row"), pa.array(new, pa.string())], ["row", "new"])
 
     changed = (marked.join(of_text, "number", "left").select("row", "text", "redraws")
-               .mapInArrow(rewrite, f"row {kind}, new string"))
+               .mapInArrow(rewrite, row_and(rows, "new string")))
     now = {text: F.col("new")} | ({length: F.length("new").cast(docs.schema[length].dataType)} if length else {})
     return clean.unionByName(changed.select(*[now.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]))
 

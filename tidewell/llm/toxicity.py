@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.store import keep
+from tidewell.llm.store import keep, row_and
 from tidewell.llm.words import chunks
 
 LABELLED = 20_000
@@ -180,7 +180,7 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFra
             yield pa.record_batch([batch.column("row"), pa.array(sent.value.scores(texts))], ["row", "score"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return rows.mapInArrow(score, row_and(rows, "score double"))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
