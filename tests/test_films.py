@@ -8,10 +8,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tidewell.operators import films as L
+from tidewell.operators import plots as T
 from tidewell.operators.graph import membership_chains
 from tidewell.operators.search import build_index, search
 from tidewell.operators.similarity import nearest_by_cosine
@@ -116,3 +118,36 @@ def test_unreadable_films_are_set_aside(spark):
     aside = spark.table("film_catalog_quarantine")
     assert aside.count() > 0 and kept + aside.count() == spark.read.parquet(f"{base}/film_metadata.parquet").count()
     assert aside.where("movie_id is null").count() == 0
+
+
+def log_loss(rows: pd.DataFrame, chance: pd.Series) -> float:
+    return -np.log(np.where(rows.actual, chance, 1 - chance).clip(1e-12)).mean()
+
+
+def test_genres_are_predicted_no_worse_than_by_their_shares(spark):
+    base = data_dir("sf0.1")
+    got = P.genre_prediction(spark, base).toPandas()
+    assert not got.duplicated(["movie_id", "genre"]).any() and got.probability.between(0, 1).all()
+    shares = got.groupby("genre").actual.mean()
+    assert log_loss(got, got.probability) <= log_loss(got, got.genre.map(shares)) + 0.01
+
+
+def test_a_telling_word_decides_its_genre(spark):
+    r = random.Random(2)
+    noise = [f"w{i}" for i in range(300)]
+    rows = [(i, (["Noir"] if i % 9 == 0 else []) + (["Drama"] if r.random() < 0.4 else []) or ["Other"]) for i in range(1500)]
+    films = spark.createDataFrame([(i, g, r.choices(noise, k=20) + ["shadow"] * ("Noir" in g)) for i, g in rows],
+                                  "movie_id long, genres array<string>, terms array<string>")
+    got = T.genre_chances(T.genre_model(films.where("movie_id < 1300")), films.where("movie_id >= 1300")).toPandas()
+    noir = got[got.genre == "Noir"]
+    assert ((noir.probability > 0.5) == noir.actual).mean() >= 0.95 and set(got.genre) == {"Noir", "Drama", "Other"}
+
+
+def test_topics_separate_separate_words(spark):
+    r = random.Random(6)
+    words = {s: [f"{s}{i}" for i in range(15)] for s in ("sea", "war")}
+    rows = [(i, " ".join(r.choices(words["sea" if i % 2 else "war"], k=30))) for i in range(200)]
+    got = T.plot_topics(spark.createDataFrame(rows, "movie_id long, summary string"), topics=2).toPandas()
+    assert np.allclose(got.groupby("movie_id").share.sum(), 1) and len(got) == 400
+    main = got[got.share > 0.5]
+    assert {(m % 2, w[:3]) for m, ws in zip(main.movie_id, main.words) for w in ws} == {(1, "sea"), (0, "war")}

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import films as L
-from tidewell.operators.ratings import attach_titles, latest_user_ratings
+from tidewell.operators import plots as T
+from tidewell.operators.features import keyed_split
+from tidewell.operators.ratings import NO_GENRE, attach_titles, latest_user_ratings
 from tidewell.operators.search import build_index, search, text_terms
 from tidewell.operators.similarity import nearest_by_cosine
-from tidewell.plans.common import stored, tables
+from tidewell.plans.common import fresh_result_folder, stored, tables
+from tidewell.session import pinned
 
 TOP_K = 10
+SEED = 42
 
 
 def plot_search(spark: SparkSession, base: str) -> DataFrame:
@@ -171,3 +175,22 @@ SHARED_CHARACTER_NAMES_SQL = """
 SELECT role_id, character_name, movie_id, movies FROM character_metadata
 JOIN (SELECT character_name, count(DISTINCT movie_id) AS movies FROM character_metadata GROUP BY 1 HAVING movies > 1) USING (character_name)
 """
+
+
+def plot_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Topics of plot summaries: each film's mixture, and the words that make up each topic."""
+    (summaries,) = tables(spark, base, "plot_summaries")
+    return T.plot_topics(summaries)
+
+
+def genre_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Chance of every genre for films that the model hasn't seen, from the words of their summaries. A tenth
+    of the films is held out; the fitted model is saved below the job's output folder."""
+    movies, summaries = tables(spark, base, "movies", "plot_summaries")
+    genres = F.array_distinct(F.split("genres", r"\|"))
+    films = (movies.where(F.col("genres") != NO_GENRE).select("movie_id", genres.alias("genres"))
+             .join(summaries.select("movie_id", text_terms(F.col("summary")).alias("terms")), "movie_id"))
+    films = pinned(keyed_split(films, ["movie_id"], [0.9, 0.1], SEED))
+    model = T.genre_model(films.where("split = 'train'"))
+    model.save(fresh_result_folder(spark, base, "genre_prediction"))
+    return T.genre_chances(model, films.where("split = 'test'"))
