@@ -245,6 +245,23 @@ def test_licenses_inside_text(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_usual_headers_name_their_license(spark):
+    """Wordings as they stand in source files and on web pages, one text for each."""
+    texts = {
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public\n"
+                   "# License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GPL-2.0": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free\n"
+                   " * Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0", "MIT": "/* SPDX-License-Identifier: MIT */", "MPL-2.0": "# SPDX-License-Identifier: MPL-2.0",
+    }
+    rows = [(name, f"{words(i, 40)}\n{text}\n{words(90 + i, 40)}") for i, (name, text) in enumerate(texts.items())]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert sorted((r.row.name, r.license) for r in found) == sorted((n, n) for n in texts)
+
+
 def test_short_notices_are_found_among_any_neighbours(spark):
     notices = {n: [f"Released under the {n} License"] for n in ("MIT", "BSD", "Eclipse", "Artistic")}
     rows = [(n, f"{words(2 * i, 20)} {text} {words(2 * i + 1, 20)}") for n, (text,) in notices.items() for i in range(250)]

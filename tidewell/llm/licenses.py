@@ -24,21 +24,29 @@ STEP = 4
 BANDS = 16
 CONTAINED = 0.8
 
-# Notices by SPDX license identifier; a license can have several wordings.
-NOTICES = {
+# Notices by SPDX license identifier; a license can have several wordings: how people name it, the
+# usual header of source files, and the sentence by which short licenses are known.
+WORDINGS = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
+NOTICES = {name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in WORDINGS.items()}
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
