@@ -7,7 +7,7 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import FeatureHasher, HashingTF, Tokenizer
+from pyspark.ml.feature import FeatureHasher, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
@@ -223,3 +223,20 @@ def test_tuned_model_is_saved_with_its_ids(spark):
     loaded = R.Factorisation(ALSModel.load(f"{path}/model"), spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
     scores = [{(r.user_id, r.movie_id): r.prediction for r in R.predict(f, ratings).collect()} for f in (best, loaded)]
     assert scores[0] == scores[1] and len(scores[0]) == len(rows)
+
+
+def test_stop_words_are_dropped(spark, sf001):
+    stop = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
+    tokens = {r.review_id: r.tokens for r in P.tokenize(spark, sf001).collect()}
+    got = {r.review_id: r.filtered for r in P.remove_stop_words(spark, sf001).collect()}
+    assert got == {i: [t for t in ts if t not in stop] for i, ts in tokens.items() if ts is not None}
+    few = spark.createDataFrame([(1, ["the", "sea", "isn't", "The", "", "calm"]), (2, [])], "review_id long, tokens array<string>")
+    assert [r.filtered for r in X.remove_stop_words(few).orderBy("review_id").collect()] == [["sea", "", "calm"], []]
+
+
+def test_every_movie_gets_its_best_users(spark, sf001):
+    got = P.recommend_for_items(spark, sf001).toPandas()
+    assert got.movie_id.nunique() == P._ratings(spark, sf001).select("movie_id").distinct().count()
+    for _, g in got.groupby("movie_id"):
+        g = g.sort_values("position")
+        assert list(g.position) == list(range(1, 11)) and (np.diff(g.score.to_numpy()) <= 1e-6).all()

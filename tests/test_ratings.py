@@ -93,3 +93,15 @@ def test_few_raters_are_estimated_within_five_per_cent(spark):
     ratings = spark.range(30_000).selectExpr("cast(id % 2000 as int) movie_id", "cast(id * 7919 as int) user_id", "3.0D rating")
     raters = {r.raters for r in ratings_operators.approx_distinct_raters(ratings).collect()}
     assert raters == {15}
+
+
+def test_late_files_merge_into_current_ratings(spark, tmp_path):
+    """A second file holds older, newer and repeated ratings; made up for the test."""
+    base, path = str(tmp_path), f"{tmp_path}/ratings.parquet"
+    rows = [(1, 1, 3.0, 5), (1, 1, 4.0, 9), (2, 1, None, 7), (1, 2, 1.0, 1)], [(1, 1, 5.0, 7), (1, 2, 2.0, 3), (1, 2, 1.0, 1), (3, 3, 0.5, 2)]
+    for part in rows:
+        df = spark.createDataFrame(part, "user_id long, movie_id long, rating double, s long")
+        df.select("user_id", "movie_id", "rating", F.timestamp_seconds("s").alias("rated_at")).write.mode("append").parquet(path)
+        for _ in range(2):
+            got = P.latest_user_ratings(spark, base).collect()
+    assert sorted((r.user_id, r.movie_id, r.rating, r.versions) for r in got) == [(1, 1, 4.0, 3), (1, 2, 2.0, 3), (3, 3, 0.5, 1)]

@@ -12,6 +12,7 @@ from tidewell.plans import words as P
 from tidewell.sources.tables import SCHEMAS
 from tidewell.streaming.runner import latest_batch, run_complete
 from tidewell.streaming.word_count import token_counts
+from tidewell.sources.sinks import read_text_pairs, write_text_lines
 from comparison import assert_same, data_dir
 
 CASES = [
@@ -57,3 +58,10 @@ def test_stream_restart_counts_once(spark, sf001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     total = summaries.select(F.sum(F.size(F.split("summary", " ", -1)))).first()[0]
     assert got.agg(F.sum("count")).first()[0] == total
+
+
+def test_line_breaks_in_words_survive_text_files(spark, tmp_path):
+    words = ["a\nb", "tab\tc", "\\n", "\\", "x\r\n\\\ny", "plain"]
+    rows = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, count long")
+    write_text_lines(rows, f"{tmp_path}/lines", "\t")
+    assert {r.key: r["count"] for r in read_text_pairs(spark, f"{tmp_path}/lines", "\t").collect()} == {w: i for i, w in enumerate(words)}

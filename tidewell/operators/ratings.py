@@ -140,6 +140,16 @@ def latest_user_ratings(ratings: DataFrame) -> DataFrame:
                     F.col("_w.rated_at").alias("rated_at"), "versions"))
 
 
+def merge_user_ratings(current: DataFrame | None, ratings: DataFrame) -> DataFrame:
+    """``current``, a result of ``latest_user_ratings``, brought up to date with more rows, in whatever order they come."""
+    new = latest_user_ratings(ratings)
+    if current is None:
+        return new
+    return (current.select(*new.columns).union(new).groupBy("user_id", "movie_id")
+            .agg(F.max(F.struct("rated_at", "rating")).alias("_w"), F.sum("versions").alias("versions"))
+            .select("user_id", "movie_id", "_w.rating", "_w.rated_at", "versions"))
+
+
 def distinct_rating_rows(ratings: DataFrame) -> DataFrame:
     """Each distinct rating row (nulls equal to nulls) with the number of its copies."""
     return ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(

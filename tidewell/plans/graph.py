@@ -114,8 +114,10 @@ ORDER BY out_degree DESC, id LIMIT 5
 
 
 def graph_filter_vertices(spark: SparkSession, base: str, states: tuple[str, ...] = STATE_SET) -> DataFrame:
-    """Subgraph of airports in a state set: flights between kept airports per (src, dst)."""
+    """Subgraph of airports in a state set: flights between kept airports per (src, dst). All kept airports,
+    those without such flights included, are stored as table ``airports_in_states``."""
     sub = G.filter_vertices(_graph(spark, base), F.col("state").isin(list(states)))
+    stored(spark, base, "airports_in_states", sub.vertices)
     return sub.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("flights"))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.operators import ratings as R
 from tidewell.plans.common import stored, tables
 from tidewell.session import ensure_utc, progress_folder
+from tidewell.sources.sinks import publish_table
 from tidewell.sources.tables import read_table_stream
-from tidewell.streaming.runner import latest_batch, run_complete
+from tidewell.streaming.runner import latest_batch, latest_folder, run_complete, run_merge
 
 MIN_RATINGS = 100          # "rated more than 100 times" (strict)
 TOP_K = 10
@@ -203,13 +204,14 @@ FROM g LEFT JOIN r USING (movie_id) GROUP BY g.genre
 
 
 def latest_user_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """Current rating of every user for every movie, stored as the current-ratings table.
-
-    The table is rebuilt from the whole delivered log and replaces the stored one
-    in one write, so reruns and late deliveries always give the same table.
-    """
-    (ratings,) = tables(spark, base, "ratings")
-    return stored(spark, base, "latest_user_ratings", R.latest_user_ratings(ratings))
+    """Current rating of every user for every movie; the latest rating wins, repeats collapse. Delivered files
+    are merged into the stored table ``latest_user_ratings`` once each, so another run only reads new ones."""
+    ensure_utc(spark)
+    run = progress_folder(spark, "latest_user_ratings", base)
+    run_merge(read_table_stream(spark, base, "ratings"), R.merge_user_ratings, f"{run}/current", f"{run}/checkpoint")
+    current = latest_folder(spark, f"{run}/current")
+    publish_table(spark, "latest_user_ratings", current)
+    return spark.read.parquet(current)
 
 
 LATEST_USER_RATINGS_SQL = """

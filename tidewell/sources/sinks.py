@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,9 +59,25 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def _one_line(text: Column) -> Column:
+    """``text`` without line breaks: these, and backslashes, are written with a backslash."""
+    for char, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(char), F.lit(written))
+    return text
+
+
+def _as_it_was(line: Column) -> Column:
+    """Undo ``_one_line``."""
+    def breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(line, r"\\\\"), breaks), "\\")
+
+
 def write_text_lines(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write each row as one delimited text line (part files in the new folder ``path``)."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")
+    """Write each row as one delimited text line (part files in the new folder ``path``). Line breaks
+    inside values are written as ``\\n`` and ``\\r``, a backslash as two."""
+    line = _one_line(F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])).alias("value")
     df.select(line).write.mode("errorifexists").text(path)
 
 
@@ -69,5 +85,5 @@ def read_text_pairs(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     """Read (key, count) lines written by ``write_text_lines``; the count is the last field."""
     lines = spark.read.text(path)
     cut = F.length("value") - F.locate(sep, F.reverse("value")) + 1
-    return lines.select(F.substring("value", F.lit(1), cut - 1).alias("key"),
+    return lines.select(_as_it_was(F.substring("value", F.lit(1), cut - 1)).alias("key"),
                         F.substring("value", cut + 1, 1 << 30).cast("bigint").alias("count"))
