@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.operators.inner_products import best_products
 from tidewell.operators.ordering import global_position
 from tidewell.session import checkpoint_root
 
@@ -124,10 +125,10 @@ def recommend_items(fact: Factorisation, k: int = 10, users: DataFrame | None =
     """(user_id, position, movie_id, score): the k best-scored items per user (all users, or
     the given ``user_id`` set); already-rated items are not excluded."""
     if users is None:
-        recs = fact.model.recommendForAllUsers(k)
+        flat = best_products(fact.model.userFactors, fact.model.itemFactors, k).withColumnsRenamed({"query": "_u", "target": "_i"})
     else:
         recs = fact.model.recommendForUserSubset(fact.encode(users.select("user_id")).select("_u"), k)
-    flat = _explode_recs(recs, "_u", "_i")
+        flat = _explode_recs(recs, "_u", "_i")
     return fact.decode_items(fact.decode_users(flat)).select("user_id", "position", "movie_id", "score")
 
 
