@@ -53,8 +53,10 @@ class OnlyFactors:
         self.userFactors, self.itemFactors = users, items
 
 
-def test_items_for_all_users_need_no_full_scoring(spark):
+def test_recommendations_for_all_need_no_full_scoring(spark):
     model = OnlyFactors(spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], SCHEMA),
                         spark.createDataFrame([(7, [3.0, 1.0]), (8, [1.0, 2.0])], SCHEMA))
     got = R.recommend_items(R.Factorisation(model), 1)
     assert sorted(map(tuple, got.collect())) == [(1, 1, 7, 3.0), (2, 1, 8, 2.0)]
+    got = R.recommend_users(R.Factorisation(model), 1)
+    assert sorted(map(tuple, got.collect())) == [(7, 1, 1, 3.0), (8, 1, 2, 2.0)]

@@ -135,8 +135,8 @@ def recommend_items(fact: Factorisation, k: int = 10, users: DataFrame | None =
 def recommend_users(fact: Factorisation, k: int = 10, items: DataFrame | None = None) -> DataFrame:
     """(movie_id, position, user_id, score): the k best-scored users per item."""
     if items is None:
-        recs = fact.model.recommendForAllItems(k)
+        flat = best_products(fact.model.itemFactors, fact.model.userFactors, k).withColumnsRenamed({"query": "_i", "target": "_u"})
     else:
         recs = fact.model.recommendForItemSubset(fact.encode(items.select("movie_id")).select("_i"), k)
-    flat = _explode_recs(recs, "_i", "_u")
+        flat = _explode_recs(recs, "_i", "_u")
     return fact.decode_users(fact.decode_items(flat)).select("movie_id", "position", "user_id", "score")
