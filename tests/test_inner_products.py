@@ -60,3 +60,11 @@ def test_items_for_all_users_need_no_full_scoring(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 1, 7, 3.0), (2, 1, 8, 2.0)]
     got = R.recommend_users(R.Factorisation(model), 1)
     assert sorted(map(tuple, got.collect())) == [(7, 1, 1, 3.0), (8, 1, 2, 2.0)]
+
+
+def test_scores_equal_those_of_single_users(spark):
+    """The scores are those that the model gives when it is asked for chosen users."""
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(1, 13) for m in range(1, 10) if (u + m) % 4]
+    fact = R.fit_als(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"))
+    users = spark.createDataFrame([(u,) for u in range(1, 13)], "user_id long")
+    assert sorted(map(tuple, R.recommend_items(fact, 3).collect())) == sorted(map(tuple, R.recommend_items(fact, 3, users).collect()))

@@ -133,9 +133,12 @@ def _score(rank: int, k: int):
             for part in _steps(len(rows) if keep else 0, len(ids)):
                 scores = rows[part] @ vectors.T
                 best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(names[part], keep)), pa.array(ids[best].ravel()), pa.array(np.take_along_axis(scores, best, 1).ravel())],
-                    ["query", "target", "score"])
+                # Added up in single precision, as the factorisation model scores one user or item.
+                single = np.zeros(best.shape, "f4")
+                for n in range(rank):
+                    single += rows[part, n, None].astype("f4") * vectors[best, n].astype("f4")
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names[part], keep)), pa.array(ids[best].ravel()),
+                                                  pa.array(single.ravel().astype(float))], ["query", "target", "score"])
     return score
 
 
