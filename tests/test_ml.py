@@ -225,6 +225,25 @@ def test_tuned_model_is_saved_with_its_ids(spark):
     assert scores[0] == scores[1] and len(scores[0]) == len(rows)
 
 
+def test_tuning_shuffles_little(spark, monkeypatch):
+    """All fits share one numbering of the ids, and each spreads its factors over a share of the cores only."""
+    numbered, number = [], R._id_table
+    monkeypatch.setattr(R, "_id_table", lambda ids, col, name: numbered.append(name) or number(ids, col, name))
+    rows = [(u + 2 ** 40, m + 2 ** 50, float(u % 3 + m % 2 + 1)) for u in range(40) for m in range(20)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    results, best = R.tune_als(ratings.where("movie_id % 4 != user_id % 4"), ratings.where("movie_id % 4 = user_id % 4"), [2, 3], [0.01, 0.1])
+    assert numbered == ["_u", "_i"]
+    assert best.model.userFactors.rdd.getNumPartitions() * 2 <= spark.sparkContext.defaultParallelism
+    assert [(r["rank"], r.regularisation, r.test_rows) for r in results.collect()] == [(k, g, 200) for k in (2, 3) for g in (0.01, 0.1)]
+
+
+def test_tuning_skips_unseen_ids_of_any_size(spark):
+    """Test rows whose user or movie isn't in training don't count, even if their ids are beyond 32 bits."""
+    train = spark.createDataFrame([(u, m, float(u % 3 + m % 2 + 1)) for u in range(12) for m in range(9)], "user_id long, movie_id long, rating double")
+    test = spark.createDataFrame([(1, 2, 2.0), (2 ** 40, 2, 2.0), (1, 2 ** 40, 2.0)], train.schema)
+    assert [r.test_rows for r in R.tune_als(train, test, [2], [0.01, 0.1])[0].collect()] == [1, 1]
+
+
 def test_stop_words_are_dropped(spark, sf001):
     stop = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
     tokens = {r.review_id: r.tokens for r in P.tokenize(spark, sf001).collect()}
